@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import (REVENUE, SETTLED_STATUSES,
                                         apply_function, calendar_date,
@@ -343,7 +344,8 @@ def export_orders_by_month(orders: DataFrame, path: str) -> None:
 
 def read_orders_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back; the month is read as text, never re-typed."""
-    schema = SCHEMAS["shop_orders"].add("order_month", "string")
+    schema = T.StructType(SCHEMAS["shop_orders"].fields
+                          + [T.StructField("order_month", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -361,3 +363,12 @@ def orders_by_month_export(spark: SparkSession, orders: DataFrame,
     return partition_row_counts(read_orders_by_month(spark, path))
 
 
+
+
+def orders_by_month_export_from(spark: SparkSession, base: str) -> DataFrame:
+    """Export the orders table to a new folder below the shared checkpoint
+    folder and report the rows of each written month partition."""
+    from tillroll.session import work_path
+    orders = ShopTables(spark, base).orders
+    return orders_by_month_export(spark, orders,
+                                  work_path(spark, "orders_by_month"))

@@ -46,3 +46,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for "
             "checkpoints and streaming state")
     return value.rstrip("/")
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path below the shared checkpoint folder, for a
+    job's intermediate or demonstration output."""
+    import uuid
+    return f"{checkpoint_dir(spark)}/tillroll-work/{name}-{uuid.uuid4().hex}"

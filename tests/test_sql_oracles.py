@@ -38,6 +38,9 @@ def _pairs():
 PAIRS = _pairs()
 
 
+STRICT = "monthly_product_revenue_strict"
+
+
 def test_every_query_module_is_covered():
     assert len(PAIRS) >= 60
 
@@ -47,10 +50,29 @@ def test_every_query_module_is_covered():
 def test_query_matches_sql(spark, data_root, folder, query, fn, sql):
     base = f"{data_root}/{folder}"
     df = fn(spark, base)
-    if query == "daily_product_revenue":
+    if query == STRICT:
+        _check_strict(df, base, sql)
+    elif query == "daily_product_revenue":
         # Equal revenues within a day may come in either order.
         assert_same(df, base, sql)
         got = [(r[0], r[2]) for r in df.collect()]
-        assert got == sorted(got, key=lambda r: (r[0], -r[1]))
+        # Revenue descending with NULL revenue last within the day.
+        assert got == sorted(got, key=lambda r: (r[0], r[1] is None,
+                                                 -(r[1] or 0)))
     else:
         assert_same(df, base, sql, ordered=query in ORDERED)
+
+
+def _check_strict(df, base, sql):
+    """The strict lookup fails, naming a bad id, exactly when SQL finds sold
+    ids without exactly one listing; otherwise its rows match."""
+    from pyspark.errors import PySparkException
+
+    from tests.oracle import duckdb_rows
+    bad = [r[0] for r in duckdb_rows(base, revenue.UNRESOLVED_MONTH_PRODUCTS_SQL)]
+    if not bad:
+        assert_same(df, base, sql)
+        return
+    with pytest.raises(PySparkException) as err:
+        df.collect()
+    assert any(f"product id {b} " in str(err.value) for b in bad)

@@ -334,6 +334,22 @@ FROM rev r JOIN products p ON p.product_id = r.product_id
 """
 
 
+# Sold product ids of the month that a strict lookup rejects: not in the
+# catalogue, or listed more than once.
+UNRESOLVED_MONTH_PRODUCTS_SQL = """
+WITH month_ids AS (
+  SELECT order_id FROM shop_orders
+  WHERE order_date >= TIMESTAMP '2023-11-01' AND order_date < TIMESTAMP '2023-12-01'
+), sold AS (
+  SELECT DISTINCT order_item_product_id AS product_id FROM order_items
+  WHERE order_item_order_id IN (SELECT order_id FROM month_ids)
+)
+SELECT s.product_id, COUNT(p.product_id) AS listings
+FROM sold s LEFT JOIN products p ON p.product_id = s.product_id
+GROUP BY 1 HAVING COUNT(p.product_id) <> 1
+"""
+
+
 class UnknownProductError(ValueError):
     """A sold product id is missing from, or listed twice in, the catalogue."""
 
@@ -668,7 +684,7 @@ def approx_median_order_value_by_month_from(spark: SparkSession,
     return approx_median_order_value_by_month(t.orders, t.items)
 
 
-APPROX_DAILY_DISTINCT_CUSTOMERS_SQL = """
+EXACT_DAILY_DISTINCT_CUSTOMERS_SQL = """
 SELECT CAST(order_date AS DATE) AS order_date,
        COUNT(DISTINCT order_customer_id) AS customers
 FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1

@@ -14,6 +14,8 @@ training and scoring scale out with the cluster:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -247,18 +249,22 @@ def sale_days(units: DataFrame, lift: float = 3.0) -> DataFrame:
 
 def product_demand_forecast(orders: DataFrame, items: DataFrame,
                             horizon_days: int = 28, level_days: int = 56,
+                            share_days: int = 364,
                             smoothing: float = 20.0) -> DataFrame:
     """Daily unit forecast for each product for ``horizon_days`` after the
     last sales day.
 
     forecast = level x weekday factor x sale-day lift, where the level is
-    the product's mean daily units over the last ``level_days`` days (days
-    without sales count as zero), the weekday factor is the product's
+    the shop's mean daily units over the last ``level_days`` ordinary days
+    times the product's share of units over the last ``share_days`` days
+    (a product's own recent days are too few to be reliable), the weekday
+    factor is the product's
     weekday pattern shrunk towards the shop-wide pattern, and the lift is
     the shop-wide ratio of sale-day to ordinary-day units, applied to future
-    days that share a past sale day's calendar signature. Only three numbers
-    (last day, median and lift) reach the Spark driver; each product's
-    forecast days are generated next to its level, without any join."""
+    days that share a past sale day's calendar signature. Sale days are left
+    out of the level. Only a few numbers (last day, median, lift and the
+    list of sale days) reach the Spark driver; each product's forecast days
+    are generated next to its level, without any join."""
     units = daily_units(orders, items).persist()
     try:
         last_day = units.agg(F.max("day")).first()[0]
@@ -266,10 +272,28 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame,
             return units.where(F.lit(False)).select(
                 "product_id", F.col("day").alias("forecast_date"), "units")
         last = F.lit(last_day).cast("date")
-        level = (units.where(F.col("day") > F.date_sub(last, level_days))
-                 .groupBy("product_id")
-                 .agg((F.sum("units") / F.lit(float(level_days)))
-                      .alias("level")))
+        special = sale_days(units)
+        # Sale days are few (a handful per year): their dates are fetched so
+        # the level can leave them out; the lift accounts for them instead.
+        sale_dates = [r["day"] for r in special.select("day").collect()]
+        window_start = last_day - dt.timedelta(days=level_days)
+        in_window = sum(1 for d in sale_dates if window_start < d <= last_day)
+        ordinary_days = float(max(level_days - in_window, 1))
+        ordinary = units.where(~F.col("day").isin(sale_dates))
+        # Top-down level: the shop's recent daily volume (many sales, little
+        # noise) split by each product's long-run share of units.
+        recent_total = (ordinary.where(F.col("day") > F.date_sub(last,
+                                                                 level_days))
+                        .agg(F.sum("units")).first()[0] or 0.0)
+        shop_level = float(recent_total) / ordinary_days
+        share_from = F.date_sub(last, share_days)
+        shares = (ordinary.where(F.col("day") > share_from)
+                  .groupBy("product_id").agg(F.sum("units").alias("pu")))
+        share_total = float(shares.agg(F.sum("pu")).first()[0] or 1.0)
+        level = shares.select(
+            "product_id",
+            (F.col("pu") / F.lit(share_total) * F.lit(shop_level))
+            .alias("level"))
         wd = units.withColumn("weekday", F.dayofweek("day"))
         shop_wd = (wd.groupBy("weekday").agg(F.sum("units").alias("u"))
                    .withColumn("shop_factor", F.col("u") * 7.0
@@ -285,7 +309,6 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame,
                              + smoothing * F.col("shop_factor"))
                             / (F.col("pt") + smoothing))
                            .alias("weekday_factor")))
-        special = sale_days(units)
         totals = units.groupBy("day").agg(F.sum("units").alias("total"))
         lift = (totals.join(special.select("day", F.lit(1).alias("sale")),
                             "day", "left")

@@ -38,13 +38,14 @@ def top_n_with_ties(df: DataFrame, value: str, n: int,
     ``n``; the rank is 1 plus the number of rows with a strictly greater
     value. Rows with a NULL value are left out.
 
-    Plan: a distributed top-``n`` (each task keeps its best ``n`` rows) gives
-    the cut value -- ``n`` numbers reach the Spark driver. Fewer than ``n``
+    Plan: the input is computed once (checkpointed), a distributed top-``n``
+    (each task keeps its best ``n`` rows) gives the cut value -- ``n``
+    numbers reach the Spark driver. Fewer than ``n``
     rows lie strictly above the cut; only those are ranked by a window. All
     rows equal to the cut share one rank, however many there are, and are
     kept without being gathered anywhere."""
     rank_type = "int"
-    valued = df.where(F.col(value).isNotNull())
+    valued = _materialise(df.where(F.col(value).isNotNull()))
     if n < 1:
         return valued.where(F.lit(False)).withColumn(
             rank_col, F.lit(None).cast(rank_type))
@@ -62,6 +63,16 @@ def top_n_with_ties(df: DataFrame, value: str, n: int,
     return upper.unionByName(at_cut)
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the cut-value pass and the final pass.
+
+    With a checkpoint folder configured the rows are written there (lineage
+    cut, safe against lost executors); otherwise they are persisted."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def order_nulls_first(*cols: str) -> list[Column]:
     """Ascending sort keys with NULLs first, for repeatable previews."""
     return [F.asc_nulls_first(c) for c in cols]

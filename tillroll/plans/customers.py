@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exact_sum, is_settled, month_text
@@ -157,8 +157,11 @@ GROUP BY 1, 2
 def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """Active customers per cohort (month of first settled order) and month.
 
-    Activity is first reduced to distinct (customer, month) pairs, so the
-    rest of the job works on at most one row per customer and month."""
+    One scan of the orders: activity is reduced to distinct (customer,
+    month) pairs; a customer's cohort is the minimum month over the
+    customer's own pairs, and a cohort's size is its month-0 count. Both
+    windows hold at most one row per calendar month, so neither a busy
+    customer nor a large cohort lands in one task."""
     active = (orders.where(F.col("order_status").isin("COMPLETE", "CLOSED")
                            & F.col("order_customer_id").isNotNull()
                            & F.col("order_date").isNotNull())
@@ -166,18 +169,17 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
                       F.trunc(F.to_date("order_date"), "month")
                       .alias("month"))
               .distinct())
-    cohorts = active.groupBy("customer_id").agg(
-        F.min("month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    return (active.join(cohorts, "customer_id")
-            .groupBy("cohort", "month")
-            .agg(F.count(F.lit(1)).alias("active_customers"))
-            .join(sizes, "cohort")
-            .select(month_text("cohort").alias("cohort_month"),
-                    F.months_between("month", "cohort").cast("int")
-                    .alias("months_since"),
-                    "active_customers", "cohort_size"))
+    with_cohort = active.withColumn(
+        "cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = with_cohort.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"),
+                        F.col("active_customers"))).over(
+        Window.partitionBy("cohort"))
+    return counts.select(
+        month_text("cohort").alias("cohort_month"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "active_customers", size.alias("cohort_size"))
 
 
 def customer_cohort_retention_from(spark: SparkSession,

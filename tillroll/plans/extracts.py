@@ -215,6 +215,13 @@ def parse_product_lines_from(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Quarantine ------------------------------------------------------------
 
+# The validation rule of each feed.
+_FEED_RULES = {
+    "orders": order_line_reason,
+    "order_items": item_line_reason,
+    "products": product_line_reason,
+}
+
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH o AS (
   SELECT line_id, feed, file_name, line_no, string_split({_CLEAN_SQL}, ',') AS p
@@ -253,11 +260,20 @@ FROM pr WHERE NOT (len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+')
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line of the three feeds with its ``reason`` (NULL when
-    valid). Each feed's rules apply to its own lines."""
-    cols = ["line_id", "feed", "file_name", "line_no", "value", "reason"]
-    return (classify_order_lines(lines).select(*cols)
-            .unionByName(classify_item_lines(lines).select(*cols))
-            .unionByName(classify_product_lines(lines).select(*cols)))
+    valid), in one pass over the lines: each feed's rules apply to its own
+    lines, and lines of other feeds are left out."""
+    feed = F.col("feed")
+    cleaned = cleaned_lines(lines.where(feed.isin(*_FEED_RULES)))
+    parts = F.when(feed == "products", split_csv_fields(F.col("clean"))
+                   ).otherwise(split_fields(F.col("clean")))
+    with_parts = cleaned.withColumn("parts", parts)
+    reason = None
+    for name, rule in _FEED_RULES.items():
+        cond, value = feed == name, rule(F.col("parts"))
+        reason = (F.when(cond, value) if reason is None
+                  else reason.when(cond, value))
+    return with_parts.select("line_id", "feed", "file_name", "line_no",
+                             "value", reason.alias("reason"))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

@@ -557,23 +557,22 @@ FROM m LEFT JOIN m p
 def monthly_revenue_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly revenue with the previous calendar month's revenue and growth.
 
-    The previous month is found by joining on the month start minus one
-    month, not by the previous row, so a month without sales leaves a gap
-    (NULL) rather than comparing with an older month."""
-    monthly = monthly_revenue(orders, items).select(
-        "order_month", "revenue",
-        F.to_date(F.concat(F.col("order_month"), F.lit("-01")))
-        .alias("month_start"))
-    prev = monthly.select(
-        F.add_months("month_start", 1).alias("month_start"),
-        F.col("revenue").alias("prev_revenue"))
+    The previous month is the row whose month number is exactly one less --
+    a range frame over month numbers -- so a month without sales leaves a gap
+    (NULL) instead of comparing with an older month. The window runs over
+    the monthly rows, one per calendar month."""
+    month_no = (F.year(F.to_date(F.concat("order_month", F.lit("-01")))) * 12
+                + F.month(F.to_date(F.concat("order_month", F.lit("-01")))))
+    prev_w = Window.orderBy("__m").rangeBetween(-1, -1)
+    monthly = monthly_revenue(orders, items).withColumn("__m", month_no)
+    with_prev = monthly.withColumn(
+        "prev_revenue", F.max("revenue").over(prev_w))
     growth = F.when(
         F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), None
     ).otherwise((F.col("revenue") - F.col("prev_revenue")).cast("double")
                 / F.col("prev_revenue").cast("double"))
-    return (monthly.join(prev, "month_start", "left")
-            .select("order_month", "revenue", "prev_revenue",
-                    growth.alias("growth")))
+    return with_prev.select("order_month", "revenue", "prev_revenue",
+                            growth.alias("growth"))
 
 
 def monthly_revenue_growth_from(spark: SparkSession, base: str) -> DataFrame:

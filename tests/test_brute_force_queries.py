@@ -89,3 +89,40 @@ def test_apply_caller_function_matches_python(spark, data_root):
                                            "order_item_quantity")
     assert {r["neg"] for r in one.where("order_item_quantity = 2").collect()} \
         == {-2}
+
+
+def python_frequent_sets(baskets, min_count):
+    """All sets in at least ``min_count`` baskets, by counting every subset
+    of each basket's frequent items (exact: a set is frequent only if all
+    its items are)."""
+    from collections import Counter
+    from itertools import combinations
+    singles = Counter(p for b in baskets for p in b)
+    keep = {p for p, c in singles.items() if c >= min_count}
+    counts = Counter()
+    for b in baskets:
+        items = sorted(p for p in b if p in keep)
+        for k in range(1, len(items) + 1):
+            counts.update(combinations(items, k))
+    return {s: c for s, c in counts.items() if c >= min_count}
+
+
+@pytest.mark.parametrize("folder,support", [("sf0.01", 0.01),
+                                            ("sf0.01", 0.002),
+                                            ("odd", 0.005)])
+def test_frequent_itemsets(spark, data_root, folder, support):
+    import math
+
+    from tillroll.plans import baskets as basket_plans
+    items = ShopTables(spark, f"{data_root}/{folder}").items
+    rows = items.select("order_item_order_id",
+                        "order_item_product_id").collect()
+    by_order = {}
+    for o, p in rows:
+        by_order.setdefault(o, set()).add(p)
+    min_count = max(1, math.ceil(support * len(by_order)))
+    want = python_frequent_sets(list(by_order.values()), min_count)
+    got = {tuple(r["items"]): r["freq"] for r in
+           basket_plans.frequent_itemsets(items, support).collect()}
+    assert got == want
+    assert any(len(k) >= 2 for k in got)

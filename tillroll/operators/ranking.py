@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.lineage import materialise
+
 
 def rank_in_group(df: DataFrame, group: list[str], value: str,
                   rank_col: str = "rnk", dense: bool = False) -> DataFrame:
@@ -45,7 +47,7 @@ def top_n_with_ties(df: DataFrame, value: str, n: int,
     rows equal to the cut share one rank, however many there are, and are
     kept without being gathered anywhere."""
     rank_type = "int"
-    valued = _materialise(df.where(F.col(value).isNotNull()))
+    valued = materialise(df.where(F.col(value).isNotNull()))
     if n < 1:
         return valued.where(F.lit(False)).withColumn(
             rank_col, F.lit(None).cast(rank_type))
@@ -63,16 +65,6 @@ def top_n_with_ties(df: DataFrame, value: str, n: int,
     return upper.unionByName(at_cut)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for the cut-value pass and the final pass.
-
-    With a checkpoint folder configured the rows are written there (lineage
-    cut, safe against lost executors); otherwise they are persisted."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def order_nulls_first(*cols: str) -> list[Column]:
     """Ascending sort keys with NULLs first, for repeatable previews."""
     return [F.asc_nulls_first(c) for c in cols]

@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import ShopTables
 
 
@@ -30,6 +31,10 @@ def baskets(items: DataFrame) -> DataFrame:
 def frequent_sets(basket_df: DataFrame, min_count: int) -> DataFrame:
     """Product sets contained in at least ``min_count`` baskets, with their
     basket count (``freq``) and items ascending."""
+    # FP-growth reads the baskets several times (counts, frequent items,
+    # conditional trees): compute them once, spread over the cluster.
+    groups = max(basket_df.sparkSession.sparkContext.defaultParallelism, 1)
+    basket_df = materialise(basket_df.repartition(groups))
     n = basket_df.count()
     if n == 0 or min_count > n:
         return basket_df.sparkSession.createDataFrame(
@@ -37,8 +42,8 @@ def frequent_sets(basket_df: DataFrame, min_count: int) -> DataFrame:
     # Half a basket below the threshold keeps floating point from rounding
     # the count FP-growth derives from the support up past ``min_count``.
     support = max(min_count - 0.5, 0.0) / n
-    model = FPGrowth(itemsCol="items", minSupport=support,
-                     minConfidence=1.0).fit(basket_df)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
+                     numPartitions=groups).fit(basket_df)
     return (model.freqItemsets
             .where(F.col("freq") >= F.lit(min_count))
             .select(F.array_sort("items").alias("items"),
@@ -50,8 +55,8 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01
     """Every product set, of any size, bought together in at least
     ``min_support`` of all baskets (orders with lines)."""
     basket_df = baskets(items)
-    min_count = max(1, math.ceil(min_support * basket_df.count()))
-    return frequent_sets(basket_df, min_count)
+    n = items.select("order_item_order_id").distinct().count()
+    return frequent_sets(basket_df, max(1, math.ceil(min_support * n)))
 
 
 def frequent_itemsets_from(spark: SparkSession, base: str) -> DataFrame:

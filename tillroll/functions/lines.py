@@ -26,16 +26,20 @@ TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "
 # field runs to its closing quote ("" inside stands for one quote).
 CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
+# The byte-order mark some tools put at the start of a text file.
+BYTE_ORDER_MARK = "\ufeff"
+
 # Reasons a non-blank line is quarantined, in the order they are checked.
 REASONS = ("field_count", "bad_integer", "bad_date", "bad_money")
 
 
 def clean_line(value: str | Column = "value") -> Column:
     """The line without a leading byte-order mark and trailing spaces, tabs
-    and carriage returns."""
+    and carriage returns (prefix test and trim, no regular expression)."""
     c = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""),
-                            r"[ \t\r]+\z", "")
+    no_mark = F.when(c.startswith(BYTE_ORDER_MARK),
+                     F.substring(c, 2, 2_147_483_647)).otherwise(c)
+    return F.rtrim(no_mark, F.lit(" \t\r"))
 
 
 def is_blank(cleaned: Column) -> Column:

@@ -261,7 +261,12 @@ FROM pr WHERE NOT (len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+')
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line of the three feeds with its ``reason`` (NULL when
     valid), in one pass over the lines: each feed's rules apply to its own
-    lines, and lines of other feeds are left out."""
+    lines, and lines of other feeds are left out.
+
+    The reason is produced by a generator (exploding a one-element array),
+    which a later filter on the reason cannot be pushed through. Without it
+    Catalyst would copy the whole split-and-validate expression into the
+    filter, evaluating it several times per line."""
     feed = F.col("feed")
     cleaned = cleaned_lines(lines.where(feed.isin(*_FEED_RULES)))
     parts = F.when(feed == "products", split_csv_fields(F.col("clean"))
@@ -273,7 +278,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         reason = (F.when(cond, value) if reason is None
                   else reason.when(cond, value))
     return with_parts.select("line_id", "feed", "file_name", "line_no",
-                             "value", reason.alias("reason"))
+                             "value",
+                             F.explode(F.array(reason)).alias("reason"))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

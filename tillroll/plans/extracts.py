@@ -25,6 +25,15 @@ _CLEAN_SQL = ("regexp_replace(regexp_replace(value, '^' || chr(65279), ''), "
               "'[ \\t\\r]+\\z', '')")
 
 
+def with_reason(df: DataFrame, reason) -> DataFrame:
+    """Add the ``reason`` column through a generator (a one-element explode).
+
+    A filter on the reason cannot be pushed through a generator, so Catalyst
+    does not copy the whole split-and-validate expression into the filter
+    and evaluate it several times per line."""
+    return df.select("*", F.explode(F.array(reason)).alias("reason"))
+
+
 def cleaned_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Lines of one feed (or all) with a ``clean`` column and blanks
     dropped."""
@@ -104,20 +113,24 @@ def classify_order_lines(lines: DataFrame) -> DataFrame:
     valid)."""
     parsed = cleaned_lines(lines, "orders").withColumn(
         "parts", split_fields(F.col("clean")))
-    return parsed.withColumn("reason", order_line_reason(F.col("parts")))
+    return with_reason(parsed, order_line_reason(F.col("parts")))
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Typed order rows from the valid lines of the orders extract, repeats
     included; the customer is NULL when its field is empty and the status is
-    kept as written."""
+    kept as written.
+
+    Fields are converted with ``try_cast``: on valid lines it gives the same
+    values as a cast, and it cannot fail on an invalid line that the
+    optimizer happens to evaluate before the validity filter."""
     p = F.col("parts")
     customer = field(p, 2)
     return classify_order_lines(lines).where(F.col("reason").isNull()).select(
         "line_id",
-        field(p, 0).cast("bigint").alias("order_id"),
-        field(p, 1).cast("timestamp_ntz").alias("order_date"),
-        F.when(customer == "", None).otherwise(customer.cast("bigint"))
+        field(p, 0).try_cast("bigint").alias("order_id"),
+        field(p, 1).try_cast("timestamp_ntz").alias("order_date"),
+        F.when(customer == "", None).otherwise(customer.try_cast("bigint"))
         .alias("order_customer_id"),
         field(p, 3).alias("order_status"))
 
@@ -154,7 +167,7 @@ FROM f WHERE {_ITEM_CHECKS_SQL}
 def classify_item_lines(lines: DataFrame) -> DataFrame:
     parsed = cleaned_lines(lines, "order_items").withColumn(
         "parts", split_fields(F.col("clean")))
-    return parsed.withColumn("reason", item_line_reason(F.col("parts")))
+    return with_reason(parsed, item_line_reason(F.col("parts")))
 
 
 def parse_order_item_lines(lines: DataFrame) -> DataFrame:
@@ -162,12 +175,12 @@ def parse_order_item_lines(lines: DataFrame) -> DataFrame:
     p = F.col("parts")
     return classify_item_lines(lines).where(F.col("reason").isNull()).select(
         "line_id",
-        field(p, 0).cast("bigint").alias("order_item_id"),
-        field(p, 1).cast("bigint").alias("order_item_order_id"),
-        field(p, 2).cast("bigint").alias("order_item_product_id"),
-        field(p, 3).cast("int").alias("order_item_quantity"),
-        field(p, 4).cast("decimal(18,2)").alias("order_item_subtotal"),
-        field(p, 5).cast("decimal(18,2)").alias("order_item_product_price"))
+        field(p, 0).try_cast("bigint").alias("order_item_id"),
+        field(p, 1).try_cast("bigint").alias("order_item_order_id"),
+        field(p, 2).try_cast("bigint").alias("order_item_product_id"),
+        field(p, 3).try_cast("int").alias("order_item_quantity"),
+        field(p, 4).try_cast("decimal(18,2)").alias("order_item_subtotal"),
+        field(p, 5).try_cast("decimal(18,2)").alias("order_item_product_price"))
 
 
 def parse_order_item_lines_from(spark: SparkSession, base: str) -> DataFrame:
@@ -195,7 +208,7 @@ WHERE len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+')
 def classify_product_lines(lines: DataFrame) -> DataFrame:
     parsed = cleaned_lines(lines, "products").withColumn(
         "parts", split_csv_fields(F.col("clean")))
-    return parsed.withColumn("reason", product_line_reason(F.col("parts")))
+    return with_reason(parsed, product_line_reason(F.col("parts")))
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
@@ -205,7 +218,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     p = F.col("parts")
     return classify_product_lines(lines).where(F.col("reason").isNull()
                                                ).select(
-        "line_id", field(p, 0).cast("bigint").alias("product_id"),
+        "line_id", field(p, 0).try_cast("bigint").alias("product_id"),
         field(p, 2).alias("product_name"))
 
 
@@ -261,12 +274,7 @@ FROM pr WHERE NOT (len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+')
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line of the three feeds with its ``reason`` (NULL when
     valid), in one pass over the lines: each feed's rules apply to its own
-    lines, and lines of other feeds are left out.
-
-    The reason is produced by a generator (exploding a one-element array),
-    which a later filter on the reason cannot be pushed through. Without it
-    Catalyst would copy the whole split-and-validate expression into the
-    filter, evaluating it several times per line."""
+    lines, and lines of other feeds are left out."""
     feed = F.col("feed")
     cleaned = cleaned_lines(lines.where(feed.isin(*_FEED_RULES)))
     parts = F.when(feed == "products", split_csv_fields(F.col("clean"))
@@ -277,9 +285,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         cond, value = feed == name, rule(F.col("parts"))
         reason = (F.when(cond, value) if reason is None
                   else reason.when(cond, value))
-    return with_parts.select("line_id", "feed", "file_name", "line_no",
-                             "value",
-                             F.explode(F.array(reason)).alias("reason"))
+    return with_reason(with_parts, reason).select(
+        "line_id", "feed", "file_name", "line_no", "value", "reason")
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

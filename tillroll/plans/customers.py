@@ -256,18 +256,18 @@ def repeat_purchase_gaps(orders: DataFrame,
     pairs = consecutive_pairs(
         times, key="customer_id", order_by=["t"], values=["t"],
         bucket=F.floor(F.col("t") / F.lit(bucket_days * _MICROS_PER_DAY)))
+    # Consecutive gaps add up to the span from the first to the last time,
+    # so the pairs alone give both the mean and the longest gap.
+    gap = F.col("next_t") - F.col("prev_t")
     gaps = pairs.groupBy("customer_id").agg(
-        F.max(F.col("next_t") - F.col("prev_t")).alias("max_gap"))
-    spans = times.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_times"),
-        (F.max("t") - F.min("t")).alias("span"))
+        F.sum(gap).alias("span"), F.count(F.lit(1)).alias("n_gaps"),
+        F.max(gap).alias("max_gap"))
     counts = rows.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"))
     day = float(_MICROS_PER_DAY)
-    return (counts.join(spans, "customer_id").join(gaps, "customer_id", "left")
+    return (counts.join(gaps, "customer_id", "left")
             .select("customer_id", "orders",
-                    F.when(F.col("n_times") > 1,
-                           F.col("span") / day / (F.col("n_times") - 1))
+                    (F.col("span") / day / F.col("n_gaps"))
                     .alias("mean_gap_days"),
                     (F.col("max_gap") / day).alias("max_gap_days")))
 

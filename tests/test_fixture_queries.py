@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.fixtures import shop
 from tillroll.plans import orders as order_plans
@@ -183,3 +184,19 @@ def test_repeated_rows_count_each_time(spark, t):
     got = dict(rows(revenue.daily_revenue(orders, items)))
     # Order 4 stored twice doubles its lines; line 7 stored twice adds 0.10.
     assert got[dt.date(2014, 1, 31)] == D("0.80")
+
+
+def test_strict_lookup_can_take_the_latest_listing(spark, t):
+    from tests.fixtures import frame
+    newer = frame(spark, "products", [(10, 1, "Tent XL", None, D("1.00"), "")])
+    catalogue = (t["products"].withColumn("version", F.lit(1))
+                 .unionByName(newer.withColumn("version", F.lit(2))))
+    sold = revenue.month_product_revenue(t["orders"], t["items"], "2014-01")
+    got = dict((r[0], r[1]) for r in revenue.strict_product_lookup(
+        sold, catalogue, latest_by="version").collect())
+    assert got[10] == "Tent XL" and got[20] == "Lamp"
+    unknown = revenue.month_product_revenue(t["orders"], t["items"],
+                                            "2014-02")
+    with pytest.raises(PySparkException, match="99 is not in the catalogue"):
+        revenue.strict_product_lookup(unknown, catalogue,
+                                      latest_by="version").collect()

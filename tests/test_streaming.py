@@ -94,3 +94,15 @@ def test_line_ingest_lands_each_line_once(spark, data_root, root):
     from tillroll.streaming.sinks import committed_batches
     typed = spark.read.parquet(*committed_batches(spark, f"{root}/tables/orders"))
     assert typed.count() == summary["orders"][0]
+
+
+def test_replayed_ingest_batch_lands_once(spark, data_root, root):
+    lines = ShopTables(spark, f"{data_root}/sf0.001").raw_lines
+    # A batch that is replayed after a failure rewrites its own folders.
+    ingest.load_batch(lines, 0, f"{root}/tables")
+    ingest.load_batch(lines, 0, f"{root}/tables")
+    summary = {r["feed"]: tuple(r)[1:] for r in
+               ingest.ingest_summary(spark, f"{root}/tables").collect()}
+    assert summary["orders"][0] == extracts.parse_order_lines(lines).count()
+    assert sum(v[1] for v in summary.values()) == \
+        extracts.quarantine_bad_lines(lines).count()

@@ -354,20 +354,26 @@ class UnknownProductError(ValueError):
     """A sold product id is missing from, or listed twice in, the catalogue."""
 
 
-def strict_product_lookup(revenue: DataFrame,
-                          products: DataFrame) -> DataFrame:
+def strict_product_lookup(revenue: DataFrame, products: DataFrame,
+                          latest_by: str | None = None) -> DataFrame:
     """Attach names to per-product revenue through a strict lookup.
 
-    Each sold product id must be listed exactly once. The lookup is a left
-    join to the catalogue grouped by id; an id with no listing or with
-    several raises an error naming it when the result is computed. The
-    grouped catalogue has one row per product and goes through Spark's own
+    Each sold product id must be listed exactly once; an id with no listing
+    raises an error naming it when the result is computed. A table has no
+    "last" row, so several listings of one id are an error too -- unless
+    ``latest_by`` names a catalogue column that orders them, in which case
+    the listing with the largest value supplies the name. The grouped
+    catalogue has one row per product and goes through Spark's own
     size-checked broadcast choice."""
+    name = (F.max_by("product_name", latest_by) if latest_by
+            else F.min("product_name"))
     listings = (products.groupBy("product_id")
                 .agg(F.count(F.lit(1)).alias("listings"),
-                     F.min("product_name").alias("product_name")))
+                     name.alias("product_name")))
     joined = revenue.join(listings, "product_id", "left")
-    bad = F.col("listings").isNull() | (F.col("listings") != 1)
+    bad = F.col("listings").isNull()
+    if not latest_by:
+        bad = bad | (F.col("listings") != 1)
     message = F.concat(
         F.lit("product id "), F.col("product_id").cast("string"),
         F.when(F.col("listings").isNull(), F.lit(" is not in the catalogue"))

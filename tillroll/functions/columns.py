@@ -48,6 +48,34 @@ def date_text(ts: str | Column = "order_date") -> Column:
     return F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp.
+
+    Built from the calendar day and the time of day, so it never passes
+    through a time zone: a time that does not exist in the session's zone
+    (the hour skipped by a daylight-saving change) keeps its value."""
+    c = col(ts)
+    day = F.unix_date(F.to_date(c)).cast("bigint")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("bigint")
+    micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return day * MICROS_PER_DAY + minutes * 60_000_000 + micros
+
+
+def from_wall_clock_micros(micros: Column) -> Column:
+    """Inverse of :func:`wall_clock_micros`: a TIMESTAMP_NTZ."""
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end`` minus ``start`` in microseconds, for wall-clock timestamps."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
 def exact_sum(c: str | Column) -> Column:
     """Exact decimal sum of money, NULLs skipped, typed DECIMAL(28,2)."""
     return F.sum(col(c)).cast(REVENUE)

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import exact_sum, is_settled, month_text
-from tillroll.operators.joins import dimension_join, items_per_order
+from tillroll.functions.columns import (exact_sum, is_settled, month_text,
+                                        wall_clock_micros)
+from tillroll.operators.joins import items_per_order
 from tillroll.operators.ranking import top_n_with_ties
 from tillroll.operators.sequences import consecutive_pairs
 from tillroll.sources.tables import ShopTables
@@ -203,12 +204,14 @@ def state_revenue(orders: DataFrame, items: DataFrame,
     """Settled revenue and buying customers per customer state.
 
     Revenue is summed per customer before the join to the customer table,
-    which then sees one row per buying customer."""
+    which then sees one row per buying customer on each side: no key is hot,
+    so a plain join is right (Spark broadcasts the smaller side when its
+    measured size allows, and otherwise sort-merges)."""
     per_customer = (settled_order_values_any_date(orders, items)
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(F.sum("order_revenue").alias("revenue")))
     states = customers.select("customer_id", "customer_state")
-    return (dimension_join(per_customer, states, "customer_id")
+    return (per_customer.join(states, "customer_id")
             .groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("customers"),
                  exact_sum("revenue").alias("revenue")))
@@ -251,8 +254,7 @@ def repeat_purchase_gaps(orders: DataFrame,
         F.col("order_customer_id").alias("customer_id"), "order_id",
         "order_date")
     times = rows.select("customer_id", "order_date").distinct().withColumn(
-        "t", F.expr("timestampdiff(MICROSECOND, "
-                    "TIMESTAMP_NTZ'1970-01-01 00:00:00', order_date)"))
+        "t", wall_clock_micros("order_date"))
     pairs = consecutive_pairs(
         times, key="customer_id", order_by=["t"], values=["t"],
         bucket=F.floor(F.col("t") / F.lit(bucket_days * _MICROS_PER_DAY)))

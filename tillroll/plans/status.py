@@ -13,7 +13,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import SETTLED_STATUSES
+from tillroll.functions.columns import (SETTLED_STATUSES, micros_between,
+                                        wall_clock_micros)
 from tillroll.operators.sequences import consecutive_pairs
 from tillroll.sources import files
 from tillroll.sources.tables import SCHEMAS, ShopTables
@@ -21,11 +22,6 @@ from tillroll.sources.tables import SCHEMAS, ShopTables
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def micros_between(start: str, end: str):
-    """``end`` minus ``start`` in microseconds, for wall-clock timestamps."""
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
-
-
 CURRENT_ORDER_STATUS_SQL = """
 SELECT order_id, arg_max(new_status, (changed_at, event_id)) AS status,
        MAX(changed_at) AS changed_at,
@@ -215,8 +211,7 @@ def status_transition_counts(log: DataFrame, bucket_days: int = 7
     events = log.dropDuplicates(["event_id"]).select(
         "order_id", "event_id", "new_status", "changed_at")
     day = 86_400_000_000
-    bucket = F.floor(micros_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'",
-                                    "changed_at") / F.lit(bucket_days * day))
+    bucket = F.floor(wall_clock_micros("changed_at") / F.lit(bucket_days * day))
     pairs = consecutive_pairs(events, key="order_id",
                               order_by=["changed_at", "event_id"],
                               values=["new_status"], bucket=bucket)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.columns import (from_wall_clock_micros,
+                                        wall_clock_micros)
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.sinks import read_latest_batch, write_batch
 
@@ -25,22 +27,17 @@ HOURLY_COUNTS_SCHEMA = T.StructType([
     T.StructField("events", T.LongType()),
 ])
 
-_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def as_instant(wall_clock: str) -> Column:
     """A wall-clock timestamp as an instant, reading the wall clock as UTC.
 
     Watermarks need instants; this mapping is independent of the session
     time zone and keeps whole hours whole."""
-    return F.timestamp_micros(
-        F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, {wall_clock})"))
+    return F.timestamp_micros(wall_clock_micros(wall_clock))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """Inverse of :func:`as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return from_wall_clock_micros(F.unix_micros(instant))
 
 
 def read_feed(spark: SparkSession, source_dir: str,

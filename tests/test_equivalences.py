@@ -51,16 +51,20 @@ def test_month_variants_agree(spark, shop):
     assert rows(strict) == rows(plain)
 
 
+# New York skips 02:00-03:00 on 2022-03-13; the tables hold such times.
 @pytest.mark.parametrize("zone,partitions", [("America/New_York", "3"),
                                              ("Asia/Kathmandu", "31")])
 def test_settings_do_not_change_results(spark, shop, zone, partitions):
-    from tillroll.plans import customers, status
+    from tillroll.plans import customers, orders, status
     queries = [
         lambda: revenue.daily_revenue(shop.orders, shop.items),
         lambda: revenue.monthly_revenue(shop.orders, shop.items),
         lambda: customers.repeat_purchase_gaps(shop.orders),
         lambda: status.late_status_events(shop.status_log),
         lambda: status.order_fulfillment_time(shop.orders, shop.status_log),
+        lambda: orders.orders_date_contains(shop.orders, "-13 02:"),
+        lambda: orders.orders_in_period(shop.orders, "2022-03-13 0"),
+        lambda: customers.customer_cohort_retention(shop.orders),
     ]
     before = [rows(q()) for q in queries]
     old_zone = spark.conf.get("spark.sql.session.timeZone")

@@ -39,13 +39,19 @@ def calendar_date(ts: str | Column = "order_date") -> Column:
 
 
 def month_text(ts: str | Column = "order_date") -> Column:
-    """'yyyy-MM' text of a timestamp or date."""
-    return F.date_format(col(ts), "yyyy-MM")
+    """'yyyy-MM' text of a wall-clock timestamp or a date.
+
+    Taken from the value's own text: formatting functions read a wall-clock
+    time through the session time zone, which moves a time that does not
+    exist there (the hour skipped by daylight saving)."""
+    return F.substring(col(ts).cast("string"), 1, 7)
 
 
 def date_text(ts: str | Column = "order_date") -> Column:
-    """The 'yyyy-MM-dd HH:mm:ss' text of a timestamp, as the extracts write it."""
-    return F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")
+    """The 'yyyy-MM-dd HH:mm:ss' text of a wall-clock timestamp, as the
+    extracts write it (fraction of a second left out); time-zone free like
+    :func:`month_text`."""
+    return F.substring(col(ts).cast("string"), 1, 19)
 
 
 MICROS_PER_DAY = 86_400_000_000

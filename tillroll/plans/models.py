@@ -78,8 +78,9 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
              .withColumn("hour", F.hour("first_date"))
              .withColumn("weekday", F.dayofweek("first_date"))
              .withColumn("midnight",
-                         (F.date_format("first_date", "HH:mm:ss")
-                          == "00:00:00").cast("int")))
+                         ((F.hour("first_date") == 0)
+                          & (F.minute("first_date") == 0)
+                          & (F.second("first_date") == 0)).cast("int")))
     return feats.fillna(0, subset=FRAUD_FEATURES).withColumn(
         "label", F.col("label").cast("double"))
 

@@ -11,7 +11,8 @@ idea): every node repeatedly takes the smallest label among itself and its
 neighbours. Each round is one join and one aggregation; the loop stops when
 no label changes. Every few rounds the labels are checkpointed to the shared
 checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole history.
+round, not the whole history. Without a checkpoint folder the labels are
+only persisted, and a lost executor recomputes more.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lineage import materialise
+
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's
@@ -42,7 +45,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
             .distinct())
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("component"))
-    labels = labels.checkpoint()
+    labels = materialise(labels)
     for rnd in range(1, max_rounds + 1):
         # Each node takes the smallest label among its neighbours' labels.
         offered = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
@@ -51,7 +54,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
         new = (labels.join(offered, "node", "left")
                .select("node", F.least("component", F.coalesce(
                    "offer", "component")).alias("component")))
-        new = new.checkpoint() if rnd % checkpoint_every == 0 else new.cache()
+        new = (materialise(new) if rnd % checkpoint_every == 0
+               else new.persist())
         changed = (new.join(labels.withColumnRenamed("component", "__old"),
                             "node")
                    .where(F.col("component") != F.col("__old"))

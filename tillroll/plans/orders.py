@@ -329,14 +329,20 @@ FROM shop_orders GROUP BY 1
 """
 
 
-def export_orders_by_month(orders: DataFrame, path: str) -> None:
+def export_orders_by_month(orders: DataFrame, path: str,
+                           partitions: int | None = None) -> None:
     """Write the orders as Parquet, one folder per order month.
 
-    Rows without a date go to the partition Spark names for NULL. With
-    dynamic partition overwrite, a rewrite replaces only the months present
-    in ``orders`` and leaves the other months' folders untouched."""
+    Rows are range-partitioned on (month, order id) first: a month's rows
+    sit in a few neighbouring tasks, so each month gets a few large files,
+    and a busy month is split over several tasks instead of one. Rows
+    without a date go to the partition Spark names for NULL. With dynamic
+    partition overwrite, a rewrite replaces only the months present in
+    ``orders`` and leaves the other months' folders untouched."""
+    spark = orders.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (orders.withColumn("order_month", month_text("order_date"))
-     .repartition("order_month")
+     .repartitionByRange(n, "order_month", "order_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_month").parquet(path))

@@ -170,4 +170,4 @@ def test_daily_revenue_from_text_job(spark, data_root, run_dir):
         spark, f"{data_root}/sf0.001").count()
     with pytest.raises(FileExistsError):
         extracts.run_daily_revenue_from_text(spark, lines, out,
-                                             f"{run_dir}/q2")
+                                             f"{run_dir}/quarantine_again")

@@ -21,7 +21,8 @@ from tillroll.sources import files
 from tillroll.sources.tables import SCHEMAS, ShopTables
 from tillroll.functions.columns import format_line
 
-_CLEAN_SQL = ("regexp_replace(regexp_replace(value, '^' || chr(65279), ''), "
+# DuckDB expression of a cleaned extract line, for the SQL statements below.
+CLEAN_LINE_SQL = ("regexp_replace(regexp_replace(value, '^' || chr(65279), ''), "
               "'[ \\t\\r]+\\z', '')")
 
 
@@ -47,7 +48,7 @@ def cleaned_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
 
 FEED_LINE_COUNTS_SQL = f"""
 SELECT file_name, MIN(feed) AS feed, COUNT(*) AS lines,
-       COUNT(*) FILTER (WHERE {_CLEAN_SQL} = '') AS blank_lines
+       COUNT(*) FILTER (WHERE {CLEAN_LINE_SQL} = '') AS blank_lines
 FROM raw_lines GROUP BY 1
 """
 
@@ -97,8 +98,8 @@ AND try_cast(p[2] AS TIMESTAMP) IS NOT NULL
 
 PARSE_ORDER_LINES_SQL = f"""
 WITH f AS (
-  SELECT line_id, string_split({_CLEAN_SQL}, ',') AS p
-  FROM raw_lines WHERE feed = 'orders' AND {_CLEAN_SQL} <> ''
+  SELECT line_id, string_split({CLEAN_LINE_SQL}, ',') AS p
+  FROM raw_lines WHERE feed = 'orders' AND {CLEAN_LINE_SQL} <> ''
 )
 SELECT line_id, try_cast(p[1] AS BIGINT) AS order_id,
        try_cast(p[2] AS TIMESTAMP) AS order_date,
@@ -151,8 +152,8 @@ AND regexp_full_match(p[6], '-?[0-9]+(\\.[0-9]{1,2})?') AND try_cast(p[6] AS DEC
 
 PARSE_ORDER_ITEM_LINES_SQL = f"""
 WITH f AS (
-  SELECT line_id, string_split({_CLEAN_SQL}, ',') AS p
-  FROM raw_lines WHERE feed = 'order_items' AND {_CLEAN_SQL} <> ''
+  SELECT line_id, string_split({CLEAN_LINE_SQL}, ',') AS p
+  FROM raw_lines WHERE feed = 'order_items' AND {CLEAN_LINE_SQL} <> ''
 )
 SELECT line_id, try_cast(p[1] AS BIGINT) AS order_item_id,
        try_cast(p[2] AS BIGINT) AS order_item_order_id,
@@ -187,7 +188,7 @@ def parse_order_item_lines_from(spark: SparkSession, base: str) -> DataFrame:
     return parse_order_item_lines(ShopTables(spark, base).raw_lines)
 
 
-_CSV_SPLIT_SQL = (f"list_transform(regexp_extract_all(',' || {_CLEAN_SQL}, "
+_CSV_SPLIT_SQL = (f"list_transform(regexp_extract_all(',' || {CLEAN_LINE_SQL}, "
                   "',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
                   "lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') "
                   "AND ends_with(x, '\"') THEN replace(x[2:length(x) - 1], "
@@ -196,7 +197,7 @@ _CSV_SPLIT_SQL = (f"list_transform(regexp_extract_all(',' || {_CLEAN_SQL}, "
 PARSE_PRODUCT_LINES_SQL = f"""
 WITH f AS (
   SELECT line_id, {_CSV_SPLIT_SQL} AS p
-  FROM raw_lines WHERE feed = 'products' AND {_CLEAN_SQL} <> ''
+  FROM raw_lines WHERE feed = 'products' AND {CLEAN_LINE_SQL} <> ''
 )
 SELECT line_id, try_cast(p[1] AS BIGINT) AS product_id, p[3] AS product_name
 FROM f
@@ -237,14 +238,14 @@ _FEED_RULES = {
 
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH o AS (
-  SELECT line_id, feed, file_name, line_no, string_split({_CLEAN_SQL}, ',') AS p
-  FROM raw_lines WHERE feed = 'orders' AND {_CLEAN_SQL} <> ''
+  SELECT line_id, feed, file_name, line_no, string_split({CLEAN_LINE_SQL}, ',') AS p
+  FROM raw_lines WHERE feed = 'orders' AND {CLEAN_LINE_SQL} <> ''
 ), i AS (
-  SELECT line_id, feed, file_name, line_no, string_split({_CLEAN_SQL}, ',') AS p
-  FROM raw_lines WHERE feed = 'order_items' AND {_CLEAN_SQL} <> ''
+  SELECT line_id, feed, file_name, line_no, string_split({CLEAN_LINE_SQL}, ',') AS p
+  FROM raw_lines WHERE feed = 'order_items' AND {CLEAN_LINE_SQL} <> ''
 ), pr AS (
   SELECT line_id, feed, file_name, line_no, {_CSV_SPLIT_SQL} AS p
-  FROM raw_lines WHERE feed = 'products' AND {_CLEAN_SQL} <> ''
+  FROM raw_lines WHERE feed = 'products' AND {CLEAN_LINE_SQL} <> ''
 )
 SELECT line_id, feed, file_name, line_no,
   CASE WHEN len(p) <> 4 THEN 'field_count'
@@ -311,10 +312,10 @@ def write_quarantine(lines: DataFrame, path: str,
 
 INFER_FEED_SCHEMA_SQL = f"""
 WITH c AS (
-  SELECT feed, {_CLEAN_SQL} AS v FROM raw_lines WHERE {_CLEAN_SQL} <> ''
+  SELECT feed, {CLEAN_LINE_SQL} AS v FROM raw_lines WHERE {CLEAN_LINE_SQL} <> ''
 ), p AS (
   SELECT feed, CASE WHEN feed = 'products'
-                    THEN {_CSV_SPLIT_SQL.replace(_CLEAN_SQL, 'v')}
+                    THEN {_CSV_SPLIT_SQL.replace(CLEAN_LINE_SQL, 'v')}
                     ELSE string_split(v, ',') END AS parts
   FROM c
 ), e AS (

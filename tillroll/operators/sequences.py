@@ -41,19 +41,28 @@ def consecutive_pairs(df: DataFrame, key: str | None, order_by: list[str],
     data = df.select(key_col.alias(_KEY), bucket.alias(_BUCKET),
                      *set(order_by) | set(values))
 
+    # One window pass gives both the in-bucket pairs and each bucket's first
+    # and last element; both branches share the same shuffle.
     inner_w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order_by)
-    inner = data.select(
-        _KEY,
-        *[F.lag(v).over(inner_w).alias(f"prev_{v}") for v in values],
-        *[F.col(v).alias(f"next_{v}") for v in values],
+    whole = inner_w.rowsBetween(Window.unboundedPreceding,
+                                Window.unboundedFollowing)
+    ranked = data.select(
+        _KEY, _BUCKET, *values,
+        *[F.lag(v).over(inner_w).alias(f"__prev_{v}") for v in values],
         F.row_number().over(inner_w).alias("__pos"),
-    ).where(F.col("__pos") > 1).drop("__pos")
+        F.count(F.lit(1)).over(whole).alias("__n"))
+    inner = ranked.where(F.col("__pos") > 1).select(
+        _KEY, *[F.col(f"__prev_{v}").alias(f"prev_{v}") for v in values],
+        *[F.col(v).alias(f"next_{v}") for v in values])
 
-    order_struct = F.struct(*order_by)
+    # The output of the window is already partitioned by (key, bucket), so
+    # this aggregate over at most two rows per bucket needs no new shuffle.
     value_struct = F.struct(*values)
-    ends = data.groupBy(_KEY, _BUCKET).agg(
-        F.min_by(value_struct, order_struct).alias("__first"),
-        F.max_by(value_struct, order_struct).alias("__last"))
+    ends = (ranked.where((F.col("__pos") == 1)
+                         | (F.col("__pos") == F.col("__n")))
+            .groupBy(_KEY, _BUCKET)
+            .agg(F.min_by(value_struct, "__pos").alias("__first"),
+                 F.max_by(value_struct, "__pos").alias("__last")))
     outer_w = Window.partitionBy(_KEY).orderBy(_BUCKET)
     across = (ends.select(_KEY, "__first",
                           F.lag("__last").over(outer_w).alias("__prev_last"))

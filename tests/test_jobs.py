@@ -171,3 +171,15 @@ def test_daily_revenue_from_text_job(spark, data_root, run_dir):
     with pytest.raises(FileExistsError):
         extracts.run_daily_revenue_from_text(spark, lines, out,
                                              f"{run_dir}/quarantine_again")
+
+
+def test_command_line_runs_jobs(spark, base, run_dir, capsys):
+    out = f"{run_dir}/cli_daily"
+    jobs.main(["daily_revenue", "--base", base, "--output", out])
+    assert read_lines(spark, out)[0] == "2014-01-01,500.10"
+    jobs.main(["monthly_product_revenue_counted", "--base", base,
+               "--output", f"{run_dir}/cli_month", "--month", "2014-01"])
+    assert '"month_orders": 6' in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        jobs.main(["daily_revenue_from_text", "--base", base,
+                   "--output", f"{run_dir}/cli_text"])

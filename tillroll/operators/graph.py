@@ -6,13 +6,13 @@ share an attribute value are each linked to the group's smallest member (a
 star), so a value shared by a million records gives a million edges, not a
 trillion.
 
-Components are found by iterated minimum-label propagation (the hash-to-min
-idea): every node repeatedly takes the smallest label among itself and its
-neighbours. Each round is one join and one aggregation; the loop stops when
-no label changes. Every few rounds the labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole history. Without a checkpoint folder the labels are
-only persisted, and a lost executor recomputes more.
+Components are found by alternating two steps until nothing changes. The
+large-star step links every node's larger neighbours to the smallest node it
+knows; the small-star step does the same for its smaller neighbours. Both keep
+the graph connected and turn it into one star for each component, whose centre
+is the smallest node. Chains shrink by a constant factor in every round, so a
+chain of a million links settles in a few dozen rounds rather than a million.
+Every round's links are stored once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,35 +33,45 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
             .where(F.col("src") != F.col("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"),
+                                          F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return (both.join(least, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"),
+                    F.least("low", "src").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller node."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = (edges.join(least, "src").where(F.col("dst") != F.col("low"))
+             .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+    return moved.unionByName(
+        least.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node id of its
-    component. ``edges`` has columns src and dst (undirected).
+    component. ``edges`` has columns src and dst (undirected); links of a node
+    to itself and links with a NULL end are ignored.
 
     Returns columns node and component."""
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"),
-                                      F.col("src").alias("dst")))
-            .distinct())
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component"))
-    labels = materialise(labels)
-    for rnd in range(1, max_rounds + 1):
-        # Each node takes the smallest label among its neighbours' labels.
-        offered = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                   .groupBy(F.col("src").alias("node"))
-                   .agg(F.min("component").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("component", F.coalesce(
-                   "offer", "component")).alias("component")))
-        new = (materialise(new) if rnd % checkpoint_every == 0
-               else new.persist())
-        changed = (new.join(labels.withColumnRenamed("component", "__old"),
-                            "node")
-                   .where(F.col("component") != F.col("__old"))
-                   .limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links = materialise(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"),
+                F.least("src", "dst").alias("dst")).distinct())
+    # Two sums of hashes tell whether a round has changed the set of links.
+    digest = [F.count("*"), F.sum(F.xxhash64("src", "dst") % 1_000_000_007),
+              F.sum(F.hash("dst", "src").cast("bigint"))]
+    before = links.agg(*digest).first()
+    while before[0]:
+        links = materialise(_small_star(_large_star(links)))
+        after = links.agg(*digest).first()
+        if after == before:
+            break
+        before = after
+    centres = links.select(F.col("dst").alias("node")).distinct()
+    return (links.select(F.col("src").alias("node"),
+                         F.col("dst").alias("component"))
+            .unionByName(centres.withColumn("component", F.col("node"))))

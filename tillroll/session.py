@@ -32,6 +32,12 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     return builder.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether a folder for checkpoints is configured."""
+    return bool(spark.sparkContext.getCheckpointDir()
+                or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -3,7 +3,7 @@
 Every string of 50 bytes that also starts in a document with a smaller id is
 removed. Where such strings are is found in three steps.
 
-1. Each 50-byte window names an anchor inside itself: its 16-byte gram with
+1. Each 50-byte window names an anchor inside itself: its 24-byte gram with
    the smallest hash. Equal windows name equal anchors, so only windows whose
    anchor occurs in several documents can repeat; the rest of the text is left
    behind.
@@ -31,13 +31,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import distinct, text_slices, utf8
+from tillroll.llm.arrays import distinct, mix64, text_slices, utf8
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
 
 LENGTH = 50
-GRAM = 16
-SHARD_BYTES = 1 << 20
+GRAM = 24
+BLOCK = 1 << 16  # windows worked on at a time, to stay in the processor cache
+SHARDS = 4  # merged at once in a task, none smaller than SHARD_BYTES
+SHARD_BYTES = 1 << 16
 END = 255  # ends a string; no UTF-8 text holds this byte
 
 
@@ -46,31 +48,49 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray,
     """Runs of neighbouring windows with one anchor: (text, first window,
     last window, anchor's hash). Texts under 50 bytes have none."""
     none = np.empty(0, np.int64)
-    if len(data) < LENGTH:
+    windows = len(data) - LENGTH + 1
+    if windows < 1:
         return none, none, none, none.astype(np.uint64)
-    eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data),
-                       strides=(1,)).copy()
-    gram = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
-            ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-    gram ^= gram >> np.uint64(29)
-    gram *= np.uint64(0xBF58476D1CE4E5B9)
-    # The low six bits say how far the gram is from the window's start.
-    low = gram & ~np.uint64(63)
+    data = np.ascontiguousarray(data)
+    anchor = np.concatenate([
+        low + _anchor_places(data[low:low + BLOCK + LENGTH - 1])
+        for low in range(0, windows, BLOCK)])
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32),
+                     np.diff(offsets))[:windows]
+    change = np.ones(windows, bool)
+    change[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(change)
+    text = text[first].astype(np.int64)
+    last = np.minimum(np.append(first[1:], windows) - 1,
+                      offsets[1:][text] - LENGTH)
+    inside = last >= first  # windows that cross into the next text are none
+    text, first, last = text[inside], first[inside], last[inside]
+    grams = data[anchor[first][:, None] + np.arange(GRAM)].view(np.uint64)
+    return text, first, last, mix64(_mixed_gram(grams.T))
+
+
+def _mixed_gram(words: list[np.ndarray]) -> np.ndarray:
+    """One hash of grams given as their consecutive 8-byte words."""
+    out = words[0] * np.uint64(0x9E3779B97F4A7C15)
+    for word in words[1:]:
+        out = (out ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return out
+
+
+def _anchor_places(data: np.ndarray) -> np.ndarray:
+    """Where in ``data`` the anchor of every window is."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
+    count = len(data) - GRAM + 1
+    gram = _mixed_gram([eight[k:k + count] for k in range(0, GRAM, 8)])
+    # The low six bits say how far the gram is from the window's start, so of
+    # equal hashes the first one wins.
+    low = (gram >> np.uint64(32)).astype(np.uint32) & np.uint32(2 ** 32 - 64)
     width, grams = 1, LENGTH - GRAM + 1
     while width < grams:
         step = min(width, grams - width)
-        low = np.minimum(low[:-step], low[step:] + np.uint64(step))
+        low = np.minimum(low[:-step], low[step:] + np.uint32(step))
         width += step
-    place = np.arange(len(low))
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
-    inside = np.flatnonzero(place + LENGTH <= offsets[1:][text])
-    low, place, text = low[inside], place[inside], text[inside]
-    anchor = place + (low & np.uint64(63)).astype(np.int64)
-    begins = np.flatnonzero((np.diff(anchor, prepend=-1) != 0)
-                            | (np.diff(text, prepend=-1) != 0))
-    ends = np.append(begins[1:], len(place))[:len(begins)] - 1
-    return (text[begins], place[begins], place[ends],
-            low[begins] >> np.uint64(6))
+    return np.arange(len(low)) + (low & np.uint32(63))
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -82,7 +102,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         keys = keys << np.uint64(8) | around[k:k + size]
     length = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranked = keys[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
@@ -96,31 +116,36 @@ def merged_intervals(shards: list[np.ndarray],
                      depth: int = LENGTH) -> list[np.ndarray]:
     """For every byte of every shard, the interval of the merged suffix order
     it starts in; suffixes are in one interval when they agree on ``depth``
-    bytes. Shards have an even length, ``depth`` is even."""
+    bytes. Shards have an even length, ``depth`` is even.
+
+    ``source`` is the merged order: which shard each suffix comes from. A
+    shard's suffixes are always in its own order, so that says all."""
     orders = [suffix_order(text) for text in shards]
-    symbols = np.concatenate([
-        text[order - 2].astype(np.uint16) << 8 | text[order - 1]
-        for text, order in zip(shards, orders)])
+    symbols = [text[order - 2].astype(np.uint64) << np.uint64(40)
+               | text[order - 1].astype(np.uint64) << np.uint64(32)
+               for text, order in zip(shards, orders)]
     source = np.repeat(np.arange(len(shards), dtype=np.uint8),
                        [len(text) for text in shards])
+    place = np.arange(len(source), dtype=np.uint64)
     interval = np.zeros(len(source), np.int32)
+    current = np.empty(len(source), np.uint64)
+    change = np.zeros(len(source), bool)
     for _ in range(depth // 2):
-        current = np.empty_like(symbols)
-        current[np.argsort(source, kind="stable")] = symbols
-        order = np.argsort(current, kind="stable")
-        source, current, before = (source[order], current[order],
-                                   interval[order])
-        change = np.zeros(len(order), bool)
-        change[1:] = ((current[1:] != current[:-1])
-                      | (before[1:] != before[:-1]))
+        for number, own in enumerate(symbols):
+            current[source == number] = own
+        # Sorting symbol and place as one number keeps equal symbols in order.
+        current |= place
+        current.sort()
+        order = (current & np.uint64(2 ** 32 - 1)).astype(np.int64)
+        symbol, before = current >> np.uint64(32), interval[order]
+        source = source[order]
+        change[1:] = (symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1])
         interval = np.cumsum(change, dtype=np.int32)
-    by_rank = interval[np.argsort(source, kind="stable")]
-    out, start = [], 0
-    for order in orders:
+    out = []
+    for number, order in enumerate(orders):
         found = np.empty(len(order), np.int32)
-        found[order] = by_rank[start:start + len(order)]
+        found[order] = interval[source == number]
         out.append(found)
-        start += len(order)
     return out
 
 
@@ -130,7 +155,7 @@ def repeated_windows(passages: pa.Array, doc_ids: np.ndarray,
     (passage, offset) that also occur in a smaller document."""
     data, offsets = utf8(passages)
     sizes = np.diff(offsets)
-    shard = (np.cumsum(sizes) // max(SHARD_BYTES, sizes.sum() // 250))
+    shard = np.cumsum(sizes) // max(SHARD_BYTES, sizes.sum() // SHARDS)
     cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(sizes))
     texts, places = [], np.empty(len(sizes), np.int64)
     done = 0

@@ -28,11 +28,11 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import distinct, mix64, text_slices, utf8
-from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
 
 LENGTH = 50
@@ -184,58 +184,118 @@ def repeated_windows(passages: pa.Array, doc_ids: np.ndarray,
     return passage[again], offset[again]
 
 
-def _by_row(rows: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """One binary of ``values`` for every different row key."""
-    order = np.argsort(rows, kind="stable")
-    begins = np.flatnonzero(np.append(True, np.diff(rows[order]) != 0)
-                            [:len(rows)])
-    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
-    edges = np.append(begins, len(rows)) * width
-    return (pa.array(rows[order][begins]), pa.Array.from_buffers(
-        pa.binary(), len(begins), [None, pa.py_buffer(edges.astype(np.int32)),
-                                   pa.py_buffer(np.ascontiguousarray(
-                                       values[order]))]))
+def _packed(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The different keys in order, and for each key one binary of its values
+    of every column. ``keys`` are sorted."""
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    edges = np.append(begins, len(keys))
+    out = [pa.array(keys[begins])]
+    for values in columns:
+        width = values.itemsize * int(np.prod(values.shape[1:]))
+        out.append(pa.Array.from_buffers(
+            pa.binary(), len(begins),
+            [None, pa.py_buffer((edges * width).astype(np.int32)),
+             pa.py_buffer(np.ascontiguousarray(values))]))
+    return out
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def united(row: np.ndarray, begin: np.ndarray, end: np.ndarray,
+           ) -> tuple[np.ndarray, ...]:
+    """Spans without overlaps: those of a row that overlap or touch become
+    one. Returned in order of row and place."""
+    order = np.lexsort((begin, row))
+    row, begin, end = row[order], begin[order], end[order]
+    number = np.cumsum(np.append(0, row[1:] != row[:-1])[:len(row)])
+    # Rows lie apart on one line, so one running maximum serves all of them.
+    reach = np.maximum.accumulate((number << 40) + end)
+    new = np.append(True, (number[1:] << 40) + begin[1:] > reach[:-1])
+    first = np.flatnonzero(new[:len(row)])
+    last = np.append(first[1:], len(row))[:len(first)] - 1
+    return row[first], begin[first], reach[last] & (2 ** 40 - 1)
+
+
+def _spans(row: np.ndarray, begin: np.ndarray,
+           end: np.ndarray) -> list[pa.Array]:
+    row, begin, end = united(row, begin, end)
+    return _packed(row, np.column_stack([begin, end]))
+
+
+def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch in which columns that are not given are null."""
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays(
+        [columns[f.name].cast(f.type) if f.name in columns
+         else pa.nulls(size, f.type) for f in schema], schema=schema)
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
+
+
+ANCHORS = pa.schema([("bucket", pa.int32()), ("row", pa.int64()),
+                     ("askers", pa.binary()), ("anchors", pa.binary())])
+PASSAGES = pa.schema([("bucket", pa.int32()), ("row", pa.int64()),
+                      ("spans", pa.binary()), ("owners", pa.binary()),
+                      ("facts", pa.binary()), ("text", pa.binary())])
+
+
+def _codes(anchor: np.ndarray) -> np.ndarray:
+    """Half of each hash; with the bucket it tells anchors apart, and a
+    mistake only lets a few more windows through to the exact comparison."""
+    return (anchor >> np.uint64(32)).astype(np.uint32)
 
 
 def _anchors(rows: DataFrame, buckets: int) -> DataFrame:
-    """Step 1 on every slice. Rows with a bucket ask whether anchors occur in
-    other slices, naming one row for each; rows with a row key say which of
-    its anchors occur in another row of the slice."""
+    """Step 1 on every slice. Rows without a row key ask whether anchors occur
+    in other slices, naming one text for each; the others say which anchors of
+    a text occur in another text of its slice."""
     def run(batches):
         for batch in text_slices(batches, "text"):
             keys = batch.column("row").to_numpy()
             text, _, _, anchor = anchored_windows(*utf8(batch.column("text")))
-            pairs = pd.DataFrame({"anchor": anchor, "row": keys[text]})
-            pairs = pairs.drop_duplicates()
-            shared = pairs["anchor"].duplicated(keep=False).to_numpy()
-            row, found = _by_row(pairs["row"].to_numpy()[shared],
-                                 pairs["anchor"].to_numpy()[shared])
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.nulls(len(row), pa.int32()), "row": row,
-                "rows": pa.nulls(len(row), pa.binary()), "anchors": found})
-            pairs = pairs.drop_duplicates("anchor")
-            bucket, asked = _by_row(
-                (pairs["anchor"] % buckets).to_numpy().astype(np.int32),
-                pairs["anchor"].to_numpy())
-            _, askers = _by_row(
-                (pairs["anchor"] % buckets).to_numpy().astype(np.int32),
-                pairs["row"].to_numpy())
-            yield pa.RecordBatch.from_pydict({
-                "bucket": bucket, "row": pa.nulls(len(bucket), pa.int64()),
-                "rows": askers, "anchors": asked})
-
-    return rows.select("row", "text").mapInArrow(
-        run, "bucket int, row bigint, rows binary, anchors binary")
+            pairs = pd.DataFrame({"anchor": anchor, "text": text}) \
+                .drop_duplicates()
+            shared = pairs[pairs["anchor"].duplicated(keep=False)]
+            text, found = _packed(shared["text"].to_numpy(),
+                                  _codes(shared["anchor"].to_numpy()))
+            row = keys[text.to_numpy()]
+            yield _rows(ANCHORS, bucket=pa.array(row % buckets),
+                        row=pa.array(row), anchors=found)
+            asked = pairs.drop_duplicates("anchor")
+            anchor, text = asked["anchor"].to_numpy(), asked["text"].to_numpy()
+            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            bucket, text = bucket[order], text[order]
+            begins = np.flatnonzero(np.append(
+                True, (np.diff(bucket) != 0) | (np.diff(text) != 0))
+                [:len(text)])
+            counts = np.diff(np.append(begins, len(text)))
+            key, found = _packed(bucket, _codes(anchor[order]))
+            _, askers = _packed(bucket[begins], np.column_stack(
+                [keys[text[begins]], counts]))
+            yield _rows(ANCHORS, bucket=key, askers=askers, anchors=found)
+
+    return rows.select("row", "text").mapInArrow(run, _ddl(ANCHORS))
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Anchors that several slices have asked for, by the row that asked."""
-    anchors = np.frombuffer(b"".join(table.column("anchors").to_pylist()),
-                            np.uint64)
-    rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.int64)
+    """Anchors that several slices have asked for, by the text that asked;
+    what slices have found themselves is passed on."""
+    own = table.filter(pc.is_valid(table.column("row")))
+    asked = table.filter(pc.is_null(table.column("row")))
+    rows, counts = _unpacked(asked.column("askers"), np.int64).reshape(-1, 2).T
+    anchors = _unpacked(asked.column("anchors"), np.uint32)
     shared = pd.Series(anchors).duplicated(keep=False).to_numpy()
-    row, found = _by_row(rows[shared], anchors[shared])
-    return pa.table({"row": row, "anchors": found})
+    rows = np.repeat(rows, counts)[shared]
+    order = np.argsort(rows, kind="stable")
+    row, found = _packed(rows[order], anchors[shared][order])
+    return pa.concat_tables([own.select(["row", "anchors"]), pa.table(
+        {"row": row, "anchors": found})])
 
 
 def _passages(marked: DataFrame, buckets: int) -> DataFrame:
@@ -248,118 +308,119 @@ def _passages(marked: DataFrame, buckets: int) -> DataFrame:
             keys = batch.column("row").to_numpy()
             ids = batch.column("doc_id").to_numpy()
             text, first, last, anchor = anchored_windows(data, offsets)
-            wanted = [np.frombuffer(b"".join(a), np.uint64)
+            wanted = [np.frombuffer(b"".join(a), np.uint32)
                       for a in batch.column("anchors").to_pylist()]
-            scatter = np.uint64(0xD6E8FEB86659FD93)
-            known = np.concatenate(wanted) + scatter * np.repeat(
-                np.arange(len(wanted)), [len(w) for w in wanted]) \
-                .astype(np.uint64)
-            keep = np.isin(anchor + scatter * text.astype(np.uint64), known)
+            known = np.concatenate(wanted) | np.repeat(
+                np.arange(len(wanted)), [len(w) for w in wanted]) << 32
+            keep = np.isin(_codes(anchor) | text << 32, known)
             text, first, last, anchor = (x[keep] for x in
                                          (text, first, last, anchor))
             sizes = last + LENGTH - first
-            within = np.arange(sizes.sum()) - np.repeat(
-                np.cumsum(sizes) - sizes, sizes)
-            passage, strings = distinct(data[np.repeat(first, sizes) + within],
-                                        sizes)
-            order = np.lexsort((ids[text], passage))
-            leads = np.append(True, np.diff(passage[order]) != 0)[:len(order)]
-            lead = order[leads]
-            again = order[~leads]
-            least = ids[text[lead]]
-            again = again[ids[text[again]] > least[passage[again]]]
+            passage, _ = distinct(data[_ranges(first, sizes)], sizes)
+            least = _least(passage, ids[text])[passage]
+            lead = np.flatnonzero(ids[text] == least)
+            again = np.flatnonzero(ids[text] > least)
             start = first - offsets[text]
-            spans = np.column_stack([start, start + sizes])
-            row, found = _by_row(keys[text[again]], spans[again])
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.nulls(len(row), pa.int32()), "row": row,
-                "spans": found, "facts": pa.nulls(len(row), pa.binary()),
-                "passages": pa.nulls(len(row), pa.list_(pa.binary()))})
-            facts = np.column_stack([anchor[lead].astype(np.int64),
-                                     keys[text[lead]], least, start[lead]])
-            bucket = (anchor[lead] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            key, packed = _by_row(bucket, facts)
-            strings = strings.take(pa.array(order)).cast(pa.binary())
-            yield pa.RecordBatch.from_pydict({
-                "bucket": key, "row": pa.nulls(len(key), pa.int64()),
-                "spans": pa.nulls(len(key), pa.binary()), "facts": packed,
-                "passages": pa.ListArray.from_arrays(
-                    pa.array(np.append(np.searchsorted(
-                        bucket[order], key.to_numpy()), len(order)),
-                        pa.int32()), strings)})
+            row, spans = _spans(keys[text[again]], start[again],
+                                start[again] + sizes[again])
+            yield _rows(PASSAGES, bucket=pa.array(row.to_numpy() % buckets),
+                        row=row, spans=spans)
+            bucket = (anchor[lead] % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((lead, bucket))
+            lead, bucket = lead[order], bucket[order]
+            facts = np.column_stack([_codes(anchor[lead]), start[lead],
+                                     sizes[lead]]).astype(np.uint32)
+            begins = np.flatnonzero(np.append(
+                True, (np.diff(bucket) != 0) | (np.diff(text[lead]) != 0))
+                [:len(lead)])
+            owner = text[lead[begins]]
+            key, packed = _packed(bucket, facts)
+            _, owners = _packed(bucket[begins], np.column_stack(
+                [keys[owner], ids[owner],
+                 np.diff(np.append(begins, len(lead)))]))
+            _, strings = _packed(np.repeat(bucket, sizes[lead]),
+                                 data[_ranges(first[lead], sizes[lead])])
+            yield _rows(PASSAGES, bucket=key, owners=owners, facts=packed,
+                        text=strings)
+
+    return marked.mapInArrow(run, _ddl(PASSAGES))
+
+
+def _least(passage: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The smallest document of every passage."""
+    out = np.full(int(passage.max(initial=-1)) + 1, 2 ** 63 - 1)
+    np.minimum.at(out, passage, doc)
+    return out
+
 
-    return marked.mapInArrow(
-        run, "bucket int, row bigint, spans binary, facts binary, "
-             "passages array<binary>")
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``sizes`` of them, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(
+        first - np.cumsum(sizes) + sizes, sizes)
 
 
 def _compare_passages(table: pa.Table) -> pa.Table:
-    """Step 3 on the passages of a group of anchors."""
-    facts = np.frombuffer(b"".join(table.column("facts").to_pylist()),
-                          np.int64).reshape(-1, 4)
-    anchor, row, doc, start = facts.T
-    strings = table.column("passages").combine_chunks().flatten() \
-        .cast(pa.large_binary()).dictionary_encode()
-    passage, strings = strings.indices.to_numpy(), strings.dictionary
-    sizes = np.diff(utf8(strings)[1])
-    order = np.lexsort((doc, passage))
-    lead = order[np.append(True, np.diff(passage[order]) != 0)[:len(order)]]
-    least = doc[lead]
+    """Step 3 on the passages of a group of anchors; spans that slices have
+    found themselves are passed on."""
+    own = table.filter(pc.is_valid(table.column("row")))
+    table = table.filter(pc.is_null(table.column("row")))
+    anchor, start, sizes = _unpacked(table.column("facts"), np.uint32) \
+        .reshape(-1, 3).T.astype(np.int64)
+    row, doc, counts = _unpacked(table.column("owners"), np.int64) \
+        .reshape(-1, 3).T
+    row, doc = np.repeat(row, counts), np.repeat(doc, counts)
+    passage, strings = distinct(_unpacked(table.column("text"), np.uint8),
+                                sizes)
+    least = _least(passage, doc)
     # Documents after the first with the very same passage lose all of it.
     again = np.flatnonzero(doc > least[passage])
-    rows = [row[again]]
-    spans = [np.column_stack([start[again],
-                              start[again] + sizes[passage[again]]])]
+    found = [(row[again], start[again], start[again] + sizes[again])]
     # The others are compared where an anchor stands in different passages.
-    several = np.flatnonzero(pd.Series(anchor[lead]).duplicated(keep=False))
+    lead = np.flatnonzero(doc == least[passage])
+    lead = lead[np.argsort(passage[lead], kind="stable")]
+    places = np.searchsorted(passage[lead], np.arange(len(least) + 1))
+    several = np.flatnonzero(pd.Series(anchor[lead[places[:-1]]])
+                             .duplicated(keep=False))
     if len(several):
         which, offset = repeated_windows(strings.take(pa.array(several)),
                                          least[several])
-        first = lead[several[which]]
-        rows.append(row[first])
-        begin = start[first] + offset
-        spans.append(np.column_stack([begin, begin + LENGTH]))
-    found, packed = _by_row(np.concatenate(rows), np.concatenate(spans))
-    return pa.table({"row": found, "spans": packed})
+        # The first document may hold the passage at several places.
+        which = several[which]
+        times = places[which + 1] - places[which]
+        first = lead[_ranges(places[which], times)]
+        begin = start[first] + np.repeat(offset, times)
+        found.append((row[first], begin, begin + LENGTH))
+    row, spans = _spans(*map(np.concatenate, zip(*found)))
+    return pa.concat_tables([own.select(["row", "spans"]),
+                             pa.table({"row": row, "spans": spans})])
 
 
 def removed_spans(packed: list[bytes]) -> np.ndarray:
-    """Union of overlapping or touching spans, in order."""
-    spans = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1]) if len(spans) else spans[:, 1]
-    begins = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1])
-                            [:len(spans)])
-    return np.column_stack([spans[begins, 0],
-                            reach[np.append(begins[1:], len(spans))
-                                  [:len(begins)] - 1]])
+    """Begin and end of everything that is removed from a text, in order."""
+    begin, end = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2).T
+    return np.column_stack(united(np.zeros(len(begin), np.int64), begin,
+                                  end)[1:])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text) with a column ``spans``: the byte
-    ranges, as pairs of 64-bit integers, covered by 50-byte strings that also
-    start in a document with a smaller id; null where there are none.
-
-    A null id has no place in the order: such a row is neither cut nor a
-    reason to cut others. Repeated rows are cut alike and not because of each
-    other. A null text is empty."""
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text")
-                       .alias("row"))
-    known = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = materialise(_anchors(known, buckets))
-    shared = (anchors.where("bucket is not null").groupBy("bucket")
-              .applyInArrow(_shared_anchors, "row bigint, anchors binary")
-              .unionByName(anchors.where("row is not null")
-                           .select("row", "anchors"))
-              .groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
-    passages = materialise(_passages(known.join(shared, "row"), buckets))
-    spans = (passages.where("bucket is not null").groupBy("bucket")
+    """The rows of ``docs`` with a column ``spans``: the byte ranges of
+    ``text``, as pairs of 64-bit integers, covered by 50-byte strings that
+    also start in a document with a smaller ``doc_id``; null where there are
+    none.
+
+    A null id comes before all others. Repeated rows are cut alike and not
+    because of each other. A null text is empty. The texts are shuffled once;
+    both joins read the same shuffle."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = -2 ** 63
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    anchors = (_anchors(rows, buckets).groupBy("bucket")
+               .applyInArrow(_shared_anchors, "row bigint, anchors binary")
+               .groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
+    marked = rows.join(anchors, "row").withColumn(
+        "doc_id", F.coalesce("doc_id", F.lit(least)))
+    spans = (_passages(marked, buckets).groupBy("bucket")
              .applyInArrow(_compare_passages, "row bigint, spans binary")
-             .unionByName(passages.where("row is not null")
-                          .select("row", "spans"))
              .groupBy("row").agg(F.collect_list("spans").alias("spans")))
     return rows.join(spans, "row", "left").drop("row")
 
@@ -388,7 +449,7 @@ def repeated_passages_from(spark: SparkSession, base: str) -> DataFrame:
                        "kept_sha256"])
 
     docs = spark.read.parquet(table_path(base, "documents"))
-    return repeated_spans(docs).select("doc_id", "text", "spans").mapInArrow(
+    return repeated_spans(docs.select("doc_id", "text")).mapInArrow(
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, "
              "n_spans bigint, kept_sha256 string")
 
@@ -414,9 +475,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(out, dtype=object)
 
-    found = repeated_spans(docs).where("spans is not null").select(
-        F.xxhash64("doc_id", "text").alias("cut_row"), "spans") \
-        .dropDuplicates(["cut_row"])
-    joined = docs.withColumn("cut_row", F.xxhash64("doc_id", "text")).join(
-        found, "cut_row", "left")
-    return joined.withColumn("text", cut("text", "spans")).select(*docs.columns)
+    return repeated_spans(docs).withColumn("text", cut("text", "spans")) \
+        .select(*docs.columns)

@@ -218,10 +218,25 @@ def united(row: np.ndarray, begin: np.ndarray, end: np.ndarray,
     return row[first], begin[first], reach[last] & (2 ** 40 - 1)
 
 
-def _spans(row: np.ndarray, begin: np.ndarray,
-           end: np.ndarray) -> list[pa.Array]:
+def _parted(row: np.ndarray, begin: np.ndarray, end: np.ndarray,
+            parts: int) -> list[pa.Array]:
+    """United spans, packed by the part their row belongs to: the parts, the
+    row of every span and its begin and end."""
     row, begin, end = united(row, begin, end)
-    return _packed(row, np.column_stack([begin, end]))
+    part = (row % parts).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return _packed(part[order], row[order],
+                   np.column_stack([begin, end])[order].astype(np.uint32))
+
+
+def _united_rows(table: pa.Table) -> pa.Table:
+    """All spans of a part, as one value for every row."""
+    begin, end = _unpacked(table.column("spans"), np.uint32).reshape(-1, 2) \
+        .T.astype(np.int64)
+    row, begin, end = united(_unpacked(table.column("rows"), np.int64), begin,
+                             end)
+    row, spans = _packed(row, np.column_stack([begin, end]))
+    return pa.table({"row": row, "spans": spans})
 
 
 def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
@@ -239,7 +254,7 @@ def _ddl(schema: pa.Schema) -> str:
 
 ANCHORS = pa.schema([("bucket", pa.int32()), ("row", pa.int64()),
                      ("askers", pa.binary()), ("anchors", pa.binary())])
-PASSAGES = pa.schema([("bucket", pa.int32()), ("row", pa.int64()),
+PASSAGES = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()),
                       ("spans", pa.binary()), ("owners", pa.binary()),
                       ("facts", pa.binary()), ("text", pa.binary())])
 
@@ -321,10 +336,9 @@ def _passages(marked: DataFrame, buckets: int) -> DataFrame:
             lead = np.flatnonzero(ids[text] == least)
             again = np.flatnonzero(ids[text] > least)
             start = first - offsets[text]
-            row, spans = _spans(keys[text[again]], start[again],
-                                start[again] + sizes[again])
-            yield _rows(PASSAGES, bucket=pa.array(row.to_numpy() % buckets),
-                        row=row, spans=spans)
+            part, row, spans = _parted(keys[text[again]], start[again],
+                                       start[again] + sizes[again], buckets)
+            yield _rows(PASSAGES, bucket=part, rows=row, spans=spans)
             bucket = (anchor[lead] % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((lead, bucket))
             lead, bucket = lead[order], bucket[order]
@@ -359,11 +373,13 @@ def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         first - np.cumsum(sizes) + sizes, sizes)
 
 
-def _compare_passages(table: pa.Table) -> pa.Table:
+def _compare_passages(table: pa.Table, parts: int) -> pa.Table:
     """Step 3 on the passages of a group of anchors; spans that slices have
     found themselves are passed on."""
-    own = table.filter(pc.is_valid(table.column("row")))
-    table = table.filter(pc.is_null(table.column("row")))
+    own = table.filter(pc.is_valid(table.column("rows"))) \
+        .select(["bucket", "rows", "spans"]).rename_columns(
+            ["part", "rows", "spans"])
+    table = table.filter(pc.is_null(table.column("rows")))
     anchor, start, sizes = _unpacked(table.column("facts"), np.uint32) \
         .reshape(-1, 3).T.astype(np.int64)
     row, doc, counts = _unpacked(table.column("owners"), np.int64) \
@@ -390,16 +406,14 @@ def _compare_passages(table: pa.Table) -> pa.Table:
         first = lead[_ranges(places[which], times)]
         begin = start[first] + np.repeat(offset, times)
         found.append((row[first], begin, begin + LENGTH))
-    row, spans = _spans(*map(np.concatenate, zip(*found)))
-    return pa.concat_tables([own.select(["row", "spans"]),
-                             pa.table({"row": row, "spans": spans})])
+    part, row, spans = _parted(*map(np.concatenate, zip(*found)), parts)
+    return pa.concat_tables([own, pa.table({
+        "part": part.cast(pa.int32()), "rows": row, "spans": spans})])
 
 
-def removed_spans(packed: list[bytes]) -> np.ndarray:
+def removed_spans(packed: bytes | None) -> np.ndarray:
     """Begin and end of everything that is removed from a text, in order."""
-    begin, end = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2).T
-    return np.column_stack(united(np.zeros(len(begin), np.int64), begin,
-                                  end)[1:])
+    return np.frombuffer(packed or b"", np.int64).reshape(-1, 2)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -420,8 +434,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marked = rows.join(anchors, "row").withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(least)))
     spans = (_passages(marked, buckets).groupBy("bucket")
-             .applyInArrow(_compare_passages, "row bigint, spans binary")
-             .groupBy("row").agg(F.collect_list("spans").alias("spans")))
+             .applyInArrow(lambda group: _compare_passages(group, buckets),
+                           "part int, rows binary, spans binary")
+             .groupBy("part")
+             .applyInArrow(_united_rows, "row bigint, spans binary"))
     return rows.join(spans, "row", "left").drop("row")
 
 
@@ -434,7 +450,7 @@ def repeated_passages_from(spark: SparkSession, base: str) -> DataFrame:
             for doc_id, text, packed in zip(*(c.to_pylist()
                                               for c in batch.columns)):
                 data = (text or "").encode()
-                cut = removed_spans(packed or [])
+                cut = removed_spans(packed)
                 edges = np.append(0, cut.ravel()).tolist() + [len(data)]
                 kept = hashlib.sha256()
                 for low, high in zip(edges[::2], edges[1::2]):
@@ -461,11 +477,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out = []
         for text, packed in zip(texts, spans):
-            if text is None or packed is None or not len(packed):
+            if text is None or packed is None:
                 out.append(text)
                 continue
             data, parts, at = text.encode(), [], 0
-            for low, high in removed_spans(list(packed)).tolist():
+            for low, high in removed_spans(packed).tolist():
                 while low < high and data[low] & 0xC0 == 0x80:
                     low += 1
                 while low < high < len(data) and data[high] & 0xC0 == 0x80:

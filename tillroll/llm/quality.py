@@ -116,6 +116,8 @@ class QualityModel:
         return np.column_stack([np.ones(len(x)), x, waves])
 
     def score(self, stats: np.ndarray) -> np.ndarray:
+        if not len(self.weights):
+            return np.full(len(stats), 0.5)
         raw = self.features(stats) @ self.weights
         if not len(self.steps):
             return np.clip(raw, 0.0, 1.0)
@@ -151,9 +153,7 @@ def fit_quality(labelled: DataFrame, seed: int = 7, ridge: float = 1e-3,
         (F.pmod(spread, F.lit(5)) == 0).alias("calibrate"))
     size = labelled.count()
     if not size:
-        one = np.zeros(1)
-        return QualityModel(one, one + 1, np.zeros((1, 0)), np.zeros(0),
-                            np.array([0.5, 0.0]), np.zeros(0), np.zeros(0))
+        return QualityModel(*[np.zeros(0)] * 7)
     if size > MAX_TRAINING_ROWS:
         share = int(1_000_000 * MAX_TRAINING_ROWS / size)
         labelled = labelled.where(

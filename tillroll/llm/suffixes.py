@@ -236,7 +236,7 @@ def _united_rows(table: pa.Table) -> pa.Table:
     row, begin, end = united(_unpacked(table.column("rows"), np.int64), begin,
                              end)
     row, spans = _packed(row, np.column_stack([begin, end]))
-    return pa.table({"row": row, "spans": spans})
+    return pa.table({"__row": row, "__spans": spans})
 
 
 def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
@@ -295,7 +295,8 @@ def _anchors(rows: DataFrame, buckets: int) -> DataFrame:
                 [keys[text[begins]], counts]))
             yield _rows(ANCHORS, bucket=key, askers=askers, anchors=found)
 
-    return rows.select("row", "text").mapInArrow(run, _ddl(ANCHORS))
+    return rows.select(F.col("__row").alias("row"), "text").mapInArrow(
+        run, _ddl(ANCHORS))
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
@@ -309,8 +310,10 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     rows = np.repeat(rows, counts)[shared]
     order = np.argsort(rows, kind="stable")
     row, found = _packed(rows[order], anchors[shared][order])
-    return pa.concat_tables([own.select(["row", "anchors"]), pa.table(
-        {"row": row, "anchors": found})])
+    names = ["__row", "anchors"]
+    return pa.concat_tables([
+        own.select(["row", "anchors"]).rename_columns(names),
+        pa.table([row, found], names=names)])
 
 
 def _passages(marked: DataFrame, buckets: int) -> DataFrame:
@@ -320,11 +323,11 @@ def _passages(marked: DataFrame, buckets: int) -> DataFrame:
     def run(batches):
         for batch in text_slices(batches, "text"):
             data, offsets = utf8(batch.column("text"))
-            keys = batch.column("row").to_numpy()
+            keys = batch.column("__row").to_numpy()
             ids = batch.column("doc_id").to_numpy()
             text, first, last, anchor = anchored_windows(data, offsets)
             wanted = [np.frombuffer(b"".join(a), np.uint32)
-                      for a in batch.column("anchors").to_pylist()]
+                      for a in batch.column("__anchors").to_pylist()]
             known = np.concatenate(wanted) | np.repeat(
                 np.arange(len(wanted)), [len(w) for w in wanted]) << 32
             keep = np.isin(_codes(anchor) | text << 32, known)
@@ -417,7 +420,7 @@ def removed_spans(packed: bytes | None) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a column ``spans``: the byte ranges of
+    """The rows of ``docs`` with a column ``__spans``: the byte ranges of
     ``text``, as pairs of 64-bit integers, covered by 50-byte strings that
     also start in a document with a smaller ``doc_id``; null where there are
     none.
@@ -427,18 +430,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     both joins read the same shuffle."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least = -2 ** 63
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     anchors = (_anchors(rows, buckets).groupBy("bucket")
-               .applyInArrow(_shared_anchors, "row bigint, anchors binary")
-               .groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
-    marked = rows.join(anchors, "row").withColumn(
+               .applyInArrow(_shared_anchors, "__row bigint, anchors binary")
+               .groupBy("__row")
+               .agg(F.collect_list("anchors").alias("__anchors")))
+    marked = rows.join(anchors, "__row").withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(least)))
     spans = (_passages(marked, buckets).groupBy("bucket")
              .applyInArrow(lambda group: _compare_passages(group, buckets),
                            "part int, rows binary, spans binary")
              .groupBy("part")
-             .applyInArrow(_united_rows, "row bigint, spans binary"))
-    return rows.join(spans, "row", "left").drop("row")
+             .applyInArrow(_united_rows, "__row bigint, __spans binary"))
+    return rows.join(spans, "__row", "left").drop("__row")
 
 
 def repeated_passages_from(spark: SparkSession, base: str) -> DataFrame:
@@ -491,5 +495,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(out, dtype=object)
 
-    return repeated_spans(docs).withColumn("text", cut("text", "spans")) \
+    return repeated_spans(docs).withColumn("text", cut("text", "__spans")) \
         .select(*docs.columns)

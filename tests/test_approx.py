@@ -61,8 +61,10 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_root):
         n, k = r["count"], kept.get(r["order_status"], 0)
         bound = 4 * math.sqrt(n * fraction * (1 - fraction)) + 3
         assert abs(k - n * fraction) <= bound
-    again = order_plans.stratified_order_sample(orders, fraction, seed=42)
-    assert sorted(map(tuple, sample.collect()), key=repr) == sorted(
-        map(tuple, again.collect()), key=repr)
+    for partitions in (1, 4, 12):
+        again = order_plans.stratified_order_sample(
+            orders.repartition(partitions), fraction, seed=42)
+        assert sorted(map(tuple, sample.collect()), key=repr) == sorted(
+            map(tuple, again.collect()), key=repr)
     # Every sampled row is an input row.
     assert sample.exceptAll(orders).count() == 0

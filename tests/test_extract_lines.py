@@ -145,3 +145,35 @@ def test_daily_revenue_from_text(spark):
            .unionByName(lines_frame(spark, "order_items", rows_items)))
     got = [tuple(r) for r in extracts.daily_revenue_from_text(raw).collect()]
     assert got == [(dt.date(2023, 1, 2), Decimal("12.50"))]
+
+
+def _lines(spark, feed, *values):
+    rows = [(i, feed, "f", i, v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, SCHEMAS["raw_lines"])
+
+
+def test_quoted_names_of_any_length_and_text_after_the_quote(spark):
+    long = "a,b" * 40_000
+    got = {r.product_id: r.product_name for r in extracts.parse_product_lines(
+        _lines(spark, "products", f'1,3,"{long}",,1.00,', '2,3,"a,b" x,,1.00,',
+               '3,3,"say ""hi""",,1.00,', '4,3,"",,1.00,')).collect()}
+    assert got == {1: long, 2: "a,b x", 3: 'say "hi"', 4: ""}
+
+
+def test_a_line_break_inside_a_field_is_no_part_of_a_number(spark):
+    got = extracts.parse_order_lines(_lines(
+        spark, "orders", "123\r,2023-01-02 03:04:05,7,CLOSED",
+        "123\n,2023-01-02 03:04:05,7,CLOSED"))
+    assert got.count() == 0
+
+
+def test_long_fractions_and_quantities_do_not_lose_revenue(spark):
+    lines = _lines(spark, "orders", "1,2023-01-02 03:04:05.1234567,7,CLOSED") \
+        .unionByName(_lines(spark, "order_items", "1,1,17,3000000000,10.00,1.00",
+                            "2,1,17,1,1.00,1.00"))
+    assert extracts.quarantine_bad_lines(
+        lines.where("feed = 'orders'")).count() == 0
+    dated = _lines(spark, "orders", "1,2023-01-02 03:04:05,7,CLOSED") \
+        .unionByName(lines.where("feed = 'order_items'"))
+    assert [r.revenue for r in extracts.daily_revenue_from_text(dated)
+            .collect()] == [Decimal("11.00")]

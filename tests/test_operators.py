@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components, star_edges
-from tillroll.operators.joins import dimension_join
 from tillroll.operators.ranking import top_n_with_ties
 from tillroll.operators.sequences import consecutive_pairs
 
@@ -108,16 +107,9 @@ def test_top_n_with_ties_matches_brute_force(spark, n):
     assert got == brute_top(values, n)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_dimension_join_salted_path_equals_plain_join(spark, how):
-    # Key 1 is hot: most fact rows carry it.
-    fact = spark.createDataFrame([(1, i) for i in range(200)]
-                                 + [(k, k) for k in range(2, 12)],
-                                 "key long, v long")
-    dim = spark.createDataFrame([(1, "a"), (1, "a2"), (3, "c"), (50, "x")],
-                                "key long, name string")
-    plain = sorted(tuple(r) for r in fact.join(dim, "key", how).collect())
-    for max_rows in (0, 100):
-        got = dimension_join(fact, dim, "key", how,
-                             max_broadcast_rows=max_rows, salt_buckets=4)
-        assert sorted(tuple(r) for r in got.collect()) == plain
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1000).select(F.col("id").alias("src"),
+                                     (F.col("id") + 1).alias("dst"))
+    got = connected_components(edges)
+    assert got.count() == 1001
+    assert got.where("component != 0").count() == 0

@@ -7,7 +7,6 @@ import io
 
 import pytest
 
-from tillroll.operators.joins import dimension_join
 from tillroll.plans import catalog, customers, orders, quality, revenue
 from tillroll.sources.tables import ShopTables
 
@@ -52,26 +51,15 @@ def test_line_sums_are_partial_before_the_shuffle(shop):
     assert "partial_sum(order_item_subtotal" in text
 
 
-def test_dimension_join_broadcasts_small_dimension(shop):
-    df = dimension_join(shop.items.withColumnRenamed(
-        "order_item_product_id", "product_id"),
-        shop.products.select("product_id", "product_name"), "product_id")
-    assert "BroadcastHashJoin" in plan(df)
-
-
-def test_dimension_join_salts_large_dimension(spark, shop):
+def test_catalogue_joins_leave_the_choice_to_spark(spark, shop):
     key = "spark.sql.autoBroadcastJoinThreshold"
     old = spark.conf.get(key)
     spark.conf.set(key, "-1")
     try:
-        df = dimension_join(shop.items.withColumnRenamed(
-            "order_item_product_id", "product_id"),
-            shop.products.select("product_id", "product_name"), "product_id",
-            max_broadcast_rows=10)
-        text = plan(df)
+        text = plan(catalog.item_price_vs_catalog(shop.items, shop.products))
     finally:
         spark.conf.set(key, old)
-    assert "SortMergeJoin" in text and "__salt" in text
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
 
 
 def test_top_n_limits_each_day_before_the_window_shuffle(shop):

@@ -19,7 +19,7 @@ SETTLED_STATUSES = ("COMPLETE", "CLOSED")
 # Decimal type of an exact sum of DECIMAL(18,2) money.
 REVENUE = T.DecimalType(28, 2)
 
-_MONTH = re.compile(r"^(\d{4})-(0[1-9]|1[0-2])$")
+_MONTH = re.compile(r"([0-9]{4})-(0[1-9]|1[0-2])")
 
 
 def col(c: str | Column) -> Column:
@@ -89,7 +89,7 @@ def exact_sum(c: str | Column) -> Column:
 
 def parse_month(month: str) -> tuple[str, str]:
     """Validate 'yyyy-MM' and return the half-open [start, end) date range."""
-    m = _MONTH.match(month or "")
+    m = _MONTH.fullmatch(month or "")
     if not m:
         raise ValueError(f"month must look like 'yyyy-MM', got {month!r}")
     year, mon = int(m.group(1)), int(m.group(2))
@@ -148,7 +148,7 @@ def compare(a: str | Column, b: str | Column) -> Column:
 def is_integer_text(c: str | Column, bits: int = 64) -> Column:
     """Text is a base-10 integer (optional minus) that fits ``bits`` bits."""
     target = {32: "int", 64: "bigint"}[bits]
-    return col(c).rlike(r"^-?[0-9]+$") & col(c).try_cast(target).isNotNull()
+    return col(c).rlike(r"\A-?[0-9]+\z") & col(c).try_cast(target).isNotNull()
 
 
 def parity_filter(c: str | Column, remainder: int) -> Column:

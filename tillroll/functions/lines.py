@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_integer_text
 
-# Patterns of valid field text.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "
-                     r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+# Patterns of valid field text. They end in \z, since $ would also match
+# before a line break at the end.
+MONEY_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
+TIMESTAMP_PATTERN = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} "
+                     r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
 # One comma-separated field, quoted or not, preceded by its comma. A quoted
-# field runs to its closing quote ("" inside stands for one quote).
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# part runs to its closing quote ("" inside stands for one quote) and may be
+# followed by plain text. Possessive repeats never step back, so fields of any
+# length are matched without recursion.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"'
 
 # The byte-order mark some tools put at the start of a text file.
 BYTE_ORDER_MARK = "\ufeff"
@@ -60,11 +63,11 @@ def split_csv_fields(cleaned: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = (field.startswith('"') & field.endswith('"')
-              & (F.length(field) >= 2))
-    inner = F.regexp_replace(
-        F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
+    inner = F.regexp_extract(field, QUOTED_PATTERN, 1)
+    rest = F.substring(field, F.length(inner) + 3, F.length(field))
+    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')),
+                                   rest)).otherwise(field)
 
 
 def is_money_text(c: Column) -> Column:
@@ -91,11 +94,11 @@ def order_line_reason(parts: Column) -> Column:
             .when(~is_timestamp_text(field(parts, 1)), "bad_date"))
 
 
-def item_line_reason(parts: Column) -> Column:
+def item_line_reason(parts: Column, quantity_bits: int = 32) -> Column:
     """First failed check of an order_items line, NULL when it is valid."""
     ints = (is_integer_text(field(parts, 0)) & is_integer_text(field(parts, 1))
             & is_integer_text(field(parts, 2))
-            & is_integer_text(field(parts, 3), bits=32))
+            & is_integer_text(field(parts, 3), bits=quantity_bits))
     money = is_money_text(field(parts, 4)) & is_money_text(field(parts, 5))
     return (F.when(F.size(parts) != 6, "field_count")
             .when(~ints, "bad_integer")

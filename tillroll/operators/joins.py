@@ -1,10 +1,10 @@
-"""Joins between the fact tables and the shop's dimensions.
+"""Joins between orders and their lines.
 
-Order lines are joined to orders by order id (both sides large, so a shuffle
-join on the id, which is nearly unique). Joins to a dimension (products,
-customers, categories) go through :func:`dimension_join`, which broadcasts the
-dimension only after proving its size, and otherwise salts the join so that a
-hot key -- one product on a tenth of all lines -- is spread over many tasks.
+Both sides are large, so these are shuffle joins on the order id, which is
+nearly unique. Joins to a dimension (products, categories) are plain joins
+where they are used: Spark broadcasts the dimension when its size in bytes
+allows, and otherwise splits a hot key -- one product on a tenth of all lines --
+over several tasks.
 """
 
 from __future__ import annotations
@@ -14,45 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_settled
 
-# Largest dimension, in rows, that is ever broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-# Number of salt values used when a dimension is too large to broadcast.
-SALT_BUCKETS = 32
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
-
-    Reads at most ``limit + 1`` rows, so the check costs little even on a
-    large table."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def dimension_join(fact: DataFrame, dim: DataFrame, on: list[str] | str,
-                   how: str = "inner",
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join a large, possibly skewed ``fact`` table to a dimension ``dim``.
-
-    ``how`` is one of inner, left, left_semi or left_anti (the fact side is
-    kept). A dimension of proven small size is broadcast: no shuffle of the
-    fact side at all. A larger one is joined by a salted shuffle: each fact
-    row gets a random salt, each dimension row is copied once per salt, so a
-    hot key is split over ``salt_buckets`` tasks and the result is unchanged.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if row_count_at_most(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), keys, how)
-    salt = "__salt"
-    salted_fact = fact.withColumn(
-        salt, (F.rand() * salt_buckets).cast("int"))
-    salted_dim = dim.withColumn(
-        salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_fact.join(salted_dim, keys + [salt], how).drop(salt)
-
-
 def settled_orders(orders: DataFrame, *cols: str) -> DataFrame:
     """Settled order rows (status exactly COMPLETE or CLOSED) with a date.
 

@@ -10,6 +10,7 @@ into all its subsets.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01
     ``min_support`` of all baskets (orders with lines)."""
     basket_df = baskets(items)
     n = items.select("order_item_order_id").distinct().count()
-    return frequent_sets(basket_df, max(1, math.ceil(min_support * n)))
+    return frequent_sets(basket_df, max(1, math.ceil(Decimal(str(min_support)) * n)))
 
 
 def frequent_itemsets_from(spark: SparkSession, base: str) -> DataFrame:
@@ -75,12 +76,28 @@ GROUP BY 1, 2 HAVING COUNT(*) >= 20
 def product_pairs_bought_together(items: DataFrame, min_orders: int = 20
                                   ) -> DataFrame:
     """Pairs of different products found together in at least
-    ``min_orders`` baskets; product_a is the smaller id."""
-    sets = frequent_sets(baskets(items), max(1, min_orders))
-    return (sets.where(F.size("items") == 2)
-            .select(F.col("items")[0].alias("product_a"),
-                    F.col("items")[1].alias("product_b"),
-                    F.col("freq").alias("orders")))
+    ``min_orders`` baskets; product_a is the smaller id.
+
+    A product in fewer baskets than that is in no such pair and is dropped
+    before baskets are joined with themselves. Equal baskets are paired once,
+    with their number."""
+    held = items.select(F.col("order_item_order_id").alias("order_id"),
+                        F.col("order_item_product_id").alias("product_id")) \
+        .where("product_id is not null").distinct()
+    frequent = (held.groupBy("product_id").count()
+                .where(F.col("count") >= min_orders).select("product_id"))
+    sets = (held.join(frequent, "product_id").groupBy("order_id")
+            .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+            .where(F.size("items") > 1)
+            .groupBy("items").agg(F.count("*").alias("orders")))
+    first = sets.select("orders", "items", F.posexplode("items")
+                        .alias("place", "product_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return (first.select("product_a", F.explode(later).alias("product_b"),
+                         "orders")
+            .groupBy("product_a", "product_b")
+            .agg(F.sum("orders").alias("orders"))
+            .where(F.col("orders") >= min_orders))
 
 
 def product_pairs_bought_together_from(spark: SparkSession, base: str

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import REVENUE, compare, exact_sum
 from tillroll.functions.text import name_key
-from tillroll.operators.joins import dimension_join
 from tillroll.operators.ranking import top_n_per_group
 from tillroll.sources.tables import ShopTables
 
@@ -43,7 +42,7 @@ def category_lines(orders: DataFrame, items: DataFrame, products: DataFrame,
     cats = categories.select(
         F.col("category_id").alias("product_category_id"), "category_name",
         F.col("category_department_id").alias("department_id"))
-    return dimension_join(listed, cats, "product_category_id")
+    return listed.join(cats, "product_category_id")
 
 
 CATEGORY_REVENUE_ROLLUP_SQL = """
@@ -69,7 +68,7 @@ def category_revenue_rollup(orders: DataFrame, items: DataFrame,
     One aggregate with grouping sets computes all three levels in one pass."""
     lines = category_lines(orders, items, products, categories)
     depts = departments.select("department_id", "department_name")
-    joined = dimension_join(lines, depts, "department_id")
+    joined = lines.join(depts, "department_id")
     return (joined.groupingSets(
         [["department_id", "department_name", "product_category_id",
           "category_name"],
@@ -208,11 +207,11 @@ def unknown_product_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Product ids sold on order lines but absent from the catalogue, with
     their distinct line count and revenue (repeated rows counted).
 
-    The catalogue's ids are a dimension: the anti join broadcasts them after
-    a size check, so the hot product's lines are never shuffled."""
+    Spark broadcasts the catalogue's ids where their size allows it, so the
+    hot product's lines are then never shuffled."""
     known = products.select("product_id").distinct()
-    unknown = dimension_join(
-        items.withColumnRenamed("order_item_product_id", "product_id"),
+    unknown = items.withColumnRenamed(
+        "order_item_product_id", "product_id").join(
         known, "product_id", "left_anti")
     per_line = unknown.groupBy("product_id", "order_item_id").agg(
         F.sum("order_item_subtotal").alias("line_revenue"))
@@ -301,7 +300,7 @@ def item_price_vs_catalog(items: DataFrame, products: DataFrame) -> DataFrame:
     lines = items.select("order_item_id", "order_item_product_id",
                          F.col("order_item_product_price").alias("charged")
                          ).dropDuplicates(["order_item_id"])
-    return (dimension_join(lines, single, "order_item_product_id")
+    return (lines.join(single, "order_item_product_id")
             .select("order_item_id", "order_item_product_id", "charged",
                     "list_price",
                     compare("charged", "list_price").alias("comparison")))

@@ -127,7 +127,10 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     optimizer happens to evaluate before the validity filter."""
     p = F.col("parts")
     customer = field(p, 2)
-    return classify_order_lines(lines).where(F.col("reason").isNull()).select(
+    # This extract writes fractions of at most six digits.
+    exact = ~field(p, 1).rlike(r"\.[0-9]{7}")
+    return classify_order_lines(lines).where(
+        F.col("reason").isNull() & exact).select(
         "line_id",
         field(p, 0).try_cast("bigint").alias("order_id"),
         field(p, 1).try_cast("timestamp_ntz").alias("order_date"),
@@ -165,16 +168,22 @@ FROM f WHERE {_ITEM_CHECKS_SQL}
 """
 
 
-def classify_item_lines(lines: DataFrame) -> DataFrame:
+def classify_item_lines(lines: DataFrame,
+                        quantity_bits: int = 32) -> DataFrame:
     parsed = cleaned_lines(lines, "order_items").withColumn(
         "parts", split_fields(F.col("clean")))
-    return with_reason(parsed, item_line_reason(F.col("parts")))
+    return with_reason(parsed, item_line_reason(F.col("parts"), quantity_bits))
 
 
-def parse_order_item_lines(lines: DataFrame) -> DataFrame:
-    """Typed item rows from the valid lines of the order_items extract."""
+def parse_order_item_lines(lines: DataFrame,
+                           quantity_bits: int = 32) -> DataFrame:
+    """Typed item rows from the valid lines of the order_items extract. A
+    valid quantity fits ``quantity_bits`` bits; one beyond the column's type
+    is NULL."""
     p = F.col("parts")
-    return classify_item_lines(lines).where(F.col("reason").isNull()).select(
+    valid = classify_item_lines(lines, quantity_bits).where(
+        F.col("reason").isNull())
+    return valid.select(
         "line_id",
         field(p, 0).try_cast("bigint").alias("order_item_id"),
         field(p, 1).try_cast("bigint").alias("order_item_order_id"),
@@ -399,7 +408,7 @@ def daily_revenue_from_text(lines: DataFrame) -> DataFrame:
     summed per calendar day, in date order."""
     from tillroll.plans.revenue import daily_revenue
     orders = parse_order_lines(lines).drop("line_id")
-    items = parse_order_item_lines(lines).drop("line_id")
+    items = parse_order_item_lines(lines, quantity_bits=64).drop("line_id")
     return daily_revenue(orders, items)
 
 

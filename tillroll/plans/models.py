@@ -188,9 +188,9 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5,
     strength = purchase_strength(orders, items)
     in_range = ((F.col("customer_id").between(0, INT_MAX))
                 & (F.col("product_id").between(0, INT_MAX)))
-    checked = strength.withColumn(
-        "__ok", F.when(in_range, F.lit(True)).otherwise(
-            F.raise_error(F.lit("customer or product id outside 32 bits"))))
+    checked = strength.where(F.when(in_range, F.lit(True)).otherwise(
+        F.raise_error(F.lit("customer or product id outside 32 bits"))
+        .cast("boolean")))
     ratings = checked.select(F.col("customer_id").cast("int").alias("user"),
                              F.col("product_id").cast("int").alias("item"),
                              "strength")
@@ -291,10 +291,12 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame,
         shares = (ordinary.where(F.col("day") > share_from)
                   .groupBy("product_id").agg(F.sum("units").alias("pu")))
         share_total = float(shares.agg(F.sum("pu")).first()[0] or 1.0)
-        level = shares.select(
+        # A sold product without recent sales is expected to sell nothing.
+        level = (units.select("product_id").distinct()
+                 .join(shares, "product_id", "left").select(
             "product_id",
-            (F.col("pu") / F.lit(share_total) * F.lit(shop_level))
-            .alias("level"))
+            (F.coalesce("pu", F.lit(0.0)) / F.lit(share_total)
+             * F.lit(shop_level)).alias("level")))
         wd = units.withColumn("weekday", F.dayofweek("day"))
         shop_wd = (wd.groupBy("weekday").agg(F.sum("units").alias("u"))
                    .withColumn("shop_factor", F.col("u") * 7.0

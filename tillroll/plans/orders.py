@@ -294,13 +294,18 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     """A repeatable random sample with the same fraction from every status.
 
-    Every row is kept independently with probability ``fraction`` (Bernoulli
-    sampling inside each task), which draws the same fraction from each
-    status stratum without first listing the strata. The same seed over the
-    same input files gives the same sample."""
+    Every row is kept independently with probability ``fraction``, which
+    draws the same fraction from each status stratum without first listing the
+    strata. The draw is a hash of the row's values, the number of its copy and
+    the seed, so the same rows give the same sample however they are stored."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(*orders.columns, "__copy", F.lit(seed)),
+                  F.lit(1_000_000_007)) / 1_000_000_007
+    return (orders.groupBy(*orders.columns).agg(F.count("*").alias("__copies"))
+            .withColumn("__copy", F.explode(F.sequence(
+                F.lit(1), F.col("__copies").cast("int"))))
+            .where(draw < fraction).select(*orders.columns))
 
 
 def stratified_order_sample_from(spark: SparkSession, base: str) -> DataFrame:

@@ -238,20 +238,27 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, seed: int = 5,
     for _ in range(rounds):
         landmarks = np.unique(np.concatenate([suspects[:LANDMARKS],
                                               confusing]))
-        basis = np.zeros((len(landmarks), BUCKETS), np.float32)
+        # Landmarks hold few of all triples; the last column is for the rest.
         whose, which, value = triples(spellings.take(pa.array(landmarks)))
-        basis[whose, which] = value
+        used, column = np.unique(which, return_inverse=True)
+        basis = np.zeros((len(landmarks), len(used) + 1), np.float32)
+        basis[whose, column] = value
+        place = np.full(BUCKETS, len(used))
+        place[used] = np.arange(len(used))
         own, axes = np.linalg.eigh((basis @ basis.T).astype(float))
         good = own > 1e-6 * own.max()
         whiten = axes[:, good] / np.sqrt(own[good])
         whose, which, value = triples(pa.concat_arrays(
             [bad, spellings.take(pa.array(innocent))]))
         rows = len(bad) + len(innocent)
+        which = place[which]
         kernel = np.column_stack([np.bincount(whose, line[which] * value, rows)
                                   for line in basis])
         w = _separate(np.column_stack([kernel @ whiten, np.ones(rows)]),
                       np.repeat([1.0, -1.0], [len(bad), len(innocent)]))
-        model = ToxicityModel((whiten @ w[:-1]) @ basis, w[-1], 0.0, 0.0)
+        weights = np.zeros(BUCKETS)
+        weights[used] = ((whiten @ w[:-1]) @ basis)[:-1]
+        model = ToxicityModel(weights, w[-1], 0.0, 0.0)
         margins = model.margins(spellings)
         # Next round: learn from, and compare with, the ordinary words that
         # look most like insults.

@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,6 +204,20 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
 
+def _compressed(column: pa.Array) -> pa.Array:
+    """Every value as a Zstandard frame. Passages overlap and repeat words, so
+    this takes far less of the shuffle than Spark's fast block codec does."""
+    compressor = zstandard.ZstdCompressor()
+    return pa.array([compressor.compress(value) for value in
+                     column.to_pylist()], pa.binary())
+
+
+def _decompressed(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    return np.frombuffer(b"".join(map(decompressor.decompress,
+                                      column.to_pylist())), kind)
+
+
 def united(row: np.ndarray, begin: np.ndarray, end: np.ndarray,
            ) -> tuple[np.ndarray, ...]:
     """Spans without overlaps: those of a row that overlap or touch become
@@ -357,8 +372,8 @@ def _passages(marked: DataFrame, buckets: int) -> DataFrame:
                  np.diff(np.append(begins, len(lead)))]))
             _, strings = _packed(np.repeat(bucket, sizes[lead]),
                                  data[_ranges(first[lead], sizes[lead])])
-            yield _rows(PASSAGES, bucket=key, owners=owners, facts=packed,
-                        text=strings)
+            yield _rows(PASSAGES, bucket=key, owners=_compressed(owners),
+                        facts=_compressed(packed), text=_compressed(strings))
 
     return marked.mapInArrow(run, _ddl(PASSAGES))
 
@@ -383,13 +398,13 @@ def _compare_passages(table: pa.Table, parts: int) -> pa.Table:
         .select(["bucket", "rows", "spans"]).rename_columns(
             ["part", "rows", "spans"])
     table = table.filter(pc.is_null(table.column("rows")))
-    anchor, start, sizes = _unpacked(table.column("facts"), np.uint32) \
+    anchor, start, sizes = _decompressed(table.column("facts"), np.uint32) \
         .reshape(-1, 3).T.astype(np.int64)
-    row, doc, counts = _unpacked(table.column("owners"), np.int64) \
+    row, doc, counts = _decompressed(table.column("owners"), np.int64) \
         .reshape(-1, 3).T
     row, doc = np.repeat(row, counts), np.repeat(doc, counts)
-    passage, strings = distinct(_unpacked(table.column("text"), np.uint8),
-                                sizes)
+    passage, strings = distinct(
+        _decompressed(table.column("text"), np.uint8), sizes)
     least = _least(passage, doc)
     # Documents after the first with the very same passage lose all of it.
     again = np.flatnonzero(doc > least[passage])

@@ -117,7 +117,8 @@ def test_strict_lookup_ignores_unsold_duplicates(t):
                                           ("2014-02", (1, 2)),
                                           ("2015-01", (0, 0))])
 def test_month_counts(t, month, counts):
-    row = revenue.month_counts(t["orders"], t["items"], month).first()
+    _, row = revenue.counted_month_revenue(t["orders"], t["items"],
+                                           t["products"], month)
     assert (row["month_orders"], row["month_items"]) == counts
 
 

@@ -183,3 +183,32 @@ def test_command_line_runs_jobs(spark, base, run_dir, capsys):
     with pytest.raises(SystemExit):
         jobs.main(["daily_revenue_from_text", "--base", base,
                    "--output", f"{run_dir}/cli_text"])
+
+
+REPORTS = ["daily_revenue", "daily_product_revenue", "top_n_daily_products",
+           "top_n_daily_products_ranked", "monthly_product_revenue"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_text_folders_give_the_same_report(spark, base, run_dir, name):
+    extracts = f"{run_dir}/extracts"
+    for table, folder in [("shop_orders", "orders"), ("products", "products"),
+                          ("order_items", "order_items")]:
+        spark.read.parquet(f"{base}/{table}.parquet").write.option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.S").csv(
+            f"{extracts}/{folder}")
+    month = {"month": "2014-01"} if name.startswith("monthly") else {}
+    jobs.JOBS[name](spark, base, f"{run_dir}/tables", **month)
+    jobs.JOBS[name](spark, extracts, f"{run_dir}/text", text=True, **month)
+    want = read_lines(spark, f"{run_dir}/tables")
+    assert want and sorted(read_lines(spark, f"{run_dir}/text")) == sorted(want)
+
+
+def test_command_line_overwrites_or_refuses(base, spark, run_dir):
+    out = f"{run_dir}/again"
+    for options in ([], ["--overwrite"]):
+        jobs.main(["daily_revenue", "--base", base, "--output", out, *options])
+    assert len(read_lines(spark, out)) == 3
+    with pytest.raises(SystemExit):
+        jobs.main(["dedup_order_items", "--base", base, "--output", out,
+                   "--overwrite"])

@@ -59,18 +59,42 @@ def test_segments_assign_each_customer_its_nearest_centre(shop):
 
 
 def test_recommendations_find_held_out_purchases(spark, shop):
-    strength = models.purchase_strength(shop.orders, shop.items)
-    recs = models.product_recommendations(shop.orders, shop.items, k=10)
+    """Trained without each customer's last settled order, the model must find
+    that order's products more often than random picks. Ids are moved beyond
+    32 bits on the way."""
+    far = 2 ** 40
+    orders = shop.orders.where("order_date is not null").withColumn(
+        "order_customer_id", F.col("order_customer_id") + far)
+    settled = orders.where("order_status in ('COMPLETE', 'CLOSED')")
+    last = settled.groupBy("order_customer_id").agg(
+        F.max_by("order_id", "order_date").alias("order_id"),
+        F.count_distinct("order_id").alias("n")).where("n > 1")
+    past = orders.join(last, "order_id", "left_anti")
+    held_out = models.purchase_strength(
+        orders.join(last.select("order_id"), "order_id", "left_semi"),
+        shop.items).select("customer_id", "product_id").cache()
+    recs = models.product_recommendations(past, shop.items, k=10).cache()
+    assert recs.where(F.col("customer_id") < far).count() == 0
     assert recs.groupBy("customer_id").count().where("count > 10").count() == 0
-    bought = strength.select("customer_id", "product_id")
-    hits = recs.join(bought, ["customer_id", "product_id"]).count()
-    n_products = strength.select("product_id").distinct().count()
-    customers = recs.select("customer_id").distinct().count()
-    # Random picks would hit a customer's products at their share of the
-    # catalogue; the factorisation must do far better.
-    per_customer = bought.count() / customers
-    random_hits = customers * 10 * per_customer / n_products
-    assert hits > 2 * random_hits
+    known = held_out.join(recs.select("customer_id").distinct(), "customer_id")
+    hits = known.join(recs, ["customer_id", "product_id"]).count()
+    n_products = models.purchase_strength(past, shop.items).select(
+        "product_id").distinct().count()
+    assert hits > 1.2 * known.count() * 10 / n_products
+
+
+def test_customers_without_amounts_have_their_own_segment(shop):
+    first = shop.orders.where("order_customer_id is not null").first()
+    items = shop.items.withColumn("order_item_subtotal", F.when(
+        F.col("order_item_order_id") != first["order_id"],
+        F.col("order_item_subtotal")))
+    orders = shop.orders.where(
+        (F.col("order_customer_id") != first["order_customer_id"])
+        | (F.col("order_id") == first["order_id"])).withColumn(
+        "order_status", F.lit("COMPLETE"))
+    seg = models.customer_segments(orders, items, k=3)
+    assert [r["customer_id"] for r in seg.where("segment = 3").collect()] == [
+        first["order_customer_id"]]
 
 
 def test_forecast_beats_naive_forecasts_on_held_out_weeks(spark, shop):

@@ -76,3 +76,25 @@ def consecutive_pairs(df: DataFrame, key: str | None, order_by: list[str],
     if key:
         return pairs.withColumnRenamed(_KEY, key)
     return pairs.drop(_KEY)
+
+
+ID_BUCKETS = 4096
+
+
+def dense_ids(df: DataFrame, column: str, name: str) -> DataFrame:
+    """The different values of ``column``, numbered from 0 without gaps as
+    ``name``.
+
+    Values are numbered within buckets of their hash, and every bucket starts
+    where the one before it ends. Only the bucket sizes, ``ID_BUCKETS`` rows at
+    most, pass through a single task."""
+    values = df.select(column).distinct().withColumn(
+        "__bucket", F.pmod(F.xxhash64(column), F.lit(ID_BUCKETS)))
+    sizes = values.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = sizes.select("__bucket", F.coalesce(
+        F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy("__bucket").orderBy(column))
+    return values.withColumn("__place", place).join(starts, "__bucket").select(
+        column, (F.col("__start") + F.col("__place") - 1).alias(name))

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import clean_status
+from tillroll.operators.lineage import materialise
+from tillroll.operators.sequences import dense_ids
 from tillroll.plans.customers import customer_recency_frequency_monetary
 from tillroll.sources.tables import ShopTables
 
@@ -109,7 +111,7 @@ def fraud_order_classifier(orders: DataFrame, items: DataFrame,
     ``model_path``, reload it and score every order first placed on or after
     the cutoff. Later orders can be scored with :func:`score_orders` and
     ``PipelineModel.load(model_path)`` without retraining."""
-    feats = order_features(orders, items)
+    feats = materialise(order_features(orders, items))
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = feats.where(F.col("first_date") < cut)
     later = feats.where(F.col("first_date") >= cut)
@@ -132,11 +134,12 @@ def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4,
     """Cluster customers by recency, frequency and spend with k-means.
 
     Frequency and spend are log-scaled (both are heavy-tailed), all three
-    features are standardised, and the segment is the nearest centre."""
-    rfm = (customer_recency_frequency_monetary(orders, items, as_of)
-           .where(F.col("recency_days").isNotNull()
-                  & F.col("monetary").isNotNull()))
-    feats = rfm.select(
+    features are standardised, and the segment is the nearest centre. Customers
+    without any dated order or known amount form segment ``k``."""
+    rfm = materialise(customer_recency_frequency_monetary(orders, items,
+                                                          as_of))
+    known = F.col("recency_days").isNotNull() & F.col("monetary").isNotNull()
+    feats = rfm.where(known).select(
         "*", F.col("recency_days").cast("double").alias("__r"),
         F.log1p(F.col("frequency").cast("double")).alias("__f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0)))
@@ -149,7 +152,9 @@ def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4,
                predictionCol="segment"),
     ])
     model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    return model.transform(feats).unionByName(
+        rfm.where(~known).withColumn("segment", F.lit(k)),
+        allowMissingColumns=True).select(
         "customer_id", F.col("segment").cast("int"), "recency_days",
         "frequency", "monetary")
 
@@ -161,9 +166,6 @@ def customer_segments_from(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Recommendations ---------------------------------------------------------
 
-INT_MAX = 2_147_483_647
-
-
 def purchase_strength(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Implicit feedback: units each known customer bought of each product
     over settled orders (returns and NULL quantities ignored)."""
@@ -184,28 +186,25 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5,
                             rank: int = 16, seed: int = 3) -> DataFrame:
     """Top ``k`` products for every buying customer by implicit-feedback ALS.
 
-    ALS keys are 32-bit; ids outside that range raise rather than collide."""
-    strength = purchase_strength(orders, items)
-    in_range = ((F.col("customer_id").between(0, INT_MAX))
-                & (F.col("product_id").between(0, INT_MAX)))
-    checked = strength.where(F.when(in_range, F.lit(True)).otherwise(
-        F.raise_error(F.lit("customer or product id outside 32 bits"))
-        .cast("boolean")))
-    ratings = checked.select(F.col("customer_id").cast("int").alias("user"),
-                             F.col("product_id").cast("int").alias("item"),
-                             "strength")
+    ALS keys are 32-bit, so customers and products are numbered densely for it
+    and ids may be of any size."""
+    strength = materialise(purchase_strength(orders, items))
+    users = materialise(dense_ids(strength, "customer_id", "user"))
+    products = materialise(dense_ids(strength, "product_id", "item"))
+    ratings = strength.join(users, "customer_id").join(
+        products, "product_id").select(F.col("user").cast("int"),
+                                       F.col("item").cast("int"), "strength")
     als = ALS(userCol="user", itemCol="item", ratingCol="strength",
               implicitPrefs=True, rank=rank, maxIter=10, regParam=0.05,
               alpha=10.0, coldStartStrategy="drop", seed=seed)
-    model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k)
-    return recs.select(
-        F.col("user").cast("bigint").alias("customer_id"),
-        F.posexplode("recommendations").alias("__pos", "__rec")).select(
-        "customer_id",
-        F.col("__rec.item").cast("bigint").alias("product_id"),
+    recs = als.fit(ratings).recommendForAllUsers(k)
+    ranked = recs.select(
+        "user", F.posexplode("recommendations").alias("__pos", "__rec")).select(
+        "user", F.col("__rec.item").alias("item"),
         F.col("__rec.rating").cast("double").alias("score"),
         (F.col("__pos") + 1).cast("int").alias("recommendation_rank"))
+    return ranked.join(users, "user").join(products, "item").select(
+        "customer_id", "product_id", "score", "recommendation_rank")
 
 
 def product_recommendations_from(spark: SparkSession, base: str

@@ -21,6 +21,7 @@ from tillroll.functions.columns import (REVENUE, calendar_date, exact_sum,
                                         in_month, month_text, parse_month)
 from tillroll.operators.joins import (items_per_order, order_lines,
                                       settled_orders)
+from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import ShopTables
 
 # ---------------------------------------------------------------------------
@@ -282,34 +283,36 @@ FROM rev r JOIN products p ON p.product_id = r.product_id
 """
 
 
-def month_counts(orders: DataFrame, items: DataFrame,
-                 month: str) -> DataFrame:
-    """One row: month_orders (order rows in the month, repeats counted) and
-    month_items (item rows of those orders).
-
-    Counted by aggregation, so a retried task cannot count twice; both
-    counts come from one union scan and one global aggregate."""
-    tagged = (month_orders(orders, month).select(F.lit(1).alias("is_order"))
-              .unionByName(month_items(orders, items, month)
-                           .select(F.lit(0).alias("is_order"))))
-    return tagged.agg(
-        F.coalesce(F.sum("is_order"), F.lit(0)).cast("bigint")
-        .alias("month_orders"),
-        F.coalesce(F.sum(1 - F.col("is_order")), F.lit(0)).cast("bigint")
-        .alias("month_items"))
+def counted_month_revenue(orders: DataFrame, items: DataFrame,
+                          products: DataFrame, month: str,
+                          ) -> tuple[DataFrame, dict[str, int]]:
+    """Named revenue per product, and the month's counts: month_orders (order
+    rows, repeats counted) and month_items (item rows of those orders).
+
+    Orders and items are joined once: item rows are counted along with the sum
+    of their product, and one row for each product is stored. Counting by
+    aggregation, a retried task cannot count twice, and a month without sales
+    has counts too."""
+    sold = materialise(
+        month_items(orders, items, month)
+        .groupBy(F.col("order_item_product_id").alias("product_id"))
+        .agg(exact_sum("order_item_subtotal").alias("revenue"),
+             F.count(F.lit(1)).alias("lines")))
+    counts = {"month_orders": month_orders(orders, month).count(),
+              "month_items": sold.agg(F.sum("lines")).first()[0] or 0}
+    names = products.select("product_id", "product_name")
+    return sold.join(names, "product_id").select(
+        "product_id", "product_name", "revenue"), counts
 
 
 def monthly_product_revenue_counted(orders: DataFrame, items: DataFrame,
                                     products: DataFrame,
                                     month: str = "2023-11") -> DataFrame:
     """Monthly product revenue, each row carrying the month's order and item
-    counts. The counts are one aggregated row (fetched as two numbers), so
-    they exist even for a month without sales -- see :func:`month_counts`."""
-    counts = month_counts(orders, items, month).first()
-    return monthly_product_revenue(orders, items, products, month).select(
-        "product_id", "product_name", "revenue",
-        F.lit(counts["month_orders"]).cast("bigint").alias("month_orders"),
-        F.lit(counts["month_items"]).cast("bigint").alias("month_items"))
+    counts (see :func:`counted_month_revenue`)."""
+    sold, counts = counted_month_revenue(orders, items, products, month)
+    return sold.select("*", *(F.lit(n).cast("bigint").alias(name)
+                              for name, n in counts.items()))
 
 
 def monthly_product_revenue_counted_from(spark: SparkSession,

@@ -92,6 +92,9 @@ class ShopTables:
         self.spark = spark
         self.base = base
 
+    def path(self, name: str) -> str:
+        return table_path(self.base, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 

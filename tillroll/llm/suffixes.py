@@ -14,7 +14,7 @@ removed. Where such strings are is found in three steps.
    order is first a guess (one shard after the other) and is refined in
    rounds: each round reads the symbols before all suffixes in the current
    order and distributes the suffixes by them, after which the order is right
-   for two bytes more. Suffixes that no round has told apart when 50 bytes are
+   for four bytes more. Suffixes that no round has told apart when 50 bytes are
    done form an interval: one repeated string.
 
 Whatever a slice of documents can decide on its own is decided there, so a
@@ -117,13 +117,14 @@ def merged_intervals(shards: list[np.ndarray],
                      depth: int = LENGTH) -> list[np.ndarray]:
     """For every byte of every shard, the interval of the merged suffix order
     it starts in; suffixes are in one interval when they agree on ``depth``
-    bytes. Shards have an even length, ``depth`` is even.
+    bytes.
 
     ``source`` is the merged order: which shard each suffix comes from. A
     shard's suffixes are always in its own order, so that says all."""
     orders = [suffix_order(text) for text in shards]
-    symbols = [text[order - 2].astype(np.uint64) << np.uint64(40)
-               | text[order - 1].astype(np.uint64) << np.uint64(32)
+    # The four bytes before every suffix, in the upper half of a number.
+    symbols = [sum(text[(order - k) % len(text)].astype(np.uint64)
+                   << np.uint64(24 + 8 * k) for k in range(1, 5))
                for text, order in zip(shards, orders)]
     source = np.repeat(np.arange(len(shards), dtype=np.uint8),
                        [len(text) for text in shards])
@@ -131,9 +132,11 @@ def merged_intervals(shards: list[np.ndarray],
     interval = np.zeros(len(source), np.int32)
     current = np.empty(len(source), np.uint64)
     change = np.zeros(len(source), bool)
-    for _ in range(depth // 2):
+    for done in range(0, depth, 4):
+        width = min(4, depth - done)
         for number, own in enumerate(symbols):
             current[source == number] = own
+        current &= np.uint64((1 << 32 + 8 * width) - (1 << 32))
         # Sorting symbol and place as one number keeps equal symbols in order.
         current |= place
         current.sort()
@@ -267,7 +270,7 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
-ANCHORS = pa.schema([("bucket", pa.int32()), ("row", pa.int64()),
+ANCHORS = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()),
                      ("askers", pa.binary()), ("anchors", pa.binary())])
 PASSAGES = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()),
                       ("spans", pa.binary()), ("owners", pa.binary()),
@@ -280,10 +283,31 @@ def _codes(anchor: np.ndarray) -> np.ndarray:
     return (anchor >> np.uint64(32)).astype(np.uint32)
 
 
+def _by_text(bucket: np.ndarray, row: np.ndarray, codes: np.ndarray,
+             ) -> list[pa.Array]:
+    """Anchors packed by bucket: the buckets, every text in them with its
+    number of anchors, and the anchors."""
+    order = np.lexsort((row, bucket))
+    bucket, row, codes = bucket[order], row[order], codes[order]
+    begins = np.flatnonzero(np.append(
+        True, (np.diff(bucket) != 0) | (np.diff(row) != 0))[:len(row)])
+    counts = np.diff(np.append(begins, len(row)))
+    key, found = _packed(bucket, codes)
+    _, texts = _packed(bucket[begins], np.column_stack([row[begins], counts]))
+    return [key, texts, found]
+
+
+def _texts_and_anchors(texts: pa.ChunkedArray, anchors: pa.ChunkedArray,
+                       ) -> tuple[np.ndarray, np.ndarray]:
+    """The text of every anchor, and the anchors."""
+    rows, counts = _unpacked(texts, np.int64).reshape(-1, 2).T
+    return np.repeat(rows, counts), _unpacked(anchors, np.uint32)
+
+
 def _anchors(rows: DataFrame, buckets: int) -> DataFrame:
-    """Step 1 on every slice. Rows without a row key ask whether anchors occur
-    in other slices, naming one text for each; the others say which anchors of
-    a text occur in another text of its slice."""
+    """Step 1 on every slice. Some rows ask whether anchors occur in other
+    slices, naming one text for each (``askers``); the others say which anchors
+    of a text occur in another text of its slice (``texts``)."""
     def run(batches):
         for batch in text_slices(batches, "text"):
             keys = batch.column("row").to_numpy()
@@ -291,44 +315,44 @@ def _anchors(rows: DataFrame, buckets: int) -> DataFrame:
             pairs = pd.DataFrame({"anchor": anchor, "text": text}) \
                 .drop_duplicates()
             shared = pairs[pairs["anchor"].duplicated(keep=False)]
-            text, found = _packed(shared["text"].to_numpy(),
-                                  _codes(shared["anchor"].to_numpy()))
-            row = keys[text.to_numpy()]
-            yield _rows(ANCHORS, bucket=pa.array(row % buckets),
-                        row=pa.array(row), anchors=found)
+            row = keys[shared["text"].to_numpy()]
+            part, texts, found = _by_text(row % buckets, row,
+                                          _codes(shared["anchor"].to_numpy()))
+            yield _rows(ANCHORS, bucket=part, texts=texts, anchors=found)
             asked = pairs.drop_duplicates("anchor")
-            anchor, text = asked["anchor"].to_numpy(), asked["text"].to_numpy()
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            bucket, text = bucket[order], text[order]
-            begins = np.flatnonzero(np.append(
-                True, (np.diff(bucket) != 0) | (np.diff(text) != 0))
-                [:len(text)])
-            counts = np.diff(np.append(begins, len(text)))
-            key, found = _packed(bucket, _codes(anchor[order]))
-            _, askers = _packed(bucket[begins], np.column_stack(
-                [keys[text[begins]], counts]))
-            yield _rows(ANCHORS, bucket=key, askers=askers, anchors=found)
+            anchor = asked["anchor"].to_numpy()
+            bucket, askers, found = _by_text(
+                (anchor % np.uint64(buckets)).astype(np.int64),
+                keys[asked["text"].to_numpy()], _codes(anchor))
+            yield _rows(ANCHORS, bucket=bucket, askers=askers, anchors=found)
 
     return rows.select(F.col("__row").alias("row"), "text").mapInArrow(
         run, _ddl(ANCHORS))
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Anchors that several slices have asked for, by the text that asked;
-    what slices have found themselves is passed on."""
-    own = table.filter(pc.is_valid(table.column("row")))
-    asked = table.filter(pc.is_null(table.column("row")))
-    rows, counts = _unpacked(asked.column("askers"), np.int64).reshape(-1, 2).T
-    anchors = _unpacked(asked.column("anchors"), np.uint32)
+def _shared_anchors(table: pa.Table, parts: int) -> pa.Table:
+    """Anchors that several slices have asked for, packed by the part that the
+    asking text belongs to; what slices have found themselves is passed on."""
+    own = table.filter(pc.is_valid(table.column("texts")))
+    asked = table.filter(pc.is_valid(table.column("askers")))
+    row, anchors = _texts_and_anchors(asked.column("askers"),
+                                      asked.column("anchors"))
     shared = pd.Series(anchors).duplicated(keep=False).to_numpy()
-    rows = np.repeat(rows, counts)[shared]
-    order = np.argsort(rows, kind="stable")
-    row, found = _packed(rows[order], anchors[shared][order])
-    names = ["__row", "anchors"]
+    row = row[shared]
+    part, texts, found = _by_text(row % parts, row, anchors[shared])
+    names = ["part", "texts", "anchors"]
     return pa.concat_tables([
-        own.select(["row", "anchors"]).rename_columns(names),
-        pa.table([row, found], names=names)])
+        own.select(["bucket", "texts", "anchors"]).rename_columns(names),
+        pa.table([part.cast(pa.int32()), texts, found], names=names)])
+
+
+def _anchors_of_texts(table: pa.Table) -> pa.Table:
+    """All shared anchors of a part, as one value for every text."""
+    row, anchors = _texts_and_anchors(table.column("texts"),
+                                      table.column("anchors"))
+    order = np.argsort(row, kind="stable")
+    return pa.table(_packed(row[order], anchors[order]),
+                    names=["__row", "__anchors"])
 
 
 def _passages(marked: DataFrame, buckets: int) -> DataFrame:
@@ -341,7 +365,7 @@ def _passages(marked: DataFrame, buckets: int) -> DataFrame:
             keys = batch.column("__row").to_numpy()
             ids = batch.column("doc_id").to_numpy()
             text, first, last, anchor = anchored_windows(data, offsets)
-            wanted = [np.frombuffer(b"".join(a), np.uint32)
+            wanted = [np.frombuffer(a, np.uint32)
                       for a in batch.column("__anchors").to_pylist()]
             known = np.concatenate(wanted) | np.repeat(
                 np.arange(len(wanted)), [len(w) for w in wanted]) << 32
@@ -447,9 +471,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     least = -2 ** 63
     rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     anchors = (_anchors(rows, buckets).groupBy("bucket")
-               .applyInArrow(_shared_anchors, "__row bigint, anchors binary")
-               .groupBy("__row")
-               .agg(F.collect_list("anchors").alias("__anchors")))
+               .applyInArrow(lambda group: _shared_anchors(group, buckets),
+                             "part int, texts binary, anchors binary")
+               .groupBy("part")
+               .applyInArrow(_anchors_of_texts,
+                             "__row bigint, __anchors binary"))
     marked = rows.join(anchors, "__row").withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(least)))
     spans = (_passages(marked, buckets).groupBy("bucket")

@@ -93,12 +93,13 @@ def test_repeated_passages(docs):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
-def test_merged_order_of_several_shards():
+@pytest.mark.parametrize("depth", [8, 10])
+def test_merged_order_of_several_shards(depth):
     rng = np.random.default_rng(8)
     shards = [np.append(rng.integers(0, 2, n, np.uint8), [255] * (2 - n % 2))
               .astype(np.uint8) for n in (301, 128, 77)]
-    found = np.concatenate(suffixes.merged_intervals(shards, depth=8))
-    strings = [bytes(np.resize(np.roll(s, -i), 8)) for s in shards
+    found = np.concatenate(suffixes.merged_intervals(shards, depth))
+    strings = [bytes(np.resize(np.roll(s, -i), depth)) for s in shards
                for i in range(len(s))]
     groups = {}
     for number, string in zip(found, strings):

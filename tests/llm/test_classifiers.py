@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import language, quality, toxicity
 from tillroll.llm.arrays import utf8
@@ -51,6 +52,19 @@ def test_switches_are_found_where_they_are(spark, model):
     assert row.lang_pred == "bb" and 1 <= row.n_switches <= 3
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, "a b c", f"l{i % 230}") for i in range(460)]
+    _, langs = language.training_passages(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(set(langs)) == 230 and len(langs) == 460
+
+
+def test_a_very_frequent_language_is_still_drawn(spark):
+    ids = spark.range(40_000_000).withColumnRenamed("id", "doc_id")
+    drawn = ids.where(language.is_drawn(F.lit(400_000_000), 3)).count()
+    assert 5 <= drawn <= 60
+
+
 def test_messages_equal_the_plain_recurrence():
     rng = np.random.default_rng(0)
     emit, trans = rng.random((37, 3)) + 0.01, rng.random((3, 3))

@@ -17,20 +17,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (letters, map_texts, sample_share,
-                                 segment_sums, utf8, words_of)
+from tillroll.llm.arrays import (letters, map_texts, segment_sums, utf8,
+                                 words_of)
 from tillroll.llm.quality import in_fold
 from tillroll.sources.tables import table_path
 
 UNDETERMINED = "und"
-# The training sample: passages for each language, their length in
-# characters, and how many languages (the most frequent ones) are learned.
+# The training sample: passages for each language and their length in
+# characters.
 PASSAGES_PER_LANGUAGE = 250
 PASSAGE_CHARS = 1200
-MAX_LANGUAGES = 200
 BUCKETS = 1 << 16
 # A word's evidence against a language is bounded, so messages may go this
 # many words between rescalings without leaving the range of a double.
@@ -217,22 +216,24 @@ def fit_language(texts: list[str], langs: list[str], seed: int = 3,
     return model
 
 
+def is_drawn(count: Column, seed: int) -> Column:
+    """Whether a row is one of about PASSAGES_PER_LANGUAGE of ``count`` rows,
+    decided by the 64-bit hash of its doc_id."""
+    place = F.xxhash64("doc_id", F.lit(seed)) / F.lit(2.0 ** 64) + 0.5
+    return place * count < PASSAGES_PER_LANGUAGE
+
+
 def training_passages(docs: DataFrame, seed: int = 3,
                       ) -> tuple[list[str], list[str]]:
     """A bounded sample of passages with their languages: as many for a rare
     language as for a frequent one, each from a random place of its text."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                        & (F.col("lang") != UNDETERMINED))
-    counts = (known.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
-    if not counts:
-        return [], []
-    shares = F.create_map(*(F.lit(v) for r in counts for v in (
-        r["lang"], sample_share(PASSAGES_PER_LANGUAGE, r["count"]))))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
+    counts = known.groupBy("lang").agg(F.count("*").alias("lang_rows"))
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), room) + 1
-    rows = (known.where(draw < shares[F.col("lang")])
+    rows = (known.join(F.broadcast(counts), "lang")
+            .where(is_drawn(F.col("lang_rows"), seed))
             .select("lang", F.substring("text", place.cast("int"),
                                         F.lit(PASSAGE_CHARS)).alias("text"))
             .collect())

@@ -136,6 +136,33 @@ def test_a_cluster_in_several_parts_keeps_its_links(docs, monkeypatch):
         sorted(want)
 
 
+def test_a_document_between_two_similar_ones_hides_no_link(spark):
+    """In every order a signature that agrees with neither sorts between two
+    that agree with each other at 48 of 64 places. They are linked, or marked
+    as documents whose neighbours were not all compared."""
+    signs = np.tile(np.arange(64, dtype=np.uint8) + 100, (3, 1))
+    signs[:, ::4] = [[1], [2], [3]]
+    signs[:, :4] = [[7, 7, 1, 9], [7, 7, 2, 8], [7, 7, 3, 9]]
+    signs[1, 5:] += 64 * (np.arange(5, 64) % 4 > 0).astype(np.uint8)
+    rows = [(i, bytearray(x.tobytes())) for i, x in enumerate(signs)]
+    links = {tuple(r) for r in near_duplicates.forest_neighbours(
+        spark.createDataFrame(rows, "doc_id long, signature binary"))
+        .collect()}
+    assert (2, 0) in links or {(0, 0), (2, 2)} <= links
+
+
+def test_rare_shingles_find_every_link(docs):
+    """Each document is a component of its own, so every link must be found."""
+    alone = docs.withColumn("component", docs.doc_id)
+    got = {frozenset(r) for r in near_duplicates.rare_shingle_links(
+        alone, 2).collect()}
+    sets = {r.doc_id: set(zip(w, w[1:])) or set(w) for r in docs.collect()
+            for w in [WORD.findall((r.text or "").lower())]}
+    assert got == {frozenset(p) for p in itertools.combinations(sets, 2)
+                   for a, b in [(sets[p[0]], sets[p[1]])]
+                   if a and 100 * len(a & b) >= 80 * len(a | b)}
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(["w"] * rng.randint(0, 30)), "r",

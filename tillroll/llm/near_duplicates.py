@@ -33,6 +33,10 @@ SIMILARITY = 80  # percent of the union that two linked sets share
 # Two sets at that similarity agree at 51 of 64 places on average; fewer than
 # this many is four and a half standard deviations less.
 LEAST_AGREEMENT = 37
+# Documents of a region that are all compared with each other.
+REGION = 32
+CHUNK_ROWS = 1 << 17  # rows of a sorted order looked at together
+RARITY_SAMPLE = 1000  # documents that tell which shingles are frequent
 # Sets compared in one task. A larger cluster is dealt into parts of this
 # size and every pair of parts is compared, so no link is lost.
 PART_SETS = 1500
@@ -107,10 +111,42 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
              "signature binary")
 
 
+def region_links(turns: np.ndarray, keys: np.ndarray,
+                 ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the documents of each region in a stretch of the sorted
+    orders. A document of a crowded region, or of one that the stretch may
+    have cut, is linked with itself and with the neighbour it agrees with."""
+    def sizes(begins: np.ndarray) -> np.ndarray:
+        runs = np.diff(np.append(np.flatnonzero(begins), len(ids)))
+        return np.repeat(runs, runs)
+
+    differ = np.ones((3, len(ids)), bool)
+    differ[0, 1:] = turns[1:] != turns[:-1]
+    differ[1:, 1:] = (keys[1:, :2] != keys[:-1, :2]).any(1) | differ[0, 1:]
+    differ[2, 1:] |= keys[1:, 2] != keys[:-1, 2]
+    begins = differ[1] | (differ[2] & (sizes(differ[1]) > REGION))
+    region = np.cumsum(begins)
+    crowded = ((sizes(begins) > REGION) | (region == region[0])
+               | (region == region[-1]))
+    src, dst = [ids[crowded]], [ids[crowded]]
+    for ahead in range(1, min(REGION, len(ids))):
+        pair = region[ahead:] == region[:-ahead]
+        if ahead > 1:
+            pair &= ~crowded[ahead:]
+        pair = np.flatnonzero(pair)
+        if not len(pair):
+            break
+        pair = pair[(keys[pair] == keys[pair + ahead]).sum(1)
+                    >= LEAST_AGREEMENT]
+        src.append(ids[pair + ahead])
+        dst.append(ids[pair])
+    return np.concatenate(src), np.concatenate(dst)
+
+
 def forest_neighbours(signed: DataFrame) -> DataFrame:
-    """Candidate links (src, dst) from (doc_id, signature): documents next to
-    each other in any sorted order whose signatures agree. A run of such
-    neighbours is linked to its smallest id."""
+    """Candidate links (src, dst) from (doc_id, signature): documents of one
+    region in any sorted order whose signatures agree. A link of a document
+    with itself says that not all of its neighbours were compared."""
     step = HASHES // ORDERS
     turned = F.concat(F.expr(f"substring(signature, turn * {step} + 1)"),
                       F.expr(f"substring(signature, 1, turn * {step})"))
@@ -118,26 +154,25 @@ def forest_neighbours(signed: DataFrame) -> DataFrame:
                   F.sequence(F.lit(0), F.lit(ORDERS - 1))))
               .select("turn", turned.alias("key"), "doc_id"))
 
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        keys = np.frombuffer(b"".join(table.column(1).to_pylist()), np.uint8)
+        src, dst = region_links(table.column(0).to_numpy(),
+                                keys.reshape(-1, HASHES),
+                                table.column(2).to_numpy())
+        return pa.RecordBatch.from_pydict({"src": src, "dst": dst})
+
     def run(batches):
-        turn, last_id = -1, -1
-        last = np.zeros(HASHES, np.uint8)
+        held, rows = [], 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            turns = np.append(turn, batch.column(0).to_numpy())
-            keys = np.vstack([last, np.frombuffer(
-                b"".join(batch.column(1).to_pylist()), np.uint8)
-                .reshape(-1, HASHES)])
-            ids = np.append(last_id, batch.column(2).to_numpy())
-            near = ((turns[1:] == turns[:-1])
-                    & ((keys[1:] == keys[:-1]).sum(1) >= LEAST_AGREEMENT))
-            begins = np.flatnonzero(np.append(True, ~near))
-            low = np.repeat(np.minimum.reduceat(ids, begins),
-                            np.diff(np.append(begins, len(ids))))
-            link = np.flatnonzero(ids != low)
-            turn, last, last_id = turns[-1], keys[-1], ids[-1]
-            yield pa.RecordBatch.from_pydict({"src": ids[link],
-                                              "dst": low[link]})
+            if batch.num_rows:
+                held.append(batch)
+                rows += batch.num_rows
+            if rows >= CHUNK_ROWS:
+                yield links(held)
+                held, rows = [], 0
+        if held:
+            yield links(held)
 
     return (orders.repartitionByRange("turn", "key", "doc_id")
             .sortWithinPartitions("turn", "key", "doc_id")
@@ -223,6 +258,103 @@ def exact_links(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
             .applyInArrow(compare, "src bigint, dst bigint"))
 
 
+def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray,
+                                                           np.ndarray]:
+    """Shingles that several documents of a sample hold, in order, and how
+    many hold them."""
+    total = docs.count()
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    held = [np.empty(0, np.uint64)]
+    for row in docs.where(place * total < RARITY_SAMPLE).select(
+            "text").toLocalIterator():
+        held.append(shingle_sets(*utf8(pa.array([row["text"]])), size)[0])
+    shingles, times = np.unique(np.concatenate(held), return_counts=True)
+    return shingles[times > 1], times[times > 1]
+
+
+def rare_shingle_links(docs: DataFrame, size: int) -> DataFrame:
+    """Every link (src, dst) between the rows of ``docs`` (doc_id, text,
+    component) that lie in different components. Rows of one component are
+    known to be connected.
+
+    With the shingles of all sets in one order, the first one that two similar
+    sets share comes early in both: what follows it must hold the whole
+    overlap. Rare shingles come first, so few other sets meet there. The order
+    decides only how many pairs are compared, not which links are found."""
+    frequent, times = frequent_shingles(docs, size)
+    frequent = np.append(frequent, np.uint64(2 ** 64 - 1))
+    times = np.append(times, 0)
+
+    def early(batches):
+        for batch in text_slices(batches, "text"):
+            for at in range(0, batch.num_rows, 1 << OWNER_BITS):
+                rows = batch.slice(at, 1 << OWNER_BITS)
+                shingles, bounds = shingle_sets(*utf8(rows.column("text")),
+                                                size)
+                sizes = np.diff(bounds)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                found = np.searchsorted(frequent, shingles)
+                held = np.where(frequent[found] == shingles, times[found], 0)
+                order = np.lexsort((shingles, held, owner))
+                left = bounds[1:][owner] - np.arange(len(owner))
+                keep = 100 * left >= SIMILARITY * sizes[owner]
+                owner = owner[keep]
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": shingles[order][keep].astype(np.int64),
+                    "doc_id": rows.column("doc_id").take(pa.array(owner)),
+                    "component": rows.column("component").take(
+                        pa.array(owner)),
+                    "weight": rows.column("weight").take(pa.array(owner)),
+                    "size": sizes[owner], "left": left[keep]})
+
+    def compare(batches):
+        for batch in text_slices(batches, "text"):
+            for at in range(0, batch.num_rows, 1 << OWNER_BITS):
+                rows = batch.slice(at, 1 << OWNER_BITS)
+                keys, sizes = [], 0
+                for name in ("text", "other"):
+                    shingles, bounds = shingle_sets(*utf8(rows.column(name)),
+                                                    size)
+                    owner = np.repeat(np.arange(rows.num_rows, dtype=np.uint64),
+                                      np.diff(bounds))
+                    keys.append((owner << LABELS) | shingles)
+                    sizes = sizes + np.diff(bounds)
+                both = np.intersect1d(*keys, assume_unique=True) >> LABELS
+                common = np.bincount(both.astype(np.int64),
+                                     minlength=rows.num_rows)
+                linked = 100 * common >= SIMILARITY * (sizes - common)
+                yield rows.select(["src", "dst"]).filter(pa.array(linked))
+
+    weights = docs.groupBy("component").agg(F.count("*").alias("weight"))
+    postings = materialise(
+        docs.join(weights, "component")
+        .select("doc_id", "text", "component", "weight")
+        .mapInArrow(early, "shingle bigint, doc_id bigint, component bigint, "
+                           "weight bigint, size bigint, left bigint")
+        .select("shingle", "doc_id", "size", "left",
+                F.struct("weight", "component").alias("rank")))
+    # The largest component at a shingle is only met by the others, so a
+    # thousand documents that are linked already cost no comparison.
+    met = (postings.groupBy("shingle")
+           .agg(F.max("rank").alias("top"), F.min("rank").alias("low"))
+           .where("low < top").select("shingle", "top"))
+    a = postings.join(met, "shingle").where("rank < top").alias("a")
+    overlap = F.least("a.left", "b.left") * (100 + SIMILARITY)
+    pairs = (a.join(postings.alias("b"),
+                    (F.col("a.shingle") == F.col("b.shingle"))
+                    & (F.col("a.rank") < F.col("b.rank"))
+                    & (overlap >= SIMILARITY * (F.col("a.size")
+                                                + F.col("b.size"))))
+             .select(F.col("a.doc_id").alias("src"),
+                     F.col("b.doc_id").alias("dst")).distinct())
+    texts = docs.select("doc_id", "text")
+    return (pairs.join(texts.withColumnRenamed("doc_id", "src"), "src")
+            .join(texts.select(F.col("doc_id").alias("dst"),
+                               F.col("text").alias("other")), "dst")
+            .select("src", "dst", "text", "other")
+            .mapInArrow(compare, "src bigint, dst bigint"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) that are connected by links
     between sets of ``size``-word shingles sharing 80 % of their union.
@@ -236,13 +368,23 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     classes = materialise(known.groupBy("content").agg(
         F.min("doc_id").alias("first"),
         F.min_by("signature", "doc_id").alias("signature")))
-    loose = connected_components(forest_neighbours(
+    near = materialise(forest_neighbours(
         classes.select(F.col("first").alias("doc_id"), "signature")))
+    loose = connected_components(near)
     unique = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    links = exact_links(unique, loose.select(
+    links = materialise(exact_links(unique, loose.select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster")),
-        size)
-    groups = connected_components(links)
+        size))
+    known_links = links.groupBy(F.col("src").alias("doc_id")).agg(
+        F.min("dst").alias("component"))
+    crowded = near.where("src = dst").select(F.col("src").alias("doc_id"))
+    apart = materialise(
+        unique.join(crowded, "doc_id")
+        .join(known_links, "doc_id", "left")
+        .select("doc_id", "text",
+                F.coalesce("component", "doc_id").alias("component")))
+    groups = connected_components(
+        links.unionByName(rare_shingle_links(apart, size)))
     named = (classes.join(groups, classes["first"] == groups["node"], "left")
              .select("content", F.coalesce("component", "first")
                      .alias("component")))

@@ -3,14 +3,17 @@
 A document is the set of its word shingles. Its MinHash signature is a short
 string in which two documents agree at about as many places as their sets
 overlap. The forest keeps several sorted orders of all signatures, each
-beginning at another place of the string. Similar documents share long
-prefixes in some of the orders, so a document's neighbours there are its
-candidates. How long a prefix must be is not fixed: in a crowded region of an
-order the neighbours share more of it than in an empty one.
+beginning at another place of the string. Similar documents share a prefix in
+some of the orders, and all documents of such a region are compared with each
+other. How long the prefix is depends on the region: two places, or three where
+many documents share two.
 
 Neighbours whose signatures agree well enough form loose clusters. Within a
-cluster the full sets are compared and links are exact. Documents with equal
-sets count as one until the end, so thousands of copies cost as much as one.
+cluster the full sets are compared and links are exact. Where even three places
+leave a region crowded, as among documents made from one template, its
+documents also meet through the rarest shingles of their sets, which no two
+similar sets can miss. Documents with equal sets count as one until the end,
+so thousands of copies cost as much as one.
 """
 
 from __future__ import annotations

@@ -11,8 +11,8 @@ import zlib
 import numpy as np
 import pytest
 
-from tillroll.llm import (mixing, near_duplicates, packing, repetition,
-                          suffixes)
+from tillroll.llm import (lookup, mixing, near_duplicates, packing,
+                          repetition, suffixes)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, row string, source string"
@@ -146,23 +146,56 @@ def test_a_document_between_two_similar_ones_hides_no_link(spark):
     signs[1, 5:] += 64 * (np.arange(5, 64) % 4 > 0).astype(np.uint8)
     rows = [(i, bytearray(x.tobytes())) for i, x in enumerate(signs)]
     links = {tuple(r) for r in near_duplicates.forest_neighbours(
-        spark.createDataFrame(rows, "doc_id long, signature binary"))
+        spark.createDataFrame(rows, "node long, signature binary"))
         .collect()}
     assert (2, 0) in links or {(0, 0), (2, 2)} <= links
 
 
 def test_rare_shingles_find_every_link(docs):
     """Each document is a component of its own, so every link must be found."""
-    alone = docs.withColumn("component", docs.doc_id)
-    got = {frozenset(r) for r in near_duplicates.rare_shingle_links(
-        alone, 2).collect()}
     sets = {r.doc_id: set(zip(w, w[1:])) or set(w) for r in docs.collect()
             for w in [WORD.findall((r.text or "").lower())]}
+    named = lookup.identified(docs).withColumn("node", docs.doc_id)
+    alone = near_duplicates.stored_sets(docs, named.select(
+        "node", "id_key", "text_hash", docs.doc_id.alias("component")), 2)
+    got = {frozenset(r) for r in near_duplicates.rare_shingle_links(
+        alone).collect()}
     assert got == {frozenset(p) for p in itertools.combinations(sets, 2)
                    for a, b in [(sets[p[0]], sets[p[1]])]
                    if a and 100 * len(a & b) >= 80 * len(a | b)}
 
 
+def test_regions_get_deeper_with_the_number_of_documents():
+    depths = [near_duplicates.region_depth(n) for n in (0, 1, 10 ** 6, 10 ** 8,
+                                                        10 ** 10, 10 ** 12)]
+    assert depths == [2, 2, 2, 3, 4, 5]
+
+
+def test_rows_with_one_id_are_decided_by_their_texts(spark):
+    """Made-up rows: id 2 has a copy of document 1 and a text of its own."""
+    first, other = ([f"{c}{i}" for i in range(60)] for c in "ab")
+    near = other[:59] + ["new"]
+    rows = [(1, " ".join(first)), (2, " ".join(first)), (2, " ".join(other)),
+            (3, " ".join(near)), (3, " ".join(near)), (None, " ".join(first)),
+            (None, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows],
+                                 "doc_id long, text string, row string, "
+                                 "id_key string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()),
+                  key=str) == sorted([rows[0], rows[2], rows[6], rows[7]],
+                                     key=str)
+
+
+def test_unlisted_rows_are_told_apart(spark):
+    rows = spark.range(5000)
+    marked = lookup.with_maybe_listed(rows, spark.range(0, 5000, 7), ["id"])
+    maybe = {r.id for r in marked.where("maybe_listed").collect()}
+    assert set(range(0, 5000, 7)) <= maybe and len(maybe) < 1000
+    assert marked.count() == 5000
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(["w"] * rng.randint(0, 30)), "r",

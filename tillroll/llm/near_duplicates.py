@@ -5,27 +5,32 @@ string in which two documents agree at about as many places as their sets
 overlap. The forest keeps several sorted orders of all signatures, each
 beginning at another place of the string. Similar documents share a prefix in
 some of the orders, and all documents of such a region are compared with each
-other. How long the prefix is depends on the region: two places, or three where
-many documents share two.
-
-Neighbours whose signatures agree well enough form loose clusters. Within a
-cluster the full sets are compared and links are exact. Where even three places
-leave a region crowded, as among documents made from one template, its
-documents also meet through the rarest shingles of their sets, which no two
-similar sets can miss. Documents with equal sets count as one until the end,
+other. How long the prefix is depends on the region and on the number of
+documents: it grows until unrelated documents no longer fill a region.
+
+Neighbours whose signatures agree well enough form loose clusters. Their full
+shingle sets are stored once, and every link is confirmed on them: clusters are
+compared in parts of bounded size. Documents of a cluster with several parts
+that are still apart, and documents of regions that stay crowded, as among texts
+made from one template, meet through the rarest shingles of their sets, which no
+two similar sets can miss. Documents with equal sets count as one until the end,
 so thousands of copies cost as much as one.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import (lower_ascii, mix64, text_slices, utf8,
                                  words_of)
+from tillroll.llm.lookup import (ROW, identified, with_maybe_listed,
+                                 without_listed)
 from tillroll.operators.graph import connected_components
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
@@ -40,9 +45,12 @@ LEAST_AGREEMENT = 37
 REGION = 32
 CHUNK_ROWS = 1 << 17  # rows of a sorted order looked at together
 RARITY_SAMPLE = 1000  # documents that tell which shingles are frequent
-# Sets compared in one task. A larger cluster is dealt into parts of this
-# size and every pair of parts is compared, so no link is lost.
-PART_SETS = 1500
+FREQUENT_SHINGLES = 1 << 17  # most of them that are told apart
+# Sets compared with each other in one task, and the shingles that make a long
+# set count as one more.
+PART_SETS = 256
+SET_SHINGLES = 4096
+SPOKESMEN = 8  # sets that stand for a group of linked sets of one part
 OWNER_BITS = 14  # texts of a slice; the other bits of a key are the shingle
 LABELS = np.uint64(64 - OWNER_BITS)
 
@@ -80,9 +88,23 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray,
     return keys & np.uint64((1 << int(LABELS)) - 1), bounds
 
 
+def packed_sets(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Sets laid end to end as one binary value each."""
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(bounds) - 1,
+        [None, pa.py_buffer(bounds.astype(np.int64) * 8),
+         pa.py_buffer(np.ascontiguousarray(shingles))]).cast(pa.binary())
+
+
+def unpacked_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse of :func:`packed_sets`."""
+    data, offsets = utf8(column)
+    return data.view(np.uint64), offsets // 8
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, content (equal for equal sets) and signature of
-    every row of ``docs`` (doc_id, text)."""
+    """doc_id, id_key, text_hash, n_shingles, content (equal for equal sets)
+    and signature of every row of ``docs`` (doc_id, text)."""
     seeds = mix64(np.arange(1, HASHES + 1)) | np.uint64(1)
 
     def run(batches):
@@ -91,7 +113,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 yield sign(batch.slice(at, 1 << OWNER_BITS))
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, bounds = shingle_sets(*utf8(batch.column(1)), size)
+        shingles, bounds = shingle_sets(*utf8(batch.column("text")), size)
         sizes = np.diff(bounds)
         filled = np.flatnonzero(sizes)
         begins = bounds[:-1][filled]
@@ -105,29 +127,33 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             content[filled, 0] = np.add.reduceat(mixed, begins)
             content[filled, 1] = np.add.reduceat(mix64(mixed), begins)
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column(0).cast(pa.int64()), "n_shingles": sizes,
+            **{c: batch.column(c) for c in ("doc_id", *ROW)},
+            "n_shingles": sizes,
             "content": pa.array([c.tobytes() for c in content], pa.binary()),
             "signature": pa.array([s.tobytes() for s in signs], pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, content binary, "
-             "signature binary")
+    named = identified(docs.select("doc_id", "text"))
+    return named.withColumn("doc_id", F.col("doc_id").cast("bigint")) \
+        .mapInArrow(run, "doc_id bigint, id_key bigint, text_hash bigint, "
+                         "n_shingles bigint, content binary, signature binary")
 
 
-def region_links(turns: np.ndarray, keys: np.ndarray,
-                 ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def region_links(turns: np.ndarray, keys: np.ndarray, ids: np.ndarray,
+                 depth: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Links between the documents of each region in a stretch of the sorted
-    orders. A document of a crowded region, or of one that the stretch may
-    have cut, is linked with itself and with the neighbour it agrees with."""
+    orders. A region shares ``depth`` places, or one more where that many are
+    shared by more than REGION documents. A document of a region that is still
+    crowded, or that the stretch may have cut, is linked with itself and with
+    the neighbour it agrees with."""
     def sizes(begins: np.ndarray) -> np.ndarray:
         runs = np.diff(np.append(np.flatnonzero(begins), len(ids)))
         return np.repeat(runs, runs)
 
-    differ = np.ones((3, len(ids)), bool)
-    differ[0, 1:] = turns[1:] != turns[:-1]
-    differ[1:, 1:] = (keys[1:, :2] != keys[:-1, :2]).any(1) | differ[0, 1:]
-    differ[2, 1:] |= keys[1:, 2] != keys[:-1, 2]
-    begins = differ[1] | (differ[2] & (sizes(differ[1]) > REGION))
+    begins, finer = np.ones((2, len(ids)), bool)
+    begins[1:] = ((keys[1:, :depth] != keys[:-1, :depth]).any(1)
+                  | (turns[1:] != turns[:-1]))
+    finer[1:] = keys[1:, depth] != keys[:-1, depth]
+    begins = begins | (finer & (sizes(begins) > REGION))
     region = np.cumsum(begins)
     crowded = ((sizes(begins) > REGION) | (region == region[0])
                | (region == region[-1]))
@@ -146,23 +172,29 @@ def region_links(turns: np.ndarray, keys: np.ndarray,
     return np.concatenate(src), np.concatenate(dst)
 
 
+def region_depth(documents: int) -> int:
+    """Places that a region shares, at least two: so many that unrelated
+    signatures, with 256 values for each place, fill it by half at most."""
+    return max(2, math.ceil(math.log2(max(documents, 1) * 2 / REGION) / 8))
+
+
 def forest_neighbours(signed: DataFrame) -> DataFrame:
-    """Candidate links (src, dst) from (doc_id, signature): documents of one
+    """Candidate links (src, dst) from (node, signature): documents of one
     region in any sorted order whose signatures agree. A link of a document
     with itself says that not all of its neighbours were compared."""
-    step = HASHES // ORDERS
+    step, depth = HASHES // ORDERS, region_depth(signed.count())
     turned = F.concat(F.expr(f"substring(signature, turn * {step} + 1)"),
                       F.expr(f"substring(signature, 1, turn * {step})"))
     orders = (signed.withColumn("turn", F.explode(
                   F.sequence(F.lit(0), F.lit(ORDERS - 1))))
-              .select("turn", turned.alias("key"), "doc_id"))
+              .select("turn", turned.alias("key"), "node"))
 
     def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         keys = np.frombuffer(b"".join(table.column(1).to_pylist()), np.uint8)
         src, dst = region_links(table.column(0).to_numpy(),
                                 keys.reshape(-1, HASHES),
-                                table.column(2).to_numpy())
+                                table.column(2).to_numpy(), depth)
         return pa.RecordBatch.from_pydict({"src": src, "dst": dst})
 
     def run(batches):
@@ -177,8 +209,8 @@ def forest_neighbours(signed: DataFrame) -> DataFrame:
         if held:
             yield links(held)
 
-    return (orders.repartitionByRange("turn", "key", "doc_id")
-            .sortWithinPartitions("turn", "key", "doc_id")
+    return (orders.repartitionByRange("turn", "key", "node")
+            .sortWithinPartitions("turn", "key", "node")
             .mapInArrow(run, "src bigint, dst bigint").distinct())
 
 
@@ -216,108 +248,118 @@ def linked_groups(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray,
     return ids[group]
 
 
-def exact_links(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
-    """Links (src, dst) between documents of a cluster whose full sets are
-    similar enough. ``clusters`` has doc_id and cluster."""
-    parts = (clusters.groupBy("cluster").count()
-             .select("cluster", F.ceil(F.col("count") / PART_SETS)
-                     .cast("int").alias("parts")))
-    members = (clusters.join(parts, "cluster")
-               .withColumn("part", F.pmod(F.xxhash64("doc_id"),
-                                          F.col("parts")).cast("int")))
+def stored_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """The columns of ``members`` and the packed shingle set of the row of
+    ``docs`` that id_key and text_hash name. Only texts that may be named are
+    shuffled, each once."""
+    named = with_maybe_listed(identified(docs.select("doc_id", "text")),
+                              members, ROW).where("maybe_listed")
+    once = Window.partitionBy(*ROW).orderBy("node")
+    texts = (named.select(*ROW, "text")
+             .join(members.hint("merge"), ROW)
+             .withColumn("copy", F.row_number().over(once))
+             .where("copy = 1").drop("copy", *ROW))
+    kept = [f for f in members.schema.fields if f.name not in ROW]
+    names = [f.name for f in kept]
 
-    def sets(batches):
+    def run(batches):
         for batch in text_slices(batches, "text"):
             for at in range(0, batch.num_rows, 1 << OWNER_BITS):
                 rows = batch.slice(at, 1 << OWNER_BITS)
-                shingles, bounds = shingle_sets(*utf8(rows.column("text")),
-                                                size)
-                yield pa.RecordBatch.from_arrays([
-                    *(rows.column(c) for c in ("doc_id", "cluster", "part",
-                                               "parts")),
-                    pa.Array.from_buffers(
-                        pa.binary(), rows.num_rows,
-                        [None, pa.py_buffer((bounds * 8).astype(np.int32)),
-                         pa.py_buffer(shingles)])],
-                    names=["doc_id", "cluster", "part", "parts", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in names), packed_sets(
+                        *shingle_sets(*utf8(rows.column("text")), size))],
+                    names=[*names, "shingles"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    return texts.select(*names, "text").mapInArrow(
+        run, f"{schema}, shingles binary")
+
+
+def linked_in_parts(sets: DataFrame, seed: int) -> DataFrame:
+    """Compare the sets of each cluster on all their shingles. ``sets`` has
+    node, cluster and shingles. A large cluster is dealt into parts, and only
+    sets of one part are compared.
+
+    Returns node, cluster, parts and low, the smallest node of the part that
+    the node is connected with."""
+    weight = 1 + F.floor(F.length("shingles") / (8 * SET_SHINGLES))
+    parts = (sets.groupBy("cluster").agg(
+                 F.ceil(F.sum(weight) / PART_SETS).cast("int").alias("parts"))
+             .where("parts > 1"))
+    dealt = (sets.select("node", "cluster", "shingles")
+             .join(parts, "cluster", "left")
+             .withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed)),
+                                        F.col("parts"))))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        packed = table.column("shingles").to_pylist()
-        bounds = np.cumsum([0, *(len(p) // 8 for p in packed)])
-        low = linked_groups(ids, np.frombuffer(b"".join(packed), np.uint64),
-                            bounds)
-        link = np.flatnonzero(ids != low)
-        return pa.table({"src": ids[link], "dst": low[link]})
-
-    held = (docs.select("doc_id", "text").join(members, "doc_id")
-            .mapInArrow(sets, "doc_id bigint, cluster bigint, part int, "
-                              "parts int, shingles binary"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (held.withColumn("other", other)
-            .withColumn("low", F.least("part", "other"))
-            .withColumn("high", F.greatest("part", "other"))
-            .groupBy("cluster", "low", "high")
-            .applyInArrow(compare, "src bigint, dst bigint"))
-
-
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray,
-                                                           np.ndarray]:
-    """Shingles that several documents of a sample hold, in order, and how
-    many hold them."""
-    total = docs.count()
-    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
-    held = [np.empty(0, np.uint64)]
-    for row in docs.where(place * total < RARITY_SAMPLE).select(
-            "text").toLocalIterator():
-        held.append(shingle_sets(*utf8(pa.array([row["text"]])), size)[0])
-    shingles, times = np.unique(np.concatenate(held), return_counts=True)
-    return shingles[times > 1], times[times > 1]
-
-
-def rare_shingle_links(docs: DataFrame, size: int) -> DataFrame:
-    """Every link (src, dst) between the rows of ``docs`` (doc_id, text,
-    component) that lie in different components. Rows of one component are
+        nodes = table.column("node").to_numpy()
+        low = linked_groups(nodes, *unpacked_sets(table.column("shingles")))
+        return pa.table({"node": nodes, "cluster": table.column("cluster"),
+                         "parts": table.column("parts"), "low": low})
+
+    return dealt.groupBy("cluster", "part").applyInArrow(
+        compare, "node bigint, cluster bigint, parts int, low bigint")
+
+
+def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several sets of a sample hold, in order, and how many
+    hold them. Both the sample and the list are bounded."""
+    place = F.xxhash64("node") / F.lit(2.0 ** 64) + 0.5
+    sample = sets.where(place * sets.count() < RARITY_SAMPLE)
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"shingle": unpacked_sets(
+                batch.column(0))[0].astype(np.int64)})
+
+    found = (sample.select("shingles").mapInArrow(run, "shingle bigint")
+             .groupBy("shingle").count().where("count > 1")
+             .orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES)
+             .toArrow())
+    shingles = found.column(0).to_numpy().astype(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column(1).to_numpy()[order]
+
+
+def rare_shingle_links(sets: DataFrame) -> DataFrame:
+    """Every link (src, dst) between the rows of ``sets`` (node, component,
+    shingles) that lie in different components. Rows of one component are
     known to be connected.
 
     With the shingles of all sets in one order, the first one that two similar
     sets share comes early in both: what follows it must hold the whole
     overlap. Rare shingles come first, so few other sets meet there. The order
     decides only how many pairs are compared, not which links are found."""
-    frequent, times = frequent_shingles(docs, size)
+    frequent, times = frequent_shingles(sets)
     frequent = np.append(frequent, np.uint64(2 ** 64 - 1))
     times = np.append(times, 0)
 
     def early(batches):
-        for batch in text_slices(batches, "text"):
-            for at in range(0, batch.num_rows, 1 << OWNER_BITS):
-                rows = batch.slice(at, 1 << OWNER_BITS)
-                shingles, bounds = shingle_sets(*utf8(rows.column("text")),
-                                                size)
-                sizes = np.diff(bounds)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                found = np.searchsorted(frequent, shingles)
-                held = np.where(frequent[found] == shingles, times[found], 0)
-                order = np.lexsort((shingles, held, owner))
-                left = bounds[1:][owner] - np.arange(len(owner))
-                keep = 100 * left >= SIMILARITY * sizes[owner]
-                owner = owner[keep]
-                yield pa.RecordBatch.from_pydict({
-                    "shingle": shingles[order][keep].astype(np.int64),
-                    "doc_id": rows.column("doc_id").take(pa.array(owner)),
-                    "component": rows.column("component").take(
-                        pa.array(owner)),
-                    "weight": rows.column("weight").take(pa.array(owner)),
-                    "size": sizes[owner], "left": left[keep]})
+        for batch in text_slices(batches, "shingles"):
+            shingles, bounds = unpacked_sets(batch.column("shingles"))
+            sizes = np.diff(bounds)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            found = np.searchsorted(frequent, shingles)
+            held = np.where(frequent[found] == shingles, times[found], 0)
+            order = np.lexsort((shingles, held, owner))
+            left = bounds[1:][owner] - np.arange(len(owner))
+            keep = 100 * left >= SIMILARITY * sizes[owner]
+            owner = owner[keep]
+            yield pa.RecordBatch.from_pydict({
+                "shingle": shingles[order][keep].astype(np.int64),
+                **{c: batch.column(c).take(pa.array(owner))
+                   for c in ("node", "component", "weight")},
+                "size": sizes[owner], "left": left[keep]})
 
     def compare(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "shingles"):
             for at in range(0, batch.num_rows, 1 << OWNER_BITS):
                 rows = batch.slice(at, 1 << OWNER_BITS)
                 keys, sizes = [], 0
-                for name in ("text", "other"):
-                    shingles, bounds = shingle_sets(*utf8(rows.column(name)),
-                                                    size)
+                for name in ("shingles", "others"):
+                    shingles, bounds = unpacked_sets(rows.column(name))
                     owner = np.repeat(np.arange(rows.num_rows, dtype=np.uint64),
                                       np.diff(bounds))
                     keys.append((owner << LABELS) | shingles)
@@ -328,13 +370,12 @@ def rare_shingle_links(docs: DataFrame, size: int) -> DataFrame:
                 linked = 100 * common >= SIMILARITY * (sizes - common)
                 yield rows.select(["src", "dst"]).filter(pa.array(linked))
 
-    weights = docs.groupBy("component").agg(F.count("*").alias("weight"))
+    weights = sets.groupBy("component").agg(F.count("*").alias("weight"))
     postings = materialise(
-        docs.join(weights, "component")
-        .select("doc_id", "text", "component", "weight")
-        .mapInArrow(early, "shingle bigint, doc_id bigint, component bigint, "
+        sets.select("node", "component", "shingles").join(weights, "component")
+        .mapInArrow(early, "shingle bigint, node bigint, component bigint, "
                            "weight bigint, size bigint, left bigint")
-        .select("shingle", "doc_id", "size", "left",
+        .select("shingle", "node", "size", "left",
                 F.struct("weight", "component").alias("rank")))
     # The largest component at a shingle is only met by the others, so a
     # thousand documents that are linked already cost no comparison.
@@ -348,65 +389,110 @@ def rare_shingle_links(docs: DataFrame, size: int) -> DataFrame:
                     & (F.col("a.rank") < F.col("b.rank"))
                     & (overlap >= SIMILARITY * (F.col("a.size")
                                                 + F.col("b.size"))))
-             .select(F.col("a.doc_id").alias("src"),
-                     F.col("b.doc_id").alias("dst")).distinct())
-    texts = docs.select("doc_id", "text")
-    return (pairs.join(texts.withColumnRenamed("doc_id", "src"), "src")
-            .join(texts.select(F.col("doc_id").alias("dst"),
-                               F.col("text").alias("other")), "dst")
-            .select("src", "dst", "text", "other")
+             .select(F.col("a.node").alias("src"),
+                     F.col("b.node").alias("dst")).distinct())
+    return (pairs.join(sets.select(F.col("node").alias("src"), "shingles"),
+                       "src")
+            .join(sets.select(F.col("node").alias("dst"),
+                              F.col("shingles").alias("others")), "dst")
+            .select("src", "dst", "shingles", "others")
             .mapInArrow(compare, "src bigint, dst bigint"))
 
 
+def exact_groups(sets: DataFrame) -> DataFrame:
+    """Groups (node, component) of all rows of ``sets`` (node, cluster,
+    crowded, shingles) that are connected by exact links. They are found within
+    parts of clusters, then between a few sets of each group of linked ones,
+    and at last wherever rows are still apart."""
+    linked = materialise(linked_in_parts(sets, 1))
+    group = Window.partitionBy("cluster", "low").orderBy(F.xxhash64("node"))
+    speakers = (linked.where("parts > 1")
+                .withColumn("turn", F.row_number().over(group))
+                .where(F.col("turn") <= SPOKESMEN).select("node"))
+    again = linked_in_parts(sets.join(speakers, "node"), 2)
+    groups = connected_components(
+        linked.select("node", "low").unionByName(again.select("node", "low"))
+        .toDF("src", "dst"))
+    placed = materialise(
+        linked.select("node", "cluster", "parts").join(groups, "node", "left")
+        .withColumn("component", F.coalesce("component", "node")))
+    broken = (placed.where("parts > 1").groupBy("cluster")
+              .agg(F.min("component").alias("low"),
+                   F.max("component").alias("high"))
+              .where("low < high").select("cluster", F.lit(True)
+                                          .alias("broken")))
+    apart = materialise(
+        placed.join(broken, "cluster", "left")
+        .join(sets.select("node", "crowded", "shingles"), "node")
+        .where(F.col("crowded") | F.coalesce("broken", F.lit(False)))
+        .select("node", "component", "shingles"))
+    ends = apart.select("node", "component")
+    merged = connected_components(
+        rare_shingle_links(apart)
+        .join(ends.toDF("src", "from"), "src").join(ends.toDF("dst", "to"),
+                                                    "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst")))
+    return (placed.select("node", F.col("component").alias("part"))
+            .join(merged.toDF("part", "component"), "part", "left")
+            .select("node", F.coalesce("component", "part")
+                    .alias("component")))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) that are connected by links
     between sets of ``size``-word shingles sharing 80 % of their union.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the
-    group) and kept (whether the row is that document). A text without words
-    is linked with nothing. Rows with the same id count as one document; a row
-    with a null id is kept and belongs to no group."""
-    signed = materialise(signatures(docs, size))
-    known = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = materialise(known.groupBy("content").agg(
-        F.min("doc_id").alias("first"),
-        F.min_by("signature", "doc_id").alias("signature")))
-    near = materialise(forest_neighbours(
-        classes.select(F.col("first").alias("doc_id"), "signature")))
-    loose = connected_components(near)
-    unique = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    links = materialise(exact_links(unique, loose.select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster")),
-        size))
-    known_links = links.groupBy(F.col("src").alias("doc_id")).agg(
-        F.min("dst").alias("component"))
-    crowded = near.where("src = dst").select(F.col("src").alias("doc_id"))
-    apart = materialise(
-        unique.join(crowded, "doc_id")
-        .join(known_links, "doc_id", "left")
-        .select("doc_id", "text",
-                F.coalesce("component", "doc_id").alias("component")))
-    groups = connected_components(
-        links.unionByName(rare_shingle_links(apart, size)))
-    named = (classes.join(groups, classes["first"] == groups["node"], "left")
-             .select("content", F.coalesce("component", "first")
-                     .alias("component")))
-    return (signed.join(named, "content", "left")
+    group) and kept (whether the row stands for its group), besides id_key and
+    text_hash, which name the row. A text without words is linked with nothing.
+    Rows are decided one by one, also where they share an id; exact repeats of
+    a row share its result. A null id comes after all others."""
+    rows = materialise(signatures(docs, size))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW)
+    classes = materialise(
+        rows.where("n_shingles > 0").groupBy("content").agg(
+            F.min("doc_id").alias("least_id"), F.min(name).alias("first"),
+            F.min("signature").alias("signature"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    near = materialise(forest_neighbours(classes.select("node", "signature")))
+    ends = near.select(F.explode(F.array("src", "dst")).alias("node"),
+                       (F.col("src") == F.col("dst")).alias("crowded"))
+    members = materialise(
+        ends.groupBy("node").agg(F.max("crowded").alias("crowded"))
+        .join(connected_components(near), "node", "left")
+        .join(classes.select("node", *(F.col(f"first.{c}") for c in ROW)),
+              "node")
+        .select("node", *ROW, "crowded",
+                F.coalesce("component", "node").alias("cluster")))
+    sets = materialise(stored_sets(docs, members, size))
+    groups = exact_groups(sets)
+    placed = classes.join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    heads = placed.groupBy("component").agg(
+        F.min("least_id").alias("component_id"), F.min("first").alias("head"))
+    named = placed.join(heads, "component").select("content", "component_id",
+                                                   "head")
+    filled = F.col("n_shingles") > 0
+    return (rows.join(named, "content", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component"))
-                    .otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.coalesce(
-                F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                    F.when(filled, F.col("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id"),
+                    (~filled | F.col("head").eqNullSafe(name)).alias("kept"),
+                    *ROW))
 
 
 def near_duplicates_from(spark: SparkSession, base: str,
                          size: int = 2) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(
-        spark.read.parquet(table_path(base, "documents")), size)
+        spark.read.parquet(table_path(base, "documents")), size) \
+        .select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that a smaller id repeats."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone.distinct(), "doc_id", "left_anti")
+    """One row of each group of near duplicates in ``docs``, and one of rows
+    that repeat id and text. Texts without words are no near duplicates."""
+    verdicts = (near_duplicates(docs).groupBy(*ROW)
+                .agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+                .where("not kept or rows > 1").select(*ROW, "kept"))
+    return without_listed(docs, materialise(verdicts))

@@ -50,6 +50,7 @@ FREQUENT_SHINGLES = 1 << 17  # most of them that are told apart
 # set count as one more.
 PART_SETS = 256
 SET_SHINGLES = 4096
+SLICE = 1 << 19  # bytes of text or of sets worked on at once
 SPOKESMEN = 8  # sets that stand for a group of linked sets of one part
 OWNER_BITS = 14  # texts of a slice; the other bits of a key are the shingle
 LABELS = np.uint64(64 - OWNER_BITS)
@@ -108,7 +109,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     seeds = mix64(np.arange(1, HASHES + 1)) | np.uint64(1)
 
     def run(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             for at in range(0, batch.num_rows, 1 << OWNER_BITS):
                 yield sign(batch.slice(at, 1 << OWNER_BITS))
 
@@ -263,7 +264,7 @@ def stored_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     names = [f.name for f in kept]
 
     def run(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             for at in range(0, batch.num_rows, 1 << OWNER_BITS):
                 rows = batch.slice(at, 1 << OWNER_BITS)
                 yield pa.RecordBatch.from_arrays(
@@ -337,7 +338,7 @@ def rare_shingle_links(sets: DataFrame) -> DataFrame:
     times = np.append(times, 0)
 
     def early(batches):
-        for batch in text_slices(batches, "shingles"):
+        for batch in text_slices(batches, "shingles", SLICE):
             shingles, bounds = unpacked_sets(batch.column("shingles"))
             sizes = np.diff(bounds)
             owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -354,7 +355,7 @@ def rare_shingle_links(sets: DataFrame) -> DataFrame:
                 "size": sizes[owner], "left": left[keep]})
 
     def compare(batches):
-        for batch in text_slices(batches, "shingles"):
+        for batch in text_slices(batches, "shingles", SLICE):
             for at in range(0, batch.num_rows, 1 << OWNER_BITS):
                 rows = batch.slice(at, 1 << OWNER_BITS)
                 keys, sizes = [], 0
@@ -421,11 +422,13 @@ def exact_groups(sets: DataFrame) -> DataFrame:
                    F.max("component").alias("high"))
               .where("low < high").select("cluster", F.lit(True)
                                           .alias("broken")))
+    still = (placed.join(broken, "cluster", "left")
+             .join(sets.select("node", "crowded"), "node")
+             .where(F.col("crowded") | F.coalesce("broken", F.lit(False)))
+             .select("node", "component"))
     apart = materialise(
-        placed.join(broken, "cluster", "left")
-        .join(sets.select("node", "crowded", "shingles"), "node")
-        .where(F.col("crowded") | F.coalesce("broken", F.lit(False)))
-        .select("node", "component", "shingles"))
+        with_maybe_listed(sets.select("node", "shingles"), still, ["node"])
+        .where("maybe_listed").drop("maybe_listed").join(still, "node"))
     ends = apart.select("node", "component")
     merged = connected_components(
         rare_shingle_links(apart)

@@ -218,6 +218,27 @@ def test_mixture_meets_targets(spark):
     assert mixed.exceptAll(mixing.mix_documents(docs)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Made-up sources of some fifty documents, a few of them long. No source
+    misses its target by more than half of its longest document."""
+    rng = random.Random(12)
+    rows = [(i, " ".join(["w"] * int(rng.lognormvariate(4, 1))), 7,
+             f"s{i % 20:02}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, "
+                                       "mix_size int, source string")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns
+    taken, longest = collections.Counter(), collections.Counter()
+    for r in mixed.collect():
+        assert r.mix_size == 7
+        taken[r.source] += len(r.text.split())
+    for _, text, _, source in rows:
+        longest[source] = max(longest[source], len(text.split()))
+    target = {r.source: r.mix_target for r in mixing.with_copies(
+        docs.withColumn("mix_size", mixing.word_count("text"))).collect()}
+    assert all(abs(taken[s] - t) <= longest[s] / 2 for s, t in target.items())
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)

@@ -7,7 +7,9 @@ source gets a target number of words; its documents then expect
 adding up the expected copies from one random starting offset, a document is
 emitted once for every whole number the running sum passes. No document
 strays from its expectation by a full copy, and the source as a whole meets
-its target closely because the walk goes from short to long documents.
+its target closely because the walk goes from short to long documents. In a small
+source one long document can still decide, so of a few offsets the one is taken
+whose documents come nearest to the target.
 
 The running sum is a rank times a constant, so it is computed without one long
 sorted pass per source: documents are ranked within small buckets, and bucket
@@ -28,6 +30,7 @@ WEIGHTS = (5, 2, 1)  # repeating, over the sources in code-point order
 MAX_COPIES = 3
 STRATA_PER_OCTAVE = 8  # groups of similar size for each doubling of size
 BUCKETS = 64  # parts of each such group
+OFFSETS = 16  # starting points of the walk to choose from
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -99,14 +102,31 @@ def with_copies(docs: DataFrame, seed: int = 11,
                          & (F.col("mix_bucket") == F.col("b_mix_bucket")))
     expected = F.when(F.col("mix_source_size") > 0, F.col("mix_target")
                       / F.col("mix_source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1_000_003)) \
-        / 1_000_003
     rank = F.col("mix_before") + F.col("mix_rank")
-    copies = (F.floor((rank + 1) * expected + offset)
-              - F.floor(rank * expected + offset))
-    return (joined.withColumn("mix_copies", F.least(copies, F.lit(MAX_COPIES)))
+
+    def copies(offset):
+        return F.least(F.floor((rank + 1) * expected + offset)
+                       - F.floor(rank * expected + offset), F.lit(MAX_COPIES))
+
+    # Each source begins anywhere; the other offsets lie evenly behind that.
+    begin = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1_000_003)) \
+        / 1_000_003
+    offsets = [(begin + k / OFFSETS) % 1 for k in range(OFFSETS)]
+    totals = joined.groupBy("source", "mix_target").agg(*(
+        F.sum(F.col("mix_size") * copies(offset)).alias(f"t{k}")
+        for k, offset in enumerate(offsets)))
+    nearest = totals.select(
+        F.col("source").alias("o_source"),
+        F.array_min(F.array(*(
+            F.struct(F.abs(F.col(f"t{k}") - F.col("mix_target")).alias("off"),
+                     F.lit(k).alias("turn")) for k in range(OFFSETS))))["turn"]
+        .alias("mix_turn"))
+    chosen = joined.join(nearest, F.col("source").eqNullSafe(
+        F.col("o_source")))
+    return (chosen.withColumn("mix_copies", copies(
+                (begin + F.col("mix_turn") / OFFSETS) % 1))
             .drop("mix_stratum", "mix_bucket", "mix_before", "mix_rank",
-                  *(f"b_{c}" for c in group)))
+                  "o_source", "mix_turn", *(f"b_{c}" for c in group)))
 
 
 def word_count(text: str):
@@ -133,8 +153,9 @@ def mixture_from(spark: SparkSession, base: str) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with
     the columns of ``docs``."""
-    copied = with_copies(docs.withColumn("mix_size", word_count("text")), seed)
-    return (copied.where("mix_copies > 0")
+    held = docs.select(F.struct("*").alias("row"), "doc_id", "source",
+                       word_count("text").alias("mix_size"))
+    return (with_copies(held, seed).where("mix_copies > 0")
             .withColumn("mix_copy", F.explode(F.sequence(
                 F.lit(1), F.col("mix_copies").cast("int"))))
-            .select(*docs.columns))
+            .select("row.*"))

@@ -31,7 +31,7 @@ from tillroll.sources.tables import table_path
 
 LONGEST = 4  # words of a phrase
 LEAST_COUNT = 30
-SHARDS = 3
+SHARDS = 2
 SLOTS = 1 << 24
 NEVER = 255  # no phrase of this slot is frequent yet
 NO_LANGUAGE = "und"
@@ -189,6 +189,7 @@ def spell_phrases(docs: DataFrame, frequent: DataFrame) -> DataFrame:
         slots_of(frequent.where("length > 1")))
 
     def run(batches):
+        told = np.empty(0, np.uint64)  # phrases that this task has spelled
         for batch in text_slices(batches, "text", SLICE):
             stream, place, words = word_stream(batch)
             number = np.full(len(stream), -1)
@@ -200,6 +201,8 @@ def spell_phrases(docs: DataFrame, frequent: DataFrame) -> DataFrame:
                 at = np.flatnonzero(
                     whole & wanted.value[own & np.uint64(SLOTS - 1)])
                 at = at[np.unique(own[at], return_index=True)[1]]
+                at = at[~np.isin(own[at], told)]
+                told = np.concatenate([told, own[at]])
                 text = [spelled.take(pa.array(words.ids[number[at + i]]))
                         .to_pylist() for i in range(length)]
                 part = lambda n, i: keys[n - 1][0][at + i].view(np.int64)

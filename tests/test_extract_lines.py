@@ -167,13 +167,37 @@ def test_a_line_break_inside_a_field_is_no_part_of_a_number(spark):
     assert got.count() == 0
 
 
-def test_long_fractions_and_quantities_do_not_lose_revenue(spark):
-    lines = _lines(spark, "orders", "1,2023-01-02 03:04:05.1234567,7,CLOSED") \
-        .unionByName(_lines(spark, "order_items", "1,1,17,3000000000,10.00,1.00",
-                            "2,1,17,1,1.00,1.00"))
-    assert extracts.quarantine_bad_lines(
-        lines.where("feed = 'orders'")).count() == 0
-    dated = _lines(spark, "orders", "1,2023-01-02 03:04:05,7,CLOSED") \
-        .unionByName(lines.where("feed = 'order_items'"))
-    assert [r.revenue for r in extracts.daily_revenue_from_text(dated)
-            .collect()] == [Decimal("11.00")]
+def test_long_fractions_quantities_and_amounts_do_not_lose_revenue(spark):
+    orders = _lines(spark, "orders", "1,2023-01-02 03:04:05.1234567,7,CLOSED")
+    items = _lines(spark, "order_items", "1,1,17,3000000000,10.00,1.00",
+                   "2,1,17,1,12345678901234567.00,1.00")
+    lines = orders.unionByName(items)
+    assert [r.revenue for r in extracts.daily_revenue_from_text(lines)
+            .collect()] == [Decimal("12345678901234577.00")]
+    # Only a quantity must fit its column; every other line has a typed row.
+    bad = extracts.quarantine_bad_lines(lines).collect()
+    assert [r.reason for r in bad] == ["bad_integer"]
+    assert extracts.typed_order_lines(lines).count() == 1
+    assert extracts.parse_order_lines(lines).count() == 0
+    typed = extracts.parse_order_item_lines(lines).collect()
+    assert [r.order_item_subtotal for r in typed] == [None]
+
+
+def test_a_number_ends_where_its_field_ends(spark):
+    """A carriage return inside the line belongs to the value before it."""
+    lines = _lines(spark, "orders", "4.5\r,x", "4.5,x")
+    got = {r.position: r.inferred_type
+           for r in extracts.infer_feed_schema(lines).collect()}
+    assert got == {0: "string", 1: "string"}
+
+
+def test_an_extracted_order_is_checked_against_all_its_rows(spark):
+    lines = _lines(spark, "orders", "1,2023-01-02 03:04:05.9,,A",
+                   "1,2023-01-02 03:04:05.0,7,B", "2,2023-01-02 03:04:05.0,7,A",
+                   "1,2023-01-02 03:04:06.0,8,a")
+    rows = [(1, dt.datetime(2023, 1, 2, 3, 4, 5), None, "B"),
+            (1, None, 7, "A")] + [(1, None, 7, "A")] * 50
+    stored = spark.createDataFrame(rows, SCHEMAS["shop_orders"])
+    got = extracts.order_extract_reconciliation(lines, stored).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [
+        (1, True, False, False, False), (2, False, False, False, False)]

@@ -11,11 +11,11 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from tillroll.plans import (baskets, catalog, customers, extracts, orders,
-                            quality, revenue, status)
+from tillroll.plans import (baskets, catalog, customers, extracts, facts,
+                            growth, orders, quality, revenue, status)
 
 MODULES = [revenue, customers, catalog, orders, quality, status, extracts,
-           baskets]
+           baskets, facts, growth]
 
 # Queries whose rows come in a defined order.
 ORDERED = {"daily_revenue", "daily_product_revenue", "top_n_daily_products",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 
 from tillroll.plans import extracts, revenue
-from tillroll.sources.tables import ShopTables
-from tillroll.streaming import ingest, status
+from tillroll.sources.tables import SCHEMAS, ShopTables
+from tillroll.streaming import ingest, stalled, status
 from tillroll.streaming import revenue as live
 
 
@@ -106,3 +107,46 @@ def test_replayed_ingest_batch_lands_once(spark, data_root, root):
     assert summary["orders"][0] == extracts.parse_order_lines(lines).count()
     assert sum(v[1] for v in summary.values()) == \
         extracts.quarantine_bad_lines(lines).count()
+
+
+@pytest.mark.parametrize("waves,seed", [(1, 1), (4, 2), (3, 9)])
+def test_stalled_orders_do_not_depend_on_arrival(spark, data_root, root, waves,
+                                                 seed):
+    log = ShopTables(spark, f"{data_root}/sf0.001").status_log
+    for part in log.randomSplit([1.0] * waves, seed=seed):
+        part.write.mode("append").parquet(f"{root}/in")
+        stalled.start_stalled_orders(spark, f"{root}/in", f"{root}/out",
+                                     f"{root}/ck").awaitTermination()
+    events = {}
+    for e in sorted(log.distinct().collect(),
+                    key=lambda e: (e.changed_at, e.event_id)):
+        events.setdefault(e.order_id, []).append(e)
+    now = max(e[-1].changed_at for e in events.values())
+    want = []
+    for own in events.values():
+        for e, after in zip(own, [*own[1:], None]):
+            moved = after and after.changed_at
+            if e.new_status == "PENDING_PAYMENT" and (
+                    (moved or now) - e.changed_at > dt.timedelta(hours=24)):
+                want.append((e.order_id, e.event_id, e.changed_at, moved))
+    assert want
+    assert rows(stalled.read_stalled_orders(spark, f"{root}/out")) == \
+        sorted(want, key=repr)
+
+
+def test_a_late_event_withdraws_an_alert(spark, root):
+    """Made-up events: order 1 seems to wait for days until a late event."""
+    def land(*events):
+        spark.createDataFrame(
+            [(i, o, s, dt.datetime(2023, 5, d), dt.datetime(2023, 5, 9), "web")
+             for i, o, s, d in events], SCHEMAS["order_status_log"]
+        ).write.mode("append").parquet(f"{root}/in")
+        stalled.start_stalled_orders(spark, f"{root}/in", f"{root}/out",
+                                     f"{root}/ck").awaitTermination()
+        return {(r.order_id, r.moved_at and r.moved_at.day) for r in
+                stalled.read_stalled_orders(spark, f"{root}/out").collect()}
+
+    assert land((1, 1, "PENDING_PAYMENT", 1)) == set()
+    assert land((2, 2, "PENDING_PAYMENT", 4)) == {(1, None)}
+    assert land((3, 1, "CLOSED", 6)) == {(1, 6), (2, None)}
+    assert land((4, 1, "PROCESSING", 2)) == {(2, None)}

@@ -7,7 +7,7 @@ never fails the job: it gets a reason instead.
 Line rules shared by every feed: a leading byte-order mark and trailing
 spaces, tabs and carriage returns are removed; a line empty after that is
 blank. Integers are base-10 with an optional minus and must fit the target
-type; money has an optional minus, digits and at most two decimals.
+type; money of any size has an optional minus, digits and at most two decimals.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def _unquote(field: Column) -> Column:
 
 
 def is_money_text(c: Column) -> Column:
-    return c.rlike(MONEY_PATTERN) & c.try_cast("decimal(18,2)").isNotNull()
+    """Text is an amount; whether a column can hold it is another question."""
+    return c.rlike(MONEY_PATTERN)
 
 
 def is_timestamp_text(c: Column) -> Column:

@@ -117,20 +117,17 @@ def classify_order_lines(lines: DataFrame) -> DataFrame:
     return with_reason(parsed, order_line_reason(F.col("parts")))
 
 
-def parse_order_lines(lines: DataFrame) -> DataFrame:
+def typed_order_lines(lines: DataFrame) -> DataFrame:
     """Typed order rows from the valid lines of the orders extract, repeats
     included; the customer is NULL when its field is empty and the status is
-    kept as written.
+    kept as written. A date keeps six digits of its fraction.
 
     Fields are converted with ``try_cast``: on valid lines it gives the same
     values as a cast, and it cannot fail on an invalid line that the
     optimizer happens to evaluate before the validity filter."""
     p = F.col("parts")
     customer = field(p, 2)
-    # This extract writes fractions of at most six digits.
-    exact = ~field(p, 1).rlike(r"\.[0-9]{7}")
-    return classify_order_lines(lines).where(
-        F.col("reason").isNull() & exact).select(
+    return classify_order_lines(lines).where(F.col("reason").isNull()).select(
         "line_id",
         field(p, 0).try_cast("bigint").alias("order_id"),
         field(p, 1).try_cast("timestamp_ntz").alias("order_date"),
@@ -139,6 +136,14 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         field(p, 3).alias("order_status"))
 
 
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`typed_order_lines`, without dates that a timestamp cannot
+    hold exactly: those with more than six digits of a fraction."""
+    exact = ~F.get(split_fields(clean_line("value")), F.lit(1)).rlike(
+        r"\.[0-9]{7}")
+    return typed_order_lines(lines.where(exact | exact.isNull()))
+
+
 def parse_order_lines_from(spark: SparkSession, base: str) -> DataFrame:
     return parse_order_lines(ShopTables(spark, base).raw_lines)
 
@@ -149,8 +154,8 @@ AND regexp_full_match(p[1], '-?[0-9]+') AND try_cast(p[1] AS BIGINT) IS NOT NULL
 AND regexp_full_match(p[2], '-?[0-9]+') AND try_cast(p[2] AS BIGINT) IS NOT NULL
 AND regexp_full_match(p[3], '-?[0-9]+') AND try_cast(p[3] AS BIGINT) IS NOT NULL
 AND regexp_full_match(p[4], '-?[0-9]+') AND try_cast(p[4] AS INTEGER) IS NOT NULL
-AND regexp_full_match(p[5], '-?[0-9]+(\\.[0-9]{1,2})?') AND try_cast(p[5] AS DECIMAL(18,2)) IS NOT NULL
-AND regexp_full_match(p[6], '-?[0-9]+(\\.[0-9]{1,2})?') AND try_cast(p[6] AS DECIMAL(18,2)) IS NOT NULL
+AND regexp_full_match(p[5], '-?[0-9]+(\\.[0-9]{1,2})?')
+AND regexp_full_match(p[6], '-?[0-9]+(\\.[0-9]{1,2})?')
 """
 
 PARSE_ORDER_ITEM_LINES_SQL = f"""
@@ -175,11 +180,11 @@ def classify_item_lines(lines: DataFrame,
     return with_reason(parsed, item_line_reason(F.col("parts"), quantity_bits))
 
 
-def parse_order_item_lines(lines: DataFrame,
-                           quantity_bits: int = 32) -> DataFrame:
+def parse_order_item_lines(lines: DataFrame, quantity_bits: int = 32,
+                           money: str = "decimal(18,2)") -> DataFrame:
     """Typed item rows from the valid lines of the order_items extract. A
-    valid quantity fits ``quantity_bits`` bits; one beyond the column's type
-    is NULL."""
+    valid quantity fits ``quantity_bits`` bits. A quantity or an amount beyond
+    its column's type is NULL."""
     p = F.col("parts")
     valid = classify_item_lines(lines, quantity_bits).where(
         F.col("reason").isNull())
@@ -189,8 +194,8 @@ def parse_order_item_lines(lines: DataFrame,
         field(p, 1).try_cast("bigint").alias("order_item_order_id"),
         field(p, 2).try_cast("bigint").alias("order_item_product_id"),
         field(p, 3).try_cast("int").alias("order_item_quantity"),
-        field(p, 4).try_cast("decimal(18,2)").alias("order_item_subtotal"),
-        field(p, 5).try_cast("decimal(18,2)").alias("order_item_product_price"))
+        field(p, 4).try_cast(money).alias("order_item_subtotal"),
+        field(p, 5).try_cast(money).alias("order_item_product_price"))
 
 
 def parse_order_item_lines_from(spark: SparkSession, base: str) -> DataFrame:
@@ -350,7 +355,7 @@ SELECT feed, position,
 FROM t GROUP BY 1, 2
 """
 
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DOUBLE_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def infer_feed_schema(lines: DataFrame) -> DataFrame:
@@ -390,6 +395,60 @@ def infer_feed_schema_from(spark: SparkSession, base: str) -> DataFrame:
     return infer_feed_schema(ShopTables(spark, base).raw_lines)
 
 
+# --- Reconciliation with the orders table -----------------------------------
+
+ORDER_EXTRACT_RECONCILIATION_SQL = f"""
+WITH v AS ({PARSE_ORDER_LINES_SQL}), c AS (
+  SELECT v.line_id, v.order_id,
+    EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = v.order_id) AS in_table,
+    EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = v.order_id
+            AND date_trunc('second', o.order_date) = date_trunc('second', v.order_date)) AS same_date,
+    EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = v.order_id
+            AND o.order_customer_id IS NOT DISTINCT FROM v.order_customer_id) AS same_customer,
+    EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = v.order_id
+            AND o.order_status = v.order_status) AS same_status
+  FROM v
+)
+SELECT * FROM c WHERE NOT (in_table AND same_date AND same_customer AND same_status)
+"""
+
+
+def order_extract_reconciliation(lines: DataFrame,
+                                 orders: DataFrame) -> DataFrame:
+    """Valid lines of the orders extract that the orders table lacks or holds
+    differently. A value agrees if any stored row of the order has it; dates
+    are compared to the second, and a missing customer equals a missing one.
+
+    The table is reduced to the different values of each order before every
+    join, so an order stored a million times still meets a line once."""
+    second = F.date_trunc("second", "order_date")
+    extracted = typed_order_lines(lines).withColumn("order_date", second)
+    stored = orders.withColumn("order_date", second)
+    checks = {"in_table": None, "same_date": "order_date",
+              "same_customer": "order_customer_id",
+              "same_status": "order_status"}
+    for name, column in checks.items():
+        values = stored.select(
+            F.col("order_id").alias("__id"),
+            (F.col(column) if column else F.lit(None)).alias("__value"),
+            F.lit(True).alias(name)).distinct()
+        same = F.col("order_id") == F.col("__id")
+        if column:
+            same &= F.col(column).eqNullSafe(F.col("__value"))
+        extracted = extracted.join(values, same, "left").drop(
+            "__id", "__value").withColumn(name, F.coalesce(name,
+                                                           F.lit(False)))
+    return extracted.where(~(F.col("in_table") & F.col("same_date")
+                             & F.col("same_customer") & F.col("same_status"))
+                           ).select("line_id", "order_id", *checks)
+
+
+def order_extract_reconciliation_from(spark: SparkSession, base: str
+                                      ) -> DataFrame:
+    t = ShopTables(spark, base)
+    return order_extract_reconciliation(t.raw_lines, t.orders)
+
+
 # --- Daily revenue from the text extracts ------------------------------------
 
 DAILY_REVENUE_FROM_TEXT_SQL = f"""
@@ -407,8 +466,9 @@ def daily_revenue_from_text(lines: DataFrame) -> DataFrame:
     lines are parsed, settled orders joined with their items, and subtotals
     summed per calendar day, in date order."""
     from tillroll.plans.revenue import daily_revenue
-    orders = parse_order_lines(lines).drop("line_id")
-    items = parse_order_item_lines(lines, quantity_bits=64).drop("line_id")
+    orders = typed_order_lines(lines).drop("line_id")
+    items = parse_order_item_lines(lines, quantity_bits=64,
+                                   money="decimal(27,2)").drop("line_id")
     return daily_revenue(orders, items)
 
 

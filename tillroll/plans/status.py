@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (SETTLED_STATUSES, micros_between,
@@ -223,3 +223,61 @@ def status_transition_counts(log: DataFrame, bucket_days: int = 7
 def status_transition_counts_from(spark: SparkSession, base: str
                                   ) -> DataFrame:
     return status_transition_counts(ShopTables(spark, base).status_log)
+
+
+DAILY_STATUS_BACKLOG_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_status_log),
+days AS (SELECT unnest(generate_series(
+  (SELECT MIN(changed_at)::DATE::TIMESTAMP FROM e),
+  (SELECT MAX(changed_at)::DATE::TIMESTAMP FROM e), INTERVAL 1 DAY))::DATE AS status_date),
+last AS (
+  SELECT order_id, changed_at::DATE AS since,
+         arg_max(new_status, (changed_at, event_id)) AS status FROM e GROUP BY 1, 2
+), spans AS (
+  SELECT *, LEAD(since) OVER (PARTITION BY order_id ORDER BY since) AS until FROM last
+)
+SELECT status_date, status, COUNT(*) AS orders
+FROM days JOIN spans ON since <= status_date AND (until IS NULL OR status_date < until)
+GROUP BY 1, 2
+"""
+
+
+def daily_status_backlog(log: DataFrame) -> DataFrame:
+    """How many orders stood in each status at the end of every calendar day
+    from the first event to the last.
+
+    Each order is reduced to its last event of a day. That adds one to its
+    status from this day on and takes one from the status before, so the
+    backlog is a running total over the calendar: rows grow with the changes,
+    never with orders times days. Arrival order and copies do not matter."""
+    day = F.to_date("changed_at").alias("day")
+    last = (log.groupBy("order_id", day).agg(
+                F.max(F.struct("changed_at", "event_id", "new_status"))
+                .alias("e"))
+            .select("order_id", "day", F.col("e.new_status").alias("status")))
+    # An order has at most one row a day here.
+    before = F.lag("status").over(
+        Window.partitionBy("order_id").orderBy("day"))
+    changes = (last.withColumn("before", before)
+               .select("day", F.explode(F.array(
+                   F.struct("status", F.lit(1).alias("change")),
+                   F.struct(F.col("before").alias("status"),
+                            F.lit(-1).alias("change")))).alias("c"))
+               .where("c.status is not null")
+               .groupBy("day", "c.status").agg(F.sum("c.change")
+                                               .alias("change")))
+    ends = log.agg(F.to_date(F.max("changed_at")).alias("final"))
+    calendar = (changes.groupBy("status").agg(F.min("day").alias("first"))
+                .join(F.broadcast(ends), F.lit(True))  # one row
+                .select("status", F.explode(F.sequence("first", "final"))
+                        .alias("day")))
+    running = Window.partitionBy("status").orderBy("day")
+    return (calendar.join(changes, ["status", "day"], "left")
+            .withColumn("orders", F.sum(F.coalesce("change", F.lit(0)))
+                        .over(running))
+            .where("orders > 0")
+            .select(F.col("day").alias("status_date"), "status", "orders"))
+
+
+def daily_status_backlog_from(spark: SparkSession, base: str) -> DataFrame:
+    return daily_status_backlog(ShopTables(spark, base).status_log)

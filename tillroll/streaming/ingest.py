@@ -30,7 +30,7 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 FEED_TABLES = {
-    "orders": extracts.parse_order_lines,
+    "orders": extracts.typed_order_lines,
     "order_items": extracts.parse_order_item_lines,
     "products": extracts.parse_product_lines,
 }

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tillroll.plans import models
+from tillroll.plans import loyalty, models
 from tillroll.plans.customers import customer_recency_frequency_monetary
 from tillroll.sources.tables import ShopTables
 
@@ -136,3 +136,25 @@ def test_forecast_beats_naive_forecasts_on_held_out_weeks(spark, shop):
                          / F.sum("act")).alias(c)
                         for c in ("pred", "recent")]).first()
     assert wape["pred"] < wape["recent"]
+
+
+def test_repeat_scores_rank_customers_and_ignore_later_orders(spark, shop):
+    path = tempfile.mkdtemp(prefix="tillroll-model-") + "/repeat"
+    scores = loyalty.repeat_purchase_prediction(
+        shop.orders, shop.items, shop.customers, path)
+    earlier = shop.orders.where("order_date < '2023-10-01'")
+    again = shop.orders.where("order_date >= '2023-10-01' and "
+                              "order_date < '2024-01-01'").select(
+        F.col("order_customer_id").alias("customer_id"),
+        F.lit(1.0).alias("label")).distinct()
+    judged = scores.join(again, "customer_id", "left").fillna(0.0, ["label"])
+    assert judged.count() == earlier.where(
+        "order_customer_id is not null").select("order_customer_id"
+                                                ).distinct().count()
+    assert BinaryClassificationEvaluator(
+        rawPredictionCol="repeat_score").evaluate(judged) >= 0.7
+    without = dict(loyalty.repeat_purchase_prediction(
+        earlier, shop.items, shop.customers, path + "-earlier").collect())
+    for customer, score in scores.collect():
+        assert 0 <= score <= 1
+        assert math.isclose(score, without[customer], abs_tol=1e-6)

@@ -12,10 +12,11 @@ import pytest
 
 from tests.oracle import assert_same
 from tillroll.plans import (baskets, catalog, customers, extracts, facts,
-                            growth, orders, quality, revenue, status)
+                            growth, orders, persons, quality, refresh, revenue,
+                            status)
 
 MODULES = [revenue, customers, catalog, orders, quality, status, extracts,
-           baskets, facts, growth]
+           baskets, facts, growth, persons, refresh]
 
 # Queries whose rows come in a defined order.
 ORDERED = {"daily_revenue", "daily_product_revenue", "top_n_daily_products",

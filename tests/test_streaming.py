@@ -9,7 +9,7 @@ import pytest
 
 from tillroll.plans import extracts, revenue
 from tillroll.sources.tables import SCHEMAS, ShopTables
-from tillroll.streaming import ingest, stalled, status
+from tillroll.streaming import assembly, ingest, stalled, status
 from tillroll.streaming import revenue as live
 
 
@@ -150,3 +150,28 @@ def test_a_late_event_withdraws_an_alert(spark, root):
     assert land((2, 2, "PENDING_PAYMENT", 4)) == {(1, None)}
     assert land((3, 1, "CLOSED", 6)) == {(1, 6), (2, None)}
     assert land((4, 1, "PROCESSING", 2)) == {(2, None)}
+
+
+def test_orders_come_together_in_any_order_of_arrival(spark, root):
+    from tests.fixtures import ITEMS, ORDERS, frame
+    # Lines first for some orders, headers first for others; line 1 comes twice.
+    waves = [(ORDERS[:2], ITEMS[5:]), (ORDERS[2:], ITEMS[:6] + ITEMS[:1]),
+             (ORDERS[:1], ITEMS[:1])]
+    seen = []
+    for headers, lines in waves:
+        frame(spark, "shop_orders", headers).repartition(2).write.mode(
+            "append").parquet(f"{root}/headers")
+        frame(spark, "order_items", lines).repartition(3).write.mode(
+            "append").parquet(f"{root}/lines")
+        assembly.start_order_assembly(
+            spark, f"{root}/headers", f"{root}/lines", f"{root}/out",
+            f"{root}/ck", files_per_batch=1).awaitTermination()
+        orders = assembly.read_assembled_orders(spark, f"{root}/out")
+        seen.append({r.order_id: (r.has_header, r.lines, str(r.total))
+                     for r in orders.collect()})
+    assert seen[0][1] == (True, 0, "0.00")
+    assert seen[0][8] == (False, 1, "100.00")
+    assert seen[2] == seen[1] == {
+        1: (True, 2, "100.10"), 2: (True, 3, "400.00"),
+        3: (True, 1, "500.00"), 4: (True, 2, "0.30"), 5: (True, 1, "50.00"),
+        6: (True, 2, "109.99"), 7: (True, 0, "0.00"), 8: (False, 1, "100.00")}

@@ -9,7 +9,7 @@ straight from the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import (clean_line, field, is_blank,
@@ -117,23 +117,27 @@ def classify_order_lines(lines: DataFrame) -> DataFrame:
     return with_reason(parsed, order_line_reason(F.col("parts")))
 
 
-def typed_order_lines(lines: DataFrame) -> DataFrame:
-    """Typed order rows from the valid lines of the orders extract, repeats
-    included; the customer is NULL when its field is empty and the status is
-    kept as written. A date keeps six digits of its fraction.
+def order_fields() -> list[Column]:
+    """The columns of an order from the ``parts`` of its line.
 
     Fields are converted with ``try_cast``: on valid lines it gives the same
     values as a cast, and it cannot fail on an invalid line that the
     optimizer happens to evaluate before the validity filter."""
     p = F.col("parts")
     customer = field(p, 2)
+    return [field(p, 0).try_cast("bigint").alias("order_id"),
+            field(p, 1).try_cast("timestamp_ntz").alias("order_date"),
+            F.when(customer == "", None).otherwise(customer.try_cast("bigint"))
+            .alias("order_customer_id"),
+            field(p, 3).alias("order_status")]
+
+
+def typed_order_lines(lines: DataFrame) -> DataFrame:
+    """Typed order rows from the valid lines of the orders extract, repeats
+    included; the customer is NULL when its field is empty and the status is
+    kept as written. A date keeps six digits of its fraction."""
     return classify_order_lines(lines).where(F.col("reason").isNull()).select(
-        "line_id",
-        field(p, 0).try_cast("bigint").alias("order_id"),
-        field(p, 1).try_cast("timestamp_ntz").alias("order_date"),
-        F.when(customer == "", None).otherwise(customer.try_cast("bigint"))
-        .alias("order_customer_id"),
-        field(p, 3).alias("order_status"))
+        "line_id", *order_fields())
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
@@ -180,22 +184,25 @@ def classify_item_lines(lines: DataFrame,
     return with_reason(parsed, item_line_reason(F.col("parts"), quantity_bits))
 
 
+def item_fields(money: str = "decimal(18,2)") -> list[Column]:
+    """The columns of an order line from the ``parts`` of its text."""
+    p = F.col("parts")
+    return [field(p, 0).try_cast("bigint").alias("order_item_id"),
+            field(p, 1).try_cast("bigint").alias("order_item_order_id"),
+            field(p, 2).try_cast("bigint").alias("order_item_product_id"),
+            field(p, 3).try_cast("int").alias("order_item_quantity"),
+            field(p, 4).try_cast(money).alias("order_item_subtotal"),
+            field(p, 5).try_cast(money).alias("order_item_product_price")]
+
+
 def parse_order_item_lines(lines: DataFrame, quantity_bits: int = 32,
                            money: str = "decimal(18,2)") -> DataFrame:
     """Typed item rows from the valid lines of the order_items extract. A
     valid quantity fits ``quantity_bits`` bits. A quantity or an amount beyond
     its column's type is NULL."""
-    p = F.col("parts")
     valid = classify_item_lines(lines, quantity_bits).where(
         F.col("reason").isNull())
-    return valid.select(
-        "line_id",
-        field(p, 0).try_cast("bigint").alias("order_item_id"),
-        field(p, 1).try_cast("bigint").alias("order_item_order_id"),
-        field(p, 2).try_cast("bigint").alias("order_item_product_id"),
-        field(p, 3).try_cast("int").alias("order_item_quantity"),
-        field(p, 4).try_cast(money).alias("order_item_subtotal"),
-        field(p, 5).try_cast(money).alias("order_item_product_price"))
+    return valid.select("line_id", *item_fields(money))
 
 
 def parse_order_item_lines_from(spark: SparkSession, base: str) -> DataFrame:
@@ -226,15 +233,20 @@ def classify_product_lines(lines: DataFrame) -> DataFrame:
     return with_reason(parsed, product_line_reason(F.col("parts")))
 
 
+def product_fields() -> list[Column]:
+    """The id and name of a product from the ``parts`` of its line."""
+    p = F.col("parts")
+    return [field(p, 0).try_cast("bigint").alias("product_id"),
+            field(p, 2).alias("product_name")]
+
+
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Product id and name from the valid lines of the products extract:
     quoted names may hold commas and doubled quotes, and any number of
     further fields is allowed."""
-    p = F.col("parts")
     return classify_product_lines(lines).where(F.col("reason").isNull()
-                                               ).select(
-        "line_id", field(p, 0).try_cast("bigint").alias("product_id"),
-        field(p, 2).alias("product_name"))
+                                               ).select("line_id",
+                                                        *product_fields())
 
 
 def parse_product_lines_from(spark: SparkSession, base: str) -> DataFrame:

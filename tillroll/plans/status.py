@@ -98,6 +98,12 @@ def current_version_path(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def next_version_path(spark: SparkSession, table: str) -> str:
+    """Folder for the next version, past any uncommitted one."""
+    number = max(_versions(spark, table), default=0) + 1
+    return posixpath.join(table, f"version={number:06d}")
+
+
 def read_versioned_orders(spark: SparkSession, table: str) -> DataFrame:
     path = current_version_path(spark, table)
     if path is None:
@@ -121,9 +127,7 @@ def merge_status_changes_into(spark: SparkSession, table: str,
             else read_versioned_orders(spark, table))
     if base is None:
         raise FileNotFoundError(f"{table} has no version and no seed")
-    existing = _versions(spark, table)
-    nxt = (existing[-1] + 1) if existing else 1
-    path = posixpath.join(table, f"version={nxt:06d}")
+    path = next_version_path(spark, table)
     merge_status_changes(base, log).write.mode("errorifexists").parquet(path)
     return path
 

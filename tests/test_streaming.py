@@ -175,3 +175,18 @@ def test_orders_come_together_in_any_order_of_arrival(spark, root):
         1: (True, 2, "100.10"), 2: (True, 3, "400.00"),
         3: (True, 1, "500.00"), 4: (True, 2, "0.30"), 5: (True, 1, "50.00"),
         6: (True, 2, "109.99"), 7: (True, 0, "0.00"), 8: (False, 1, "100.00")}
+
+
+def test_a_repeated_revenue_batch_counts_once(spark, root):
+    from tests.fixtures import shop
+    from tillroll.streaming.sinks import read_latest_batch, write_batch
+    t = shop(spark)
+    for batch, lines in enumerate(["order_item_id < 5", "order_item_id >= 5",
+                                   "order_item_id >= 5"]):
+        number = min(batch, 1)  # the second batch runs twice
+        earlier = read_latest_batch(spark, f"{root}/out",
+                                    live.DAILY_TOTALS_SCHEMA, before=number)
+        write_batch(live.add_lines(earlier, t["items"].where(lines),
+                                   t["orders"]), f"{root}/out", number)
+    got = rows(live.read_daily_totals(spark, f"{root}/out"))
+    assert got == rows(revenue.daily_revenue(t["orders"], t["items"]))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import ShopTables
 
+BASKETS_PER_TASK = 200_000
+
 
 def baskets(items: DataFrame) -> DataFrame:
     """One row per order id of the lines, with its distinct product ids.
@@ -33,10 +35,12 @@ def frequent_sets(basket_df: DataFrame, min_count: int) -> DataFrame:
     """Product sets contained in at least ``min_count`` baskets, with their
     basket count (``freq``) and items ascending."""
     # FP-growth reads the baskets several times (counts, frequent items,
-    # conditional trees): compute them once, spread over the cluster.
-    groups = max(basket_df.sparkSession.sparkContext.defaultParallelism, 1)
-    basket_df = materialise(basket_df.repartition(groups))
+    # conditional trees): compute them once. They are spread over all cores, and
+    # over more tasks as they grow.
+    basket_df = materialise(basket_df)
     n = basket_df.count()
+    groups = max(basket_df.sparkSession.sparkContext.defaultParallelism,
+                 n // BASKETS_PER_TASK)
     if n == 0 or min_count > n:
         return basket_df.sparkSession.createDataFrame(
             [], "items array<bigint>, freq bigint")
@@ -44,7 +48,7 @@ def frequent_sets(basket_df: DataFrame, min_count: int) -> DataFrame:
     # the count FP-growth derives from the support up past ``min_count``.
     support = max(min_count - 0.5, 0.0) / n
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
-                     numPartitions=groups).fit(basket_df)
+                     numPartitions=groups).fit(basket_df.repartition(groups))
     return (model.freqItemsets
             .where(F.col("freq") >= F.lit(min_count))
             .select(F.array_sort("items").alias("items"),

@@ -262,6 +262,9 @@ _FEED_RULES = {
     "products": product_line_reason,
 }
 
+# Columns of a refused line.
+REFUSED = ["line_id", "feed", "file_name", "line_no", "value", "reason"]
+
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH o AS (
   SELECT line_id, feed, file_name, line_no, string_split({CLEAN_LINE_SQL}, ',') AS p
@@ -298,10 +301,10 @@ FROM pr WHERE NOT (len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+')
 """
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank line of the three feeds with its ``reason`` (NULL when
-    valid), in one pass over the lines: each feed's rules apply to its own
-    lines, and lines of other feeds are left out."""
+def split_and_classify(lines: DataFrame) -> DataFrame:
+    """Every non-blank line of the three feeds with its fields as ``parts`` and
+    its ``reason`` (NULL when valid), in one pass over the lines: each feed's
+    rules apply to its own lines, and lines of other feeds are left out."""
     feed = F.col("feed")
     cleaned = cleaned_lines(lines.where(feed.isin(*_FEED_RULES)))
     parts = F.when(feed == "products", split_csv_fields(F.col("clean"))
@@ -312,8 +315,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         cond, value = feed == name, rule(F.col("parts"))
         reason = (F.when(cond, value) if reason is None
                   else reason.when(cond, value))
-    return with_reason(with_parts, reason).select(
-        "line_id", "feed", "file_name", "line_no", "value", "reason")
+    return with_reason(with_parts, reason).select(*REFUSED, "parts")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank line of the three feeds with its ``reason``."""
+    return split_and_classify(lines).select(*REFUSED)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

@@ -29,19 +29,19 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("blank_lines", T.LongType()),
 ])
 
+# The typed columns of each feed's table, from the fields of a line.
 FEED_TABLES = {
-    "orders": extracts.typed_order_lines,
-    "order_items": extracts.parse_order_item_lines,
-    "products": extracts.parse_product_lines,
+    "orders": extracts.order_fields,
+    "order_items": extracts.item_fields,
+    "products": extracts.product_fields,
 }
 
 
-def line_metrics(lines: DataFrame) -> DataFrame:
+def line_metrics(lines: DataFrame, classified: DataFrame) -> DataFrame:
     """Valid, quarantined and blank line counts per feed of a batch."""
-    classified = extracts.classify_lines(lines).select("feed", "reason")
     blanks = (lines.where(is_blank(clean_line("value")))
               .select("feed", F.lit("blank").alias("reason")))
-    kinds = classified.unionByName(blanks)
+    kinds = classified.select("feed", "reason").unionByName(blanks)
     return kinds.groupBy("feed").agg(
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
         F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank"))
@@ -51,20 +51,21 @@ def line_metrics(lines: DataFrame) -> DataFrame:
 
 def load_batch(lines: DataFrame, batch_id: int, tables_dir: str) -> None:
     """Write one batch of lines to the feed tables, the quarantine table and
-    the metrics table, each into the batch's own folder."""
-    lines.persist()
+    the metrics table, each into the batch's own folder. Lines are split and
+    checked once for all of them."""
+    classified = extracts.split_and_classify(lines).persist()
+    outputs = {feed: classified.where((F.col("feed") == feed)
+                                      & F.col("reason").isNull())
+               .select("line_id", *fields())
+               for feed, fields in FEED_TABLES.items()}
+    outputs["quarantine"] = classified.where(
+        F.col("reason").isNotNull()).select(*extracts.REFUSED)
+    outputs["_metrics"] = line_metrics(lines, classified)
     try:
-        for feed, parse in FEED_TABLES.items():
-            write_batch(parse(lines), posixpath.join(tables_dir, feed),
-                        batch_id)
-        quarantined = (extracts.classify_lines(lines)
-                       .where(F.col("reason").isNotNull()))
-        write_batch(quarantined, posixpath.join(tables_dir, "quarantine"),
-                    batch_id)
-        write_batch(line_metrics(lines), posixpath.join(tables_dir,
-                                                        "_metrics"), batch_id)
+        for table, rows in outputs.items():
+            write_batch(rows, posixpath.join(tables_dir, table), batch_id)
     finally:
-        lines.unpersist()
+        classified.unpersist()
 
 
 def start_line_ingest(spark: SparkSession, source_dir: str, tables_dir: str,

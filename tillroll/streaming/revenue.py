@@ -1,10 +1,10 @@
 """Settled daily revenue kept up to date while order lines stream in.
 
-Order lines arrive as files; the orders table is static. Each micro-batch
-joins its lines with the settled orders and adds them to per-day running
-sums held in the streaming state store (one entry per calendar day, a
-bound set by the calendar). After every batch the full, updated set of day
-totals is published as a new snapshot; readers take the newest one.
+Order lines arrive as files; the orders table is static. Each micro-batch reads
+only the orders in its own range of ids, joins them with its lines and adds the
+revenue to the day totals of the batch before. The result is published as a new
+snapshot; readers take the newest one. A batch repeated after a failure starts
+from the same earlier snapshot and replaces its own, so no line counts twice.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import calendar_date, exact_sum
-from tillroll.operators.joins import settled_orders
+from tillroll.functions.columns import exact_sum
+from tillroll.plans.revenue import daily_revenue_unsorted
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.sinks import read_latest_batch, write_batch
 
@@ -25,17 +25,15 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def daily_revenue_stream(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming aggregate of settled revenue per calendar day.
-
-    ``items`` is a streaming DataFrame of order lines, ``orders`` the static
-    orders table. Line rows count as stored; lines of unknown or unsettled
-    orders drop."""
-    settled = settled_orders(orders, "order_date")
-    lines = items.select("order_item_order_id", "order_item_subtotal").join(
-        settled, F.col("order_item_order_id") == F.col("order_id"))
-    return (lines.groupBy(calendar_date("order_date").alias("order_date"))
-            .agg(exact_sum("order_item_subtotal").alias("revenue")))
+def add_lines(totals: DataFrame, items: DataFrame,
+              orders: DataFrame) -> DataFrame:
+    """Day totals with the settled revenue of more order lines. Line rows count
+    as stored; lines of unknown or unsettled orders drop."""
+    first, last = items.agg(F.min("order_item_order_id"),
+                            F.max("order_item_order_id")).first()
+    near = orders.where(F.col("order_id").between(F.lit(first), F.lit(last)))
+    return (totals.unionByName(daily_revenue_unsorted(near, items))
+            .groupBy("order_date").agg(exact_sum("revenue").alias("revenue")))
 
 
 def start_daily_revenue(spark: SparkSession, items_dir: str,
@@ -44,17 +42,17 @@ def start_daily_revenue(spark: SparkSession, items_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the job over Parquet files of order lines landing in
     ``items_dir``. Every batch publishes the complete day totals to
-    ``output``; progress and the per-day sums live in ``checkpoint``."""
+    ``output``; progress is kept in ``checkpoint``."""
     reader = spark.readStream.schema(SCHEMAS["order_items"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = daily_revenue_stream(reader.parquet(items_dir), orders)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+    def publish(items: DataFrame, batch_id: int) -> None:
+        earlier = read_latest_batch(items.sparkSession, output,
+                                    DAILY_TOTALS_SCHEMA, before=batch_id)
+        write_batch(add_lines(earlier, items, orders), output, batch_id)
 
-    writer = (stream.writeStream.outputMode("complete")
-              .foreachBatch(publish)
+    writer = (reader.parquet(items_dir).writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="1 minute"))

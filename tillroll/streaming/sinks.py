@@ -45,10 +45,15 @@ def read_all_batches(spark: SparkSession, base: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_latest_batch(spark: SparkSession, base: str, schema) -> DataFrame:
-    """The newest committed batch: the current snapshot of a table that is
-    republished whole after every batch."""
-    paths = committed_batches(spark, base)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+def read_latest_batch(spark: SparkSession, base: str, schema,
+                      before: int | None = None) -> DataFrame:
+    """The newest committed batch, or the newest one below batch ``before``: the
+    current snapshot of a table that is republished whole after every batch."""
+    names = sorted((n for n in files.list_subfolders(spark, base)
+                    if n.startswith("batch_id=")), reverse=True)
+    for name in names:
+        path = posixpath.join(base, name)
+        if ((before is None or int(name.split("=")[1]) < before)
+                and files.has_success_marker(spark, path)):
+            return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

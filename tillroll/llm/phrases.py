@@ -17,6 +17,7 @@ reported are spelled. Counts travel as sorted arrays for ranges of hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -42,6 +43,8 @@ NO_LANGUAGE = "und"
 SLICE = 1 << 20  # bytes of text worked on at once
 TASK_PHRASES = 1 << 22  # phrases that a task holds before it adds them up
 PART_WORDS = 1 << 20  # words of the corpus for each range of phrase keys
+RECENT = 1 << 22  # phrases that a task remembers to have shown
+PORTIONS = (0, 1, 8, 64)  # where portions of the corpus begin, in 64ths
 COUNTS = "part bigint, length int, start int, phrases binary, counts binary"
 # Characters that end a piece; a phrase lies within one. A line break in their
 # place parts words as well.
@@ -93,7 +96,8 @@ def store_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     A row holds a slice of the corpus: ``keys`` and ``words`` are its different
     words, ``key_langs`` their languages as places in ``langs``, ``ids`` the
-    stream as places in ``keys``, and ``sizes`` the words of each language."""
+    stream as places in ``keys``, ``sizes`` the words of each language, and
+    ``draw`` a random number below 64."""
     def run(batches):
         turn = 0
         for batch in text_slices(batches, "text", SLICE):
@@ -112,9 +116,12 @@ def store_shards(docs: DataFrame, shards: int) -> DataFrame:
             spelled[known] = words.ids[number[known]]
             sizes = np.bincount(lang_of, np.diff(words.offsets),
                                 len(langs.dictionary)).astype(np.int64)
+            places = packed(ids.astype(np.int32))
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([turn % shards], pa.int32()),
-                "ids": pa.array([packed(ids.astype(np.int32))], pa.binary()),
+                "draw": pa.array([zlib.crc32(places) % PORTIONS[-1]],
+                                 pa.int32()),
+                "ids": pa.array([places], pa.binary()),
                 "keys": pa.array([packed(keys)], pa.binary()),
                 "key_langs": pa.array([packed(key_langs)], pa.binary()),
                 "words": one_list(words.spellings.take(
@@ -123,8 +130,8 @@ def store_shards(docs: DataFrame, shards: int) -> DataFrame:
                 "sizes": one_list(pa.array(sizes))})
             turn += 1
 
-    schema = ("shard int, ids binary, keys binary, key_langs binary, "
-              "words array<binary>, langs array<string>, sizes array<bigint>")
+    schema = ("shard int, draw int, ids binary, keys binary, "
+              "key_langs binary, words array<binary>, langs array<string>, sizes array<bigint>")
     path = work_path(docs.sparkSession, "word-streams")
     spoken(docs).mapInArrow(run, schema).write.partitionBy("shard") \
         .option("compression", "zstd").parquet(path)
@@ -283,14 +290,13 @@ def frequent_phrases(streams: DataFrame, least: int = LEAST_COUNT,
     return reduce(DataFrame.unionByName, done).select("phrase", "length", "n")
 
 
-def phrase_words(streams: DataFrame, frequent: DataFrame) -> DataFrame:
-    """phrase, lang, n and the keys of the ``words`` of every phrase of two
-    words or more in ``frequent``."""
-    longer = frequent.where("length > 1")
-    wanted = streams.sparkSession.sparkContext.broadcast(slots_of(longer))
+def show_phrases(streams: DataFrame, wanted: DataFrame) -> DataFrame:
+    """phrase, lang and the keys of the ``words`` of every phrase in ``wanted``
+    that occurs in ``streams``. Few of them come more than once from a task."""
+    slots = streams.sparkSession.sparkContext.broadcast(slots_of(wanted))
 
     def run(batches):
-        told = np.empty(0, np.uint64)  # phrases that this task has shown
+        shown = np.zeros(RECENT, np.uint64)  # the last phrase in each place
         for batch in batches:
             for row, (stream, ids, _) in enumerate(streams_in(batch)):
                 langs = batch.column("langs")[row].values
@@ -299,11 +305,12 @@ def phrase_words(streams: DataFrame, frequent: DataFrame) -> DataFrame:
                     if length == 1:
                         continue
                     at = np.flatnonzero(
-                        whole & wanted.value[keys & np.uint64(SLOTS - 1)])
+                        whole & slots.value[keys & np.uint64(SLOTS - 1)])
+                    place = keys[at] & np.uint64(RECENT - 1)
+                    at = at[shown[place] != keys[at]]
                     own, first = np.unique(keys[at], return_index=True)
-                    new = ~np.isin(own, told)
-                    own, at = own[new], at[first[new]]
-                    told = np.concatenate([told, own])
+                    at = at[first]
+                    shown[own & np.uint64(RECENT - 1)] = own
                     words = np.stack([stream[at + i] for i in range(length)], 1)
                     yield pa.RecordBatch.from_pydict({
                         "phrase": own.view(np.int64),
@@ -315,8 +322,25 @@ def phrase_words(streams: DataFrame, frequent: DataFrame) -> DataFrame:
 
     return (streams.select("ids", "keys", "key_langs", "langs")
             .mapInArrow(run, "phrase bigint, lang string, words array<bigint>")
-            .dropDuplicates(["phrase"])
-            .join(longer.select("phrase", "n"), "phrase"))
+            .dropDuplicates(["phrase"]))
+
+
+def phrase_words(streams: DataFrame, frequent: DataFrame) -> DataFrame:
+    """phrase, lang, n and the keys of the ``words`` of every phrase of two
+    words or more in ``frequent``.
+
+    One occurrence of each is enough. Most are met in a small portion of the
+    corpus, and the larger portions are searched only for the others, so that
+    frequent phrases are not sent by every task."""
+    missing = frequent.where("length > 1").select("phrase", "n")
+    found = []
+    for low, high in zip(PORTIONS, PORTIONS[1:]):
+        some = streams.where((F.col("draw") >= low) & (F.col("draw") < high))
+        merged = materialise(missing.join(show_phrases(some, missing),
+                                          "phrase", "left"))
+        found.append(merged.where(F.col("words").isNotNull()))
+        missing = merged.where(F.col("words").isNull()).select("phrase", "n")
+    return reduce(DataFrame.unionByName, found)
 
 
 def with_parts(phrases: DataFrame) -> DataFrame:
@@ -360,14 +384,15 @@ def spelled(streams: DataFrame, phrases: DataFrame) -> DataFrame:
         slots_of(places.select(F.col("key").alias("phrase"))))
 
     def run(batches):
-        told = np.empty(0, np.uint64)  # words that this task has spelled
+        told = np.zeros(RECENT, np.uint64)  # the last word in each place
         for batch in batches:
             for value, words in zip(batch.column("keys"),
                                     batch.column("words")):
                 keys = unpacked(value, np.uint64)
                 at = np.flatnonzero(wanted.value[keys & np.uint64(SLOTS - 1)]
-                                    & (keys != 0) & ~np.isin(keys, told))
-                told = np.concatenate([told, keys[at]])
+                                    & (told[keys & np.uint64(RECENT - 1)]
+                                       != keys))
+                told[keys[at] & np.uint64(RECENT - 1)] = keys[at]
                 yield pa.RecordBatch.from_pydict({
                     "key": keys[at].view(np.int64),
                     "word": words.values.take(pa.array(at))})

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, quality, toxicity
+from tillroll.llm import arrays, language, quality, toxicity
 from tillroll.llm.arrays import utf8
 
 SYLLABLES = {"aa": ["the", "ing", "wh", "sh", "ed", "on"],
@@ -59,10 +59,12 @@ def test_every_labelled_language_is_learned(spark):
     assert len(set(langs)) == 230 and len(langs) == 460
 
 
-def test_a_very_frequent_language_is_still_drawn(spark):
+def test_few_of_very_many_rows_are_still_drawn(spark):
     ids = spark.range(40_000_000).withColumnRenamed("id", "doc_id")
-    drawn = ids.where(language.is_drawn(F.lit(400_000_000), 3)).count()
+    drawn = ids.where(arrays.is_drawn(250, 400_000_000, 3)).count()
     assert 5 <= drawn <= 60
+    drawn = ids.where(arrays.is_drawn(1000, 4_000_000_000, 5)).count()
+    assert 1 <= drawn <= 30
 
 
 def test_messages_equal_the_plain_recurrence():

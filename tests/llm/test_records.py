@@ -1,5 +1,7 @@
 """Vector search against brute force and archives by round trip."""
 
+import pathlib
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,18 @@ def test_archives_round_trip(spark, scratch):
         3: 2, 4: 1}
 
 
+def test_a_partition_may_need_several_archives(spark, scratch):
+    pages = spark.range(40).selectExpr(
+        "id AS page_id", "'u' AS url", "repeat(cast(id AS string), 500) AS html")
+    folder = f"{scratch}/volumes"
+    assert warc.write_archives(pages.coalesce(1), f"file://{folder}",
+                               "2024-01-01T00:00:00Z", 0, 5000) == 40
+    assert len(list(pathlib.Path(folder).glob("*.warc.zst"))) >= 7
+    got = warc.read_archives(spark, f"file://{folder}").collect()
+    assert sorted(r.page_id for r in got) == list(range(40))
+    assert all(r.error is None for r in got)
+
+
 def test_damage_is_reported():
     date = "2024-01-01T00:00:00Z"
     raw = warc.record(7, "u", b"payload", None, date)

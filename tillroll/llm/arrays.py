@@ -17,7 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
@@ -155,6 +156,9 @@ def letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[keep], kept[offsets]
 
 
-def sample_share(wanted: int, available: int) -> int:
-    """Rows in a million that give about ``wanted`` of ``available`` rows."""
-    return 1_000_000 * wanted // max(available, wanted, 1)
+def is_drawn(wanted: int, count: Column | int, seed: int,
+             key: str = "doc_id") -> Column:
+    """Whether a row is one of about ``wanted`` of ``count`` rows, decided by
+    the 64-bit hash of its ``key``."""
+    place = F.xxhash64(key, F.lit(seed)) / F.lit(2.0 ** 64) + 0.5
+    return place * count < wanted

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (letters, map_texts, segment_sums, utf8,
-                                 words_of)
+from tillroll.llm.arrays import (is_drawn, letters, map_texts, segment_sums,
+                                 utf8, words_of)
 from tillroll.llm.quality import in_fold
 from tillroll.sources.tables import table_path
 
@@ -216,13 +216,6 @@ def fit_language(texts: list[str], langs: list[str], seed: int = 3,
     return model
 
 
-def is_drawn(count: Column, seed: int) -> Column:
-    """Whether a row is one of about PASSAGES_PER_LANGUAGE of ``count`` rows,
-    decided by the 64-bit hash of its doc_id."""
-    place = F.xxhash64("doc_id", F.lit(seed)) / F.lit(2.0 ** 64) + 0.5
-    return place * count < PASSAGES_PER_LANGUAGE
-
-
 def training_passages(docs: DataFrame, seed: int = 3,
                       ) -> tuple[list[str], list[str]]:
     """A bounded sample of passages with their languages: as many for a rare
@@ -233,7 +226,7 @@ def training_passages(docs: DataFrame, seed: int = 3,
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), room) + 1
     rows = (known.join(F.broadcast(counts), "lang")
-            .where(is_drawn(F.col("lang_rows"), seed))
+            .where(is_drawn(PASSAGES_PER_LANGUAGE, F.col("lang_rows"), seed))
             .select("lang", F.substring("text", place.cast("int"),
                                         F.lit(PASSAGE_CHARS)).alias("text"))
             .collect())

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (code_points, map_texts, segment_sums, utf8,
-                                 words_of)
+from tillroll.llm.arrays import (code_points, is_drawn, map_texts,
+                                 segment_sums, utf8, words_of)
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
 
@@ -144,21 +144,19 @@ def isotonic(scores: np.ndarray, labels: np.ndarray,
 
 def fit_quality(labelled: DataFrame, seed: int = 7, ridge: float = 1e-3,
                 width: float = 4.0) -> QualityModel:
-    """Fit on rows of (stats, label 0/1). A fifth of the rows is kept out of
+    """Fit on rows of (doc_id, stats, label 0/1). A fifth of the rows is kept out of
     the ridge fit and calibrates it. Without any labelled row every document
     scores 0.5."""
-    spread = F.xxhash64("stats")
+    spread = F.xxhash64("doc_id")
     labelled = labelled.select(
-        "stats", F.col("label").cast("double").alias("label"),
+        "doc_id", "stats", F.col("label").cast("double").alias("label"),
         (F.pmod(spread, F.lit(5)) == 0).alias("calibrate"))
     size = labelled.count()
     if not size:
         return QualityModel(*[np.zeros(0)] * 7)
     if size > MAX_TRAINING_ROWS:
-        share = int(1_000_000 * MAX_TRAINING_ROWS / size)
-        labelled = labelled.where(
-            F.pmod(F.xxhash64("stats", F.lit(seed)), F.lit(1_000_000)) < share)
-    labelled = materialise(labelled.repartition(FIT_PARTITIONS))
+        labelled = labelled.where(is_drawn(MAX_TRAINING_ROWS, size, seed))
+    labelled = materialise(labelled.drop("doc_id").repartition(FIT_PARTITIONS))
     width_in = len(labelled.select("stats").first()[0])
     moments = labelled.select(*(f(F.col("stats")[i]).alias(f"{k}{i}")
                                 for i in range(width_in)

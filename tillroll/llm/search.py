@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import is_drawn
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
 
@@ -122,9 +123,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             [], "query_id bigint, rank int, vec_id bigint, score bigint")
     size, count = first["n"], vectors.count()
     shards = -(-count // SHARD_ROWS)
-    share = F.lit(int(1_000_000 * SEED_ROWS / max(count, SEED_ROWS)))
-    sample = (vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(1)),
-                                   F.lit(1_000_000)) < share)
+    sample = (vectors.where(is_drawn(SEED_ROWS, count, 1, "vec_id"))
               .limit(2 * SEED_ROWS).toArrow().combine_chunks())
     seeds = np.zeros((0, size), np.float32), np.zeros(0, np.int64)
     if sample.num_rows:

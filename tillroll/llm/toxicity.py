@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (code_points, distinct, letters, map_texts,
-                                 mix64, sample_share, utf8, words_of)
+from tillroll.llm.arrays import (code_points, distinct, is_drawn, letters,
+                                 map_texts, mix64, utf8, words_of)
 from tillroll.llm.quality import in_fold
 from tillroll.sources.tables import table_path
 
@@ -283,11 +283,10 @@ def training_texts(docs: DataFrame, labels: DataFrame, seed: int = 5,
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"]
               for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, sample_share(
-        TOXIC_DOCUMENTS, counts.get(1, 0))).otherwise(sample_share(
-            CLEAN_DOCUMENTS, counts.get(0, 0)))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)),
-                                F.lit(1_000_000)) < share)
+    chosen = known.where(
+        F.when(F.col("toxic") == 1,
+               is_drawn(TOXIC_DOCUMENTS, counts.get(1, 0), seed))
+        .otherwise(is_drawn(CLEAN_DOCUMENTS, counts.get(0, 0), seed)))
     rows = (docs.select("doc_id", "text")
             .where(F.length("text").between(1, MAX_TRAINING_CHARS))
             .join(F.broadcast(chosen), "doc_id")  # bounded by the sample size

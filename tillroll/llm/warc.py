@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import re
 import struct
 import uuid
@@ -36,6 +37,7 @@ ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
 DICTIONARY_BYTES = 32 << 10
 DICTIONARY_SAMPLES = 64  # first pages of an archive that train its dictionary
 SAMPLE_BYTES = 16 << 10
+ARCHIVE_BYTES = 64 << 20  # of records, before compression
 LEVEL = 3
 REQUIRED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 _ID = re.compile(r"<urn:page:(-?\d*)>")
@@ -161,9 +163,11 @@ def parse(raw: bytes) -> dict:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str,
-                   min_bytes: int = 0) -> int:
-    """Write ``pages`` (page_id, url, html) as archives in ``folder``, one for
-    each partition, and return the number of records.
+                   min_bytes: int = 0,
+                   archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """Write ``pages`` (page_id, url, html) as archives in ``folder`` and return
+    the number of records. A partition begins a new archive after
+    ``archive_bytes`` of records, so that a reader can hold a whole one.
 
     Payloads of at least ``min_bytes`` are stored once. A null html is an
     empty payload. Repeated rows of the page that is the response are
@@ -181,7 +185,7 @@ def write_archives(pages: DataFrame, folder: str, date: str,
     marked = rows.join(shared, "content", "left").select(
         "page_id", "url", "payload",
         F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-        .alias("first"))
+        .alias("first")).sortWithinPartitions("page_id", "url", "payload")
 
     def run(batches):
         store, root = file_system(folder)
@@ -194,16 +198,22 @@ def write_archives(pages: DataFrame, folder: str, date: str,
                     count += 1
                     yield record(*row, date)
 
-        name = f"{root}/archive-{context.partitionId():06d}.warc.zst"
-        draft = f"{root}/_{uuid.uuid4().hex}"
-        parts = archive(records())
-        first = next(parts, None)
-        if first is not None:
+        def volume(first, others):
+            size = 0
+            for one in itertools.chain([first], others):
+                yield one
+                size += len(one)
+                if size >= archive_bytes:
+                    return
+
+        source = records()
+        for number, first in enumerate(source):  # each begins an archive
+            draft = f"{root}/_{uuid.uuid4().hex}"
             with store.open_output_stream(draft) as out:
-                out.write(first)
-                for part in parts:
+                for part in archive(volume(first, source)):
                     out.write(part)
-            store.move(draft, name)
+            store.move(draft, f"{root}/archive-{context.partitionId():06d}-"
+                              f"{number:04d}.warc.zst")
         yield pa.RecordBatch.from_pydict({"records": [count]})
 
     store, root = file_system(folder)

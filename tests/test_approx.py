@@ -68,3 +68,10 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_root):
             map(tuple, again.collect()), key=repr)
     # Every sampled row is an input row.
     assert sample.exceptAll(orders).count() == 0
+
+
+def test_sample_numbers_very_many_copies(spark):
+    orders = spark.range(20_000).selectExpr("7L AS order_id",
+                                            "'CLOSED' AS order_status")
+    assert order_plans.stratified_order_sample(orders, 1.0).count() == 20_000
+    assert 800 < order_plans.stratified_order_sample(orders, 0.05).count() < 1200

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.graph import connected_components, star_edges
 from tillroll.operators.ranking import top_n_with_ties
 from tillroll.operators.sequences import consecutive_pairs
+from tillroll.plans.quality import order_id_gaps
 
 
 def brute_pairs(rows):
@@ -113,3 +114,13 @@ def test_a_long_chain_is_one_component(spark):
     got = connected_components(edges)
     assert got.count() == 1001
     assert got.where("component != 0").count() == 0
+
+
+def test_gaps_between_dense_and_sparse_ids(spark):
+    ids = sorted({*range(-5, 900), *(10_000_000 * i for i in range(1, 700)),
+                  2 ** 60})
+    orders = spark.createDataFrame([(i,) for i in ids + ids[:9]],
+                                   "order_id long").repartition(7)
+    got = sorted(map(tuple, order_id_gaps(orders).collect()))
+    assert got == [(a + 1, b - 1, b - a - 1) for a, b in zip(ids, ids[1:])
+                   if b > a + 1]

@@ -297,14 +297,18 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01,
     Every row is kept independently with probability ``fraction``, which
     draws the same fraction from each status stratum without first listing the
     strata. The draw is a hash of the row's values, the number of its copy and
-    the seed, so the same rows give the same sample however they are stored."""
+    the seed, so the same rows give the same sample however they are stored. Copies are
+    numbered in blocks, so a row stored very often makes no huge array."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     draw = F.pmod(F.xxhash64(*orders.columns, "__copy", F.lit(seed)),
                   F.lit(1_000_000_007)) / 1_000_000_007
     return (orders.groupBy(*orders.columns).agg(F.count("*").alias("__copies"))
+            .withColumn("__block", F.explode(F.sequence(
+                F.lit(0), F.expr("(__copies - 1) div 4096"))))
             .withColumn("__copy", F.explode(F.sequence(
-                F.lit(1), F.col("__copies").cast("int"))))
+                F.col("__block") * 4096 + 1,
+                F.least("__copies", F.col("__block") * 4096 + 4096))))
             .where(draw < fraction).select(*orders.columns))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import strip_white
 from tillroll.operators.graph import connected_components, star_edges
+from tillroll.operators.lineage import materialise
 from tillroll.operators.sequences import consecutive_pairs
 from tillroll.sources.tables import SCHEMAS, SHOP_TABLES, ShopTables
 
@@ -151,16 +152,18 @@ FROM n WHERE nxt > order_id + 1
 """
 
 
-def order_id_gaps(orders: DataFrame, bucket_width: int = 1 << 20
-                  ) -> DataFrame:
+def order_id_gaps(orders: DataFrame) -> DataFrame:
     """Runs of order ids missing between the smallest and largest stored id.
 
-    Consecutive stored ids are paired by :func:`consecutive_pairs` over id
-    ranges of ``bucket_width``, so no single task sorts all ids."""
-    ids = orders.select("order_id").distinct()
-    pairs = consecutive_pairs(
-        ids, key=None, order_by=["order_id"], values=["order_id"],
-        bucket=F.floor(F.col("order_id") / F.lit(bucket_width)))
+    The ids are dealt into ranges of about equal numbers of ids, however dense
+    or sparse they are, and stored with the number of their range. Consecutive
+    ids are then paired within ranges by :func:`consecutive_pairs`; only the
+    ends of the ranges meet in one task."""
+    ids = materialise(orders.select("order_id").distinct()
+                      .repartitionByRange("order_id")
+                      .withColumn("range", F.spark_partition_id()))
+    pairs = consecutive_pairs(ids, key=None, order_by=["order_id"],
+                              values=["order_id"], bucket=F.col("range"))
     return (pairs.where(F.col("next_order_id") > F.col("prev_order_id") + 1)
             .select((F.col("prev_order_id") + 1).alias("gap_start"),
                     (F.col("next_order_id") - 1).alias("gap_end"),

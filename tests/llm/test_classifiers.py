@@ -43,6 +43,18 @@ def test_language_of_held_out_and_odd_texts(spark, model):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+@pytest.mark.parametrize("last", ["12", "--", "7!"])
+def test_last_word_of_a_batch_may_have_no_letter(last):
+    """It adds no feature and leaves those of the words before it alone."""
+    def features(*words):
+        return language.word_features(pa.array(words, pa.large_binary()))
+
+    for (got, offsets), (alone, before) in zip(features("abc", "d", last),
+                                               features("abc", "d")):
+        assert got.tolist() == alone.tolist()
+        assert offsets.tolist() == [*before, before[-1]]
+
+
 def test_switches_are_found_where_they_are(spark, model):
     rng = random.Random(3)
     text = " ".join([prose(rng, "aa", 40), prose(rng, "bb", 60)])

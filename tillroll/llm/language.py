@@ -62,7 +62,6 @@ def word_features(spellings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
     inner = np.ones(max(len(framed) - 2, 0), bool)
     inner[ends[:-1] - 2] = inner[ends[:-1] - 1] = False
-    inner[begins[sizes == 0]] = False
     kept = np.concatenate([[0], np.cumsum(inner)])
     trigrams = (bucket(packed(3)[inner], 0),
                 np.append(kept[begins], kept[-1]))

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import (lookup, mixing, near_duplicates, packing,
@@ -93,6 +94,42 @@ def test_repeated_passages(docs):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_more_text_makes_more_groups_not_larger_ones(docs, monkeypatch):
+    def spans():
+        return {r.doc_id: r["__spans"]
+                for r in suffixes.repeated_spans(docs).collect()}
+
+    few, want = suffixes.group_count(docs), spans()
+    monkeypatch.setattr(suffixes, "GROUP_BYTES", 1000)
+    size = sum(len((r.text or "").encode()) for r in docs.collect())
+    assert suffixes.group_count(docs) == -(-size // 1000) > few
+    assert spans() == want
+
+
+def test_passages_of_many_anchors_are_compared_in_portions(monkeypatch):
+    rng = np.random.default_rng(9)
+    passages, anchors = [], []
+    for anchor in range(40):
+        shared = rng.integers(97, 123, 55, np.uint8).tobytes()
+        passages += [shared + b"a", b"b" + shared, b"c" + shared + b"d"]
+        anchors += [anchor] * 3
+    order = rng.permutation(len(passages))
+    strings = pa.array([passages[i] for i in order], pa.large_binary())
+    ids, anchors = rng.permutation(len(passages)), np.array(anchors)[order]
+    want = set(zip(*suffixes.repeated_windows(strings, ids)))
+    merged, sizes = suffixes.merged_intervals, []
+
+    def watched(shards):
+        sizes.append(sum(map(len, shards)))
+        return merged(shards)
+
+    monkeypatch.setattr(suffixes, "merged_intervals", watched)
+    monkeypatch.setattr(suffixes, "MERGED_BYTES", 1000)
+    found = list(zip(*suffixes.repeated_by_anchor(strings, ids, anchors)))
+    assert len(found) == len(set(found)) and set(found) == want
+    assert len(want) == 40 * 2 * 6 and max(sizes) < 1300 and len(sizes) > 6
+
+
 @pytest.mark.parametrize("depth", [8, 10])
 def test_merged_order_of_several_shards(depth):
     rng = np.random.default_rng(8)

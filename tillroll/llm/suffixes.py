@@ -41,6 +41,8 @@ GRAM = 24
 BLOCK = 1 << 16  # windows worked on at a time, to stay in the processor cache
 SHARDS = 4  # merged at once in a task, none smaller than SHARD_BYTES
 SHARD_BYTES = 1 << 16
+MERGED_BYTES = 1 << 20  # passages compared at once, whole anchors
+GROUP_BYTES = 32 << 20  # text for each group of anchors
 END = 255  # ends a string; no UTF-8 text holds this byte
 
 
@@ -188,6 +190,27 @@ def repeated_windows(passages: pa.Array, doc_ids: np.ndarray,
     return passage[again], offset[again]
 
 
+def repeated_by_anchor(passages: pa.Array, doc_ids: np.ndarray,
+                       anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`repeated_windows`, for passages of many anchors. Equal windows
+    have equal anchors, so a few anchors at a time are compared."""
+    order = np.argsort(anchors, kind="stable")
+    anchors = anchors[order]
+    sizes = pc.binary_length(passages).to_numpy()[order]
+    begins = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    before = np.append(0, np.cumsum(sizes))
+    found, low = [], 0
+    while low < len(begins):
+        high = max(low + 1, int(np.searchsorted(
+            before[begins], before[begins[low]] + MERGED_BYTES)))
+        some = order[begins[low]:begins[high] if high < len(begins) else None]
+        which, offset = repeated_windows(passages.take(pa.array(some)),
+                                         doc_ids[some])
+        found.append((some[which], offset))
+        low = high
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _packed(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     """The different keys in order, and for each key one binary of its values
     of every column. ``keys`` are sorted."""
@@ -440,8 +463,9 @@ def _compare_passages(table: pa.Table, parts: int) -> pa.Table:
     several = np.flatnonzero(pd.Series(anchor[lead[places[:-1]]])
                              .duplicated(keep=False))
     if len(several):
-        which, offset = repeated_windows(strings.take(pa.array(several)),
-                                         least[several])
+        which, offset = repeated_by_anchor(
+            strings.take(pa.array(several)), least[several],
+            anchor[lead[places[several]]])
         # The first document may hold the passage at several places.
         which = several[which]
         times = places[which + 1] - places[which]
@@ -458,6 +482,14 @@ def removed_spans(packed: bytes | None) -> np.ndarray:
     return np.frombuffer(packed or b"", np.int64).reshape(-1, 2)
 
 
+def group_count(docs: DataFrame) -> int:
+    """Into how many groups anchors and texts are dealt. A task holds one group
+    at a time, so their number grows with the text and their size does not."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+               -(-size // GROUP_BYTES))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a column ``__spans``: the byte ranges of
     ``text``, as pairs of 64-bit integers, covered by 50-byte strings that
@@ -467,7 +499,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     A null id comes before all others. Repeated rows are cut alike and not
     because of each other. A null text is empty. The texts are shuffled once;
     both joins read the same shuffle."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = group_count(docs)
     least = -2 ** 63
     rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     anchors = (_anchors(rows, buckets).groupBy("bucket")

@@ -130,6 +130,32 @@ def test_passages_of_many_anchors_are_compared_in_portions(monkeypatch):
     assert len(want) == 40 * 2 * 6 and max(sizes) < 1300 and len(sizes) > 6
 
 
+def test_passages_of_one_common_anchor_are_compared_in_portions(monkeypatch):
+    rng = np.random.default_rng(4)
+    anchor = b"the same twenty-four byt"
+    # Made-up surroundings: some agree on one side or nearly on both.
+    sides = [rng.integers(97, 100, 26, np.uint8).tobytes() for _ in range(30)]
+    passages = sorted({
+        sides[a][b:] + anchor + sides[c][:26 - d]
+        for a, b, c, d in zip(*(rng.integers(0, n, 600)
+                                for n in (30, 9, 30, 9)))})
+    strings = pa.array(passages, pa.large_binary())
+    ids = rng.integers(0, 300, len(passages))
+    want = set(zip(*suffixes.repeated_windows(strings, ids)))
+    merged, sizes = suffixes.merged_intervals, []
+
+    def watched(shards):
+        sizes.append(sum(map(len, shards)))
+        return merged(shards)
+
+    monkeypatch.setattr(suffixes, "merged_intervals", watched)
+    monkeypatch.setattr(suffixes, "MERGED_BYTES", 4000)
+    found = set(zip(*suffixes.repeated_by_anchor(
+        strings, ids, np.zeros(len(passages), np.int64))))
+    assert found == want and want
+    assert max(sizes) < 5000 < sum(map(len, passages))
+
+
 @pytest.mark.parametrize("depth", [8, 10])
 def test_merged_order_of_several_shards(depth):
     rng = np.random.default_rng(8)

@@ -47,16 +47,17 @@ END = 255  # ends a string; no UTF-8 text holds this byte
 
 
 def anchored_windows(data: np.ndarray, offsets: np.ndarray,
-                     ) -> tuple[np.ndarray, ...]:
+                     size: int = GRAM) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: (text, first window,
-    last window, anchor's hash). Texts under 50 bytes have none."""
+    last window, anchor's hash). Texts under 50 bytes have none. Anchors have
+    ``size`` bytes, a multiple of eight."""
     none = np.empty(0, np.int64)
     windows = len(data) - LENGTH + 1
     if windows < 1:
         return none, none, none, none.astype(np.uint64)
     data = np.ascontiguousarray(data)
     anchor = np.concatenate([
-        low + _anchor_places(data[low:low + BLOCK + LENGTH - 1])
+        low + _anchor_places(data[low:low + BLOCK + LENGTH - 1], size)
         for low in range(0, windows, BLOCK)])
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32),
                      np.diff(offsets))[:windows]
@@ -68,7 +69,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray,
                       offsets[1:][text] - LENGTH)
     inside = last >= first  # windows that cross into the next text are none
     text, first, last = text[inside], first[inside], last[inside]
-    grams = data[anchor[first][:, None] + np.arange(GRAM)].view(np.uint64)
+    grams = data[anchor[first][:, None] + np.arange(size)].view(np.uint64)
     return text, first, last, mix64(_mixed_gram(grams.T))
 
 
@@ -80,15 +81,15 @@ def _mixed_gram(words: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _anchor_places(data: np.ndarray) -> np.ndarray:
+def _anchor_places(data: np.ndarray, size: int) -> np.ndarray:
     """Where in ``data`` the anchor of every window is."""
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-    count = len(data) - GRAM + 1
-    gram = _mixed_gram([eight[k:k + count] for k in range(0, GRAM, 8)])
+    count = len(data) - size + 1
+    gram = _mixed_gram([eight[k:k + count] for k in range(0, size, 8)])
     # The low six bits say how far the gram is from the window's start, so of
     # equal hashes the first one wins.
     low = (gram >> np.uint64(32)).astype(np.uint32) & np.uint32(2 ** 32 - 64)
-    width, grams = 1, LENGTH - GRAM + 1
+    width, grams = 1, LENGTH - size + 1
     while width < grams:
         step = min(width, grams - width)
         low = np.minimum(low[:-step], low[step:] + np.uint32(step))
@@ -191,26 +192,94 @@ def repeated_windows(passages: pa.Array, doc_ids: np.ndarray,
 
 
 def repeated_by_anchor(passages: pa.Array, doc_ids: np.ndarray,
-                       anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As :func:`repeated_windows`, for passages of many anchors. Equal windows
-    have equal anchors, so a few anchors at a time are compared."""
+                       anchors: np.ndarray, size: int = GRAM,
+                       ) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`repeated_windows`, for passages of many anchors of ``size``
+    bytes. Equal windows have equal anchors, so a few anchors at a time are
+    compared. An anchor with more passages than that is told apart further by
+    longer anchors."""
     order = np.argsort(anchors, kind="stable")
     anchors = anchors[order]
-    sizes = pc.binary_length(passages).to_numpy()[order]
     begins = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-    before = np.append(0, np.cumsum(sizes))
+    begins = np.append(begins, len(order))
+    before = np.append(0, np.cumsum(
+        pc.binary_length(passages).to_numpy()[order]))[begins]
     found, low = [], 0
-    while low < len(begins):
+    while low < len(before) - 1:
         high = max(low + 1, int(np.searchsorted(
-            before[begins], before[begins[low]] + MERGED_BYTES)))
-        some = order[begins[low]:begins[high] if high < len(begins) else None]
-        which, offset = repeated_windows(passages.take(pa.array(some)),
-                                         doc_ids[some])
+            before, before[low] + MERGED_BYTES, "right")) - 1)
+        some = order[begins[low]:begins[high]]
+        portion = passages.take(pa.array(some)), doc_ids[some]
+        if before[high] - before[low] > MERGED_BYTES and size + 8 < LENGTH:
+            which, offset = _repeated_by_longer_anchor(*portion, size + 8)
+        else:
+            which, offset = repeated_windows(*portion)
         found.append((some[which], offset))
         low = high
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _repeated_by_longer_anchor(passages: pa.Array, doc_ids: np.ndarray,
+                               size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`repeated_windows`, comparing only windows that share an anchor
+    of ``size`` bytes."""
+    runs, done = [], 0
+    for batch in text_slices([pa.record_batch([passages], ["text"])], "text",
+                             MERGED_BYTES):
+        data, offsets = utf8(batch.column("text"))
+        text, first, last, anchor = anchored_windows(data, offsets, size)
+        runs.append((text + done, first - offsets[text], last - first + LENGTH,
+                     anchor))
+        done += batch.num_rows
+    text, start, sizes, anchor = map(np.concatenate, zip(*runs))
+    shared = pd.Series(anchor).duplicated(keep=False).to_numpy()
+    text, start, sizes, anchor = (x[shared] for x in
+                                  (text, start, sizes, anchor))
+    data, offsets = utf8(passages)
+    portions = int(sizes.sum()) // (4 * MERGED_BYTES) + 1
+    portion = anchor % np.uint64(portions)
+    found = []
+    for number in range(portions):
+        some = np.flatnonzero(portion == number)
+        which, begin, end = repeated_parts(
+            data[_ranges(offsets[text[some]] + start[some], sizes[some])],
+            sizes[some], doc_ids[text[some]], anchor[some], size)
+        windows = end - begin - LENGTH + 1
+        found.append((np.repeat(text[some[which]], windows),
+                      _ranges(start[some[which]] + begin, windows)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def repeated_parts(data: np.ndarray, sizes: np.ndarray, doc_ids: np.ndarray,
+                   anchors: np.ndarray, size: int = GRAM,
+                   ) -> tuple[np.ndarray, ...]:
+    """Of passages laid end to end in ``data``, each with its document and its
+    anchor of ``size`` bytes, what also occurs in a smaller document: (passage,
+    begin, end)."""
+    passage, strings = distinct(data, sizes)
+    least = _least(passage, doc_ids)
+    # Documents after the first with the very same passage lose all of it.
+    again = np.flatnonzero(doc_ids > least[passage])
+    found = [(again, np.zeros(len(again), np.int64), sizes[again])]
+    # The others are compared where an anchor stands in different passages.
+    lead = np.flatnonzero(doc_ids == least[passage])
+    lead = lead[np.argsort(passage[lead], kind="stable")]
+    places = np.searchsorted(passage[lead], np.arange(len(least) + 1))
+    several = np.flatnonzero(pd.Series(anchors[lead[places[:-1]]])
+                             .duplicated(keep=False))
+    if len(several):
+        which, offset = repeated_by_anchor(
+            strings.take(pa.array(several)), least[several],
+            anchors[lead[places[several]]], size)
+        # The first document may hold the passage at several places.
+        which = several[which]
+        times = places[which + 1] - places[which]
+        begin = np.repeat(offset, times)
+        found.append((lead[_ranges(places[which], times)], begin,
+                      begin + LENGTH))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _packed(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     """The different keys in order, and for each key one binary of its values
     of every column. ``keys`` are sorted."""
@@ -450,29 +519,10 @@ def _compare_passages(table: pa.Table, parts: int) -> pa.Table:
     row, doc, counts = _decompressed(table.column("owners"), np.int64) \
         .reshape(-1, 3).T
     row, doc = np.repeat(row, counts), np.repeat(doc, counts)
-    passage, strings = distinct(
-        _decompressed(table.column("text"), np.uint8), sizes)
-    least = _least(passage, doc)
-    # Documents after the first with the very same passage lose all of it.
-    again = np.flatnonzero(doc > least[passage])
-    found = [(row[again], start[again], start[again] + sizes[again])]
-    # The others are compared where an anchor stands in different passages.
-    lead = np.flatnonzero(doc == least[passage])
-    lead = lead[np.argsort(passage[lead], kind="stable")]
-    places = np.searchsorted(passage[lead], np.arange(len(least) + 1))
-    several = np.flatnonzero(pd.Series(anchor[lead[places[:-1]]])
-                             .duplicated(keep=False))
-    if len(several):
-        which, offset = repeated_by_anchor(
-            strings.take(pa.array(several)), least[several],
-            anchor[lead[places[several]]])
-        # The first document may hold the passage at several places.
-        which = several[which]
-        times = places[which + 1] - places[which]
-        first = lead[_ranges(places[which], times)]
-        begin = start[first] + np.repeat(offset, times)
-        found.append((row[first], begin, begin + LENGTH))
-    part, row, spans = _parted(*map(np.concatenate, zip(*found)), parts)
+    passage, begin, end = repeated_parts(
+        _decompressed(table.column("text"), np.uint8), sizes, doc, anchor)
+    part, row, spans = _parted(row[passage], start[passage] + begin,
+                               start[passage] + end, parts)
     return pa.concat_tables([own, pa.table({
         "part": part.cast(pa.int32()), "rows": row, "spans": spans})])
 

@@ -67,3 +67,26 @@ def test_collocations_equal_a_full_count(spark, rows, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert phrases.collocations(docs).count() == 0
+
+
+def test_slots_take_as_many_jobs_for_any_number_of_partitions(spark):
+    names = ["spark.sql.shuffle.partitions",
+             "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    tracker = spark.sparkContext.statusTracker()
+    keys = spark.range(-50, 5000).selectExpr("id * 40000 as phrase")
+
+    def jobs(partitions):
+        spark.conf.set(names[0], partitions)
+        known = set(tracker.getJobIdsForGroup(None))
+        found = phrases.slots_of(keys)
+        assert found.sum() == len({r.phrase % phrases.SLOTS
+                                   for r in keys.collect()})
+        return len(set(tracker.getJobIdsForGroup(None)) - known)
+
+    try:
+        spark.conf.set(names[1], "false")
+        assert jobs(40) == jobs(2)
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)

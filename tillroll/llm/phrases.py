@@ -24,6 +24,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,6 +164,17 @@ def phrases_in(stream: np.ndarray, longest: int = LONGEST,
         whole = whole[:-1] & (stream[length:] != 0)
 
 
+def share_slots(spark: SparkSession, slots: np.ndarray) -> Broadcast:
+    """Send a table of slots to all tasks. Most slots are alike, so it is
+    compressed: every executor stores what is sent on its disk."""
+    return spark.sparkContext.broadcast(zstandard.compress(slots.tobytes()))
+
+
+def shared_slots(shared: Broadcast, kind: type) -> np.ndarray:
+    """The table that ``share_slots`` has sent."""
+    return np.frombuffer(zstandard.decompress(shared.value), kind)
+
+
 def active_phrases(stream: np.ndarray, since: np.ndarray, step: int,
                    shards: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """(length, start, keys) of the phrases that are counted in this step:
@@ -192,11 +205,12 @@ def scan_shard(streams: DataFrame, since, step: int, shards: int,
                                 np.split(counts, cuts[1:]))})
 
     def run(batches):
+        begun = shared_slots(since, np.uint8)
         found, size = defaultdict(list), 0
         for batch in batches:
             for stream, _, _ in streams_in(batch):
                 for length, start, keys in active_phrases(
-                        stream, since.value, step, shards):
+                        stream, begun, step, shards):
                     found[length, start].append(keys)
                     size += len(keys)
                 if size > TASK_PHRASES:
@@ -248,13 +262,13 @@ def merge_counts(counts: DataFrame, least: int, last_start: int) -> DataFrame:
 
 def slots_of(phrases: DataFrame) -> np.ndarray:
     """Which hash slots hold one of ``phrases``. What reaches the driver is a
-    bitmap of fixed size."""
+    bitmap of fixed size, fetched in one job."""
     slot = F.pmod("phrase", F.lit(SLOTS))
     found = np.zeros(SLOTS, bool)
     wide = 1 << 15  # bits of one bitmap
     for row in (phrases.groupBy(F.floor(slot / wide).alias("part"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(
-                    slot + 1)).alias("bits"))).toLocalIterator():
+                    slot + 1)).alias("bits"))).collect():
         bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8),
                              bitorder="little")
         found[row["part"] * wide:(row["part"] + 1) * wide] = bits
@@ -273,7 +287,7 @@ def frequent_phrases(streams: DataFrame, least: int = LEAST_COUNT,
     counted, done = None, []
     while step == 0 or (since[since != NEVER] + shards > step).any() \
             or step < shards:
-        shared = spark.sparkContext.broadcast(since)
+        shared = share_slots(spark, since)
         seen = scan_shard(streams, shared, step, shards, parts)
         if counted is not None:
             seen = seen.unionByName(counted)
@@ -293,9 +307,10 @@ def frequent_phrases(streams: DataFrame, least: int = LEAST_COUNT,
 def show_phrases(streams: DataFrame, wanted: DataFrame) -> DataFrame:
     """phrase, lang and the keys of the ``words`` of every phrase in ``wanted``
     that occurs in ``streams``. Few of them come more than once from a task."""
-    slots = streams.sparkSession.sparkContext.broadcast(slots_of(wanted))
+    shared = share_slots(streams.sparkSession, slots_of(wanted))
 
     def run(batches):
+        slots = shared_slots(shared, bool)
         shown = np.zeros(RECENT, np.uint64)  # the last phrase in each place
         for batch in batches:
             for row, (stream, ids, _) in enumerate(streams_in(batch)):
@@ -305,7 +320,7 @@ def show_phrases(streams: DataFrame, wanted: DataFrame) -> DataFrame:
                     if length == 1:
                         continue
                     at = np.flatnonzero(
-                        whole & slots.value[keys & np.uint64(SLOTS - 1)])
+                        whole & slots[keys & np.uint64(SLOTS - 1)])
                     place = keys[at] & np.uint64(RECENT - 1)
                     at = at[shown[place] != keys[at]]
                     own, first = np.unique(keys[at], return_index=True)
@@ -380,16 +395,17 @@ def with_parts(phrases: DataFrame) -> DataFrame:
 def spelled(streams: DataFrame, phrases: DataFrame) -> DataFrame:
     """phrase and its ``text`` for every row of ``phrases`` (phrase, words)."""
     places = phrases.select("phrase", F.posexplode("words").alias("at", "key"))
-    wanted = streams.sparkSession.sparkContext.broadcast(
-        slots_of(places.select(F.col("key").alias("phrase"))))
+    shared = share_slots(streams.sparkSession, slots_of(
+        places.select(F.col("key").alias("phrase"))))
 
     def run(batches):
+        wanted = shared_slots(shared, bool)
         told = np.zeros(RECENT, np.uint64)  # the last word in each place
         for batch in batches:
             for value, words in zip(batch.column("keys"),
                                     batch.column("words")):
                 keys = unpacked(value, np.uint64)
-                at = np.flatnonzero(wanted.value[keys & np.uint64(SLOTS - 1)]
+                at = np.flatnonzero(wanted[keys & np.uint64(SLOTS - 1)]
                                     & (told[keys & np.uint64(RECENT - 1)]
                                        != keys))
                 told[keys[at] & np.uint64(RECENT - 1)] = keys[at]

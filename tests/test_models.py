@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import loyalty, models
 from tillroll.plans.customers import customer_recency_frequency_monetary
-from tillroll.sources.tables import ShopTables
+from tillroll.sources.tables import SCHEMAS, ShopTables
+
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +45,54 @@ def test_fraud_scores_rank_held_out_orders(spark, shop):
     assert again.count() == labels.count()
 
 
+def test_order_features_shuffle_lines_by_order_alone(spark):
+    """Products are counted without a second shuffle by order and product."""
+    orders = spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, 2), 5, " suspected_fraud"),
+         (1, dt.datetime(2023, 1, 2), 5, "PENDING"),
+         (2, dt.datetime(2023, 1, 3, 9, 30), None, None)],
+        SCHEMAS["shop_orders"])
+    items = spark.createDataFrame(
+        [(1, 1, 7, 2, Decimal("20.10"), Decimal("10.05")),
+         (2, 1, 7, -1, Decimal("-10.05"), Decimal("10.05")),
+         (3, 1, 8, 3, Decimal("1.00"), Decimal("0.07")),
+         (4, 1, None, None, None, None)],
+        SCHEMAS["order_items"])
+    feats = models.order_features(orders, items)
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(feats))
+    assert keys and all("," not in k for k in keys)
+    one, two = feats.orderBy("order_id").collect()
+    assert [one[c] for c in models.FRAUD_FEATURES] == [
+        4, 2, 11.05, 4, 3, 10.05, pytest.approx(20.17 / 3), 1, 1, 1,
+        2, 0, 0, 2, 1, 1]
+    assert [two[c] for c in models.FRAUD_FEATURES] == [
+        0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 1, 9, 3, 0, 0]
+    assert (one["label"], two["label"]) == (1.0, 0.0)
+
+
+def test_many_training_orders_are_dealt_out_evenly(shop, monkeypatch):
+    dealt = []
+    fit = models.GBTClassifier.fit
+
+    def watched(self, examples):
+        dealt.extend(r["count"] for r in examples.groupBy(
+            F.spark_partition_id()).count().collect())
+        return fit(self, examples)
+
+    monkeypatch.setattr(models.GBTClassifier, "fit", watched)
+    monkeypatch.setattr(models, "ORDERS_PER_TASK", 1000)
+    feats = models.order_features(shop.orders, shop.items).cache()
+    model = models.train_fraud_model(feats)
+    cores = feats.sparkSession.sparkContext.defaultParallelism
+    assert len(dealt) % cores == 0 and max(dealt) <= 1.1 * min(dealt)
+    assert sum(dealt) == feats.count()
+    scored = models.score_orders(model, feats).join(
+        feats.select("order_id", "label"), "order_id")
+    assert BinaryClassificationEvaluator(
+        rawPredictionCol="fraud_score",
+        labelCol="label").evaluate(scored) >= 0.75
+
+
 def test_segments_assign_each_customer_its_nearest_centre(shop):
     seg = models.customer_segments(shop.orders, shop.items, k=4)
     rfm = customer_recency_frequency_monetary(shop.orders, shop.items)

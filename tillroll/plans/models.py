@@ -15,14 +15,16 @@ training and scoring scale out with the cluster:
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import clean_status
@@ -43,26 +45,47 @@ FRAUD_FEATURES = [
     "midnight", "customer_orders",
 ]
 
+# Orders that one training task reads again and again while trees grow.
+ORDERS_PER_TASK = 500_000
+
+def _cents(money: str) -> Column:
+    """An amount in whole cents, as a double: sums are exact up to 90 trillion
+    and take a fraction of the time that decimal sums take."""
+    return F.rint(F.col(money).cast("double") * 100)
+
+
+def basket_features(items: DataFrame) -> DataFrame:
+    """One row per order id with lines: sizes, amounts and oddities.
+
+    Lines are dealt out by order once; products are then counted where the
+    order's lines are, without a shuffle by order and product."""
+    lines = items.select(
+        F.col("order_item_order_id").alias("order_id"),
+        F.col("order_item_product_id").alias("product"),
+        F.col("order_item_quantity").alias("quantity"),
+        _cents("order_item_subtotal").alias("subtotal"),
+        _cents("order_item_product_price").alias("price"),
+        (F.col("order_item_subtotal") != F.col("order_item_quantity")
+         * F.col("order_item_product_price")).alias("mismatched"))
+    return lines.repartition("order_id").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("product").alias("distinct_products"),
+        (F.sum("subtotal") / 100).alias("total"),
+        F.sum("quantity").cast("double").alias("units"),
+        F.max("quantity").cast("double").alias("max_quantity"),
+        (F.max("price") / 100).alias("max_price"),
+        (F.avg("price") / 100).alias("mean_price"),
+        F.count_if("mismatched").alias("mismatched_lines"),
+        F.count_if(F.col("quantity") < 0).alias("returned_lines"),
+        F.count_if(F.col("quantity").isNull() | F.col("subtotal").isNull())
+        .alias("null_lines"))
+
 
 def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per distinct order id: basket and order features (never the
     status), its first order date and its fraud label."""
-    basket = items.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_item_product_id").alias("distinct_products"),
-        F.sum("order_item_subtotal").cast("double").alias("total"),
-        F.sum("order_item_quantity").cast("double").alias("units"),
-        F.max("order_item_quantity").cast("double").alias("max_quantity"),
-        F.max("order_item_product_price").cast("double").alias("max_price"),
-        F.avg("order_item_product_price").cast("double").alias("mean_price"),
-        F.count_if(F.col("order_item_subtotal")
-                   != F.col("order_item_quantity")
-                   * F.col("order_item_product_price"))
-        .alias("mismatched_lines"),
-        F.count_if(F.col("order_item_quantity") < 0).alias("returned_lines"),
-        F.count_if(F.col("order_item_quantity").isNull()
-                   | F.col("order_item_subtotal").isNull())
-        .alias("null_lines"))
+    # Grouping after the shuffle spares a first pass that merges next to nothing.
+    orders = orders.repartition("order_id")
     header = orders.groupBy("order_id").agg(
         F.min("order_date").alias("first_date"),
         F.count(F.lit(1)).alias("copies"),
@@ -75,7 +98,7 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(F.count_distinct("order_id")
                          .alias("customer_orders")))
-    feats = (header.join(basket, "order_id", "left")
+    feats = (header.join(basket_features(items), "order_id", "left")
              .join(per_customer, "customer_id", "left")
              .withColumn("hour", F.hour("first_date"))
              .withColumn("weekday", F.dayofweek("first_date"))
@@ -88,13 +111,32 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def train_fraud_model(features: DataFrame, seed: int = 7) -> PipelineModel:
-    """Fit gradient-boosted trees on labelled order features."""
+    """Fit gradient-boosted trees on labelled order features.
+
+    Every level of every tree is a pass over all orders, as slow as its
+    slowest task. The orders are therefore assembled once and kept on disk
+    while trees grow; more than one task's worth is dealt out evenly, in a
+    multiple of the cluster's cores. Dealt orders are sorted because boosting
+    pairs each order with its error by position, which must hold when a lost
+    part is computed again."""
     assembler = VectorAssembler(inputCols=FRAUD_FEATURES,
                                 outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features",
                         maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(features)
+    examples = assembler.transform(features).select(
+        "order_id", "features", "label")
+    count = features.count()
+    if count > ORDERS_PER_TASK:
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(count / (cores * ORDERS_PER_TASK))
+        examples = (examples.repartition(cores * waves)
+                    .sortWithinPartitions("order_id"))
+    examples = examples.persist(StorageLevel.DISK_ONLY)
+    try:
+        return PipelineModel(stages=[assembler, gbt.fit(examples)])
+    finally:
+        examples.unpersist()
 
 
 def score_orders(model: PipelineModel, features: DataFrame) -> DataFrame:

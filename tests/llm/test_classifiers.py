@@ -2,6 +2,8 @@
 texts and insults here are made up for the tests."""
 
 import random
+import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -150,3 +152,19 @@ def test_quality_without_labels_scores_a_half(spark):
 def test_statistics_of_empty_texts_are_finite():
     stats = quality.document_statistics(*utf8(pa.array([None, "", "a", " "])))
     assert stats.shape[0] == 4 and np.isfinite(stats).all()
+
+
+def test_quality_statistics_take_bounded_memory(spark):
+    docs = mock.MagicMock()
+    quality.statistics_table(docs)
+    run = docs.select.return_value.mapInArrow.call_args.args[0]
+    # Made-up texts, 6 MB in one batch.
+    batch = pa.record_batch([pa.array(range(3000)),
+                             pa.array(["Some words. " * 170] * 3000)],
+                            ["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in run([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 3000
+    assert peak < 120e6

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -338,6 +339,35 @@ def test_tokens_of_words_with_signs():
     assert zlib.crc32(got.tobytes()) >= 0
 
 
+def test_known_words_take_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    words = packing.WordTokens(path)
+    # Made-up words, all different.
+    data = np.frombuffer(" ".join(f"w{i:x}" for i in range(100_000)).encode(),
+                         np.uint8)
+    tracemalloc.start()
+    first, _ = words.encode(data, np.array([0, len(data)]))
+    size = first.nbytes
+    held = tracemalloc.get_traced_memory()[0] - size
+    tracemalloc.stop()
+    assert held + words.spellings.nbytes < 80 * 100_000
+    again, _ = words.encode(data, np.array([0, len(data)]))
+    assert (first == again).all()
+    assert len(words.spellings) == 100_000
+
+
+def test_words_with_equal_hashes_keep_their_own_tokens(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    monkeypatch.setattr(packing, "spelling_hashes",
+                        lambda s: np.zeros(len(s), np.uint64))
+    words = packing.WordTokens(path)
+    for text in ["one two three", "three four one", "two five"]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        got, _ = words.encode(data, np.array([0, len(data)]))
+        assert got[:-1].tolist() == words.tokenizer.encode(
+            text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("function", [
     lambda d: repetition.repetition_coverage(d), suffixes.repeated_spans,
     near_duplicates.near_duplicates, mixing.mix_documents])

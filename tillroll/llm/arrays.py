@@ -42,7 +42,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(batches: Iterator[pa.RecordBatch], text: str,
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``max_bytes`` of text each, or
-    one row where a single text is longer."""
+    one row where a single text is longer. At the end Arrow gives back memory
+    that it holds for reuse, since the worker process lives on."""
     for batch in batches:
         _, offsets = utf8(batch.column(text))
         start = 0
@@ -52,14 +53,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str,
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(df: DataFrame, text: str, schema: str,
-              function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+              function: Callable[[pa.RecordBatch], dict],
+              max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` (a batch to columns by name) to every slice of
     ``df``, keeping the partitioning."""
     def run(batches):
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, max_bytes):
             yield pa.RecordBatch.from_pydict(function(part))
     return df.mapInArrow(run, schema)
 

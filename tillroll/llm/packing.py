@@ -19,11 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.arrays import lower_ascii, text_slices, utf8, words_of
+from tillroll.llm.near_duplicates import spelling_hashes
 from tillroll.operators.lineage import materialise
 from tillroll.sources.tables import table_path
 
@@ -41,8 +43,10 @@ class WordTokens:
     The vocabulary never joins characters across white space, so a text's ids
     are its words' ids in order. Nor does it join a letter to a full stop and
     the like, and it ignores case, so words are looked up without either. New
-    words are encoded together, parted by a
-    special token that the vocabulary keeps whole."""
+    words are encoded together, parted by a special token that the vocabulary
+    keeps whole. Known words are held in a few flat arrays: as Python objects a
+    million of them would take several times the memory for as long as the
+    worker process lives."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -51,11 +55,27 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[bytes, int] = {}
+        self.spellings = pa.array([], pa.large_binary())
+        self.hashes = np.empty(0, np.uint64)  # sorted
+        self.rows = np.empty(0, np.int32)  # the spelling of each hash
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
+    def find(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The row of each spelling, or -1 where it is not known. Spellings
+        are compared in full, so an equal hash alone never counts."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        place = np.searchsorted(self.hashes, hashes)
+        rows = self.rows[np.minimum(place, len(self.rows) - 1)]
+        same = pc.equal(self.spellings.take(pa.array(rows)), spellings)
+        return np.where(same.to_numpy(zero_copy_only=False), rows, -1)
+
+    def learn(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Encode new words and return their rows."""
+        words = spellings.to_pylist()
+        is_odd = np.array([b"<|" in w for w in words], bool)
+        order = np.argsort(is_odd, kind="stable")
         plain = [w for w in words if b"<|" not in w]
         odd = [w for w in words if b"<|" in w]
         encode = self.tokenizer.encode_batch_fast
@@ -73,11 +93,17 @@ class WordTokens:
                             add_special_tokens=False) if odd else []:
             parts.append(np.array(found.ids, np.uint32))
             sizes.append(np.array([len(found.ids)]))
-        first = len(self.rows)
-        self.rows.update(zip([*plain, *odd],
-                             range(first, first + len(words))))
+        rows = np.empty(len(words), np.int64)
+        rows[order] = len(self.spellings) + np.arange(len(words))
+        self.spellings = pa.concat_arrays(
+            [self.spellings, spellings.take(pa.array(order))])
+        known = np.concatenate([self.hashes, hashes])
+        sort = np.argsort(known, kind="stable")
+        self.hashes = known[sort]
+        self.rows = np.concatenate([self.rows, rows.astype(np.int32)])[sort]
         self.ids = np.concatenate(parts)
         self.ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return rows
 
     def encode(self, data: np.ndarray, offsets: np.ndarray,
                ) -> tuple[np.ndarray, np.ndarray]:
@@ -91,14 +117,15 @@ class WordTokens:
             breaks = np.flatnonzero(letter[:-1] & mark[1:]
                                     | mark[:-1] & letter[1:]) + 1
         words = words_of(data, offsets, breaks)
-        spellings = words.spellings.to_pylist()
-        if len(self.rows) > CACHED_WORDS:
+        if len(self.spellings) > CACHED_WORDS:
             self.clear()
-        missing = [w for w in spellings if w not in self.rows]
-        if missing:
-            self.learn(missing)
-        rows = np.fromiter(map(self.rows.__getitem__, spellings), np.int64,
-                           len(spellings))[words.ids]
+        hashes = spelling_hashes(words.spellings)
+        found = self.find(words.spellings, hashes)
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            found[missing] = self.learn(
+                words.spellings.take(pa.array(missing)), hashes[missing])
+        rows = found[words.ids]
         sizes = self.ends[rows + 1] - self.ends[rows]
         placed = np.concatenate([[0], np.cumsum(sizes)])
         texts = np.arange(len(offsets) - 1)

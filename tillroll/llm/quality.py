@@ -34,6 +34,7 @@ FIT_PARTITIONS = 8
 FEATURES = 256
 WINDOW = 64  # words; the worst such stretch is a statistic of its own
 KEEP_SCORE = 0.3
+SLICE = 1 << 20  # bytes of text at once; statistics take some 60 times as much
 
 
 def document_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,7 +98,7 @@ def statistics_table(docs: DataFrame, doc_id: str = "doc_id",
 
     return map_texts(docs.select(F.col(doc_id).alias("doc_id"),
                                  F.col(text).alias("text")),
-                     "text", "doc_id bigint, stats array<double>", run)
+                     "text", "doc_id bigint, stats array<double>", run, SLICE)
 
 
 @dataclass

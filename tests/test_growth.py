@@ -57,3 +57,34 @@ def test_fact_table_is_replaced_and_joins_without_a_shuffle(spark, sf01):
     plan = per_order._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     spark.sql("DROP TABLE facts_test")
+
+
+def test_facts_of_orders_with_gaps(spark):
+    """Order 8 has a status but no header, line 13 is of an order and a product
+    that nothing is known of, customer 102 and category 3 are not listed."""
+    from tests.fixtures import ITEMS, ORDERS, PRODUCTS, ts, write_shop
+    day = ts("2014-03-01")
+    base = tempfile.mkdtemp(prefix="tillroll-facts-") + "/shop"
+    write_shop(spark, base, {
+        "shop_orders": [*ORDERS, ORDERS[0], (1, None, 100, None),
+                        (9, None, None, " closed ")],
+        "order_items": [*ITEMS, ITEMS[0], (13, 10, 11, None, None, None),
+                        (14, 9, 50, 1, None, None)],
+        "products": [*PRODUCTS, (10, 2, "Tent", None, None, "")],
+        "categories": [(1, 5, "Camping"), (2, 6, "Small")],
+        "departments": [(5, "Outdoor")],
+        "customers": [(100, *[None] * 5, "TX", None, None),
+                      (103, *[None] * 5, "CA", None, None)],
+        "order_status_log": [(1, 8, "CLOSED", day, day, "web"),
+                             (2, 1, "PENDING", day, day, "web"),
+                             (2, 1, "PENDING", day, day, "web")]})
+    got = {r.order_item_id: (r.customer_id, r.customer_state, r.settled,
+                             r.category_id, r.department_name)
+           for r in facts.sales_facts(ShopTables(spark, base)).collect()}
+    assert len(got) == len(ITEMS) + 2
+    assert got[1] == (100, "TX", False, 1, "Outdoor")
+    assert got[4] == (102, None, True, 2, None)
+    assert got[6] == (103, "CA", False, 1, "Outdoor")
+    assert got[12] == (None, None, True, 1, "Outdoor")
+    assert got[13] == (None, None, False, None, None)
+    assert got[14] == (None, None, True, 3, None)

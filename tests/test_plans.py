@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from tillroll.plans import catalog, customers, orders, quality, revenue
+from tillroll.plans import (catalog, customers, facts, orders, quality,
+                            revenue)
 from tillroll.sources.tables import ShopTables
 
 
@@ -62,6 +64,19 @@ def test_catalogue_joins_leave_the_choice_to_spark(spark, shop):
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
 
 
+def test_sales_facts_never_shuffle_lines_by_customer(spark, shop):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan(facts.sales_facts(shop))
+    finally:
+        spark.conf.set(key, old)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\n"
+                          r"Arguments: hashpartitioning\(customer_id", text)
+    assert len(shuffled) == 2 and "order_item_id" not in str(shuffled)
+
+
 def test_top_n_limits_each_day_before_the_window_shuffle(shop):
     df = revenue.top_n_daily_products(shop.orders, shop.items, 5)
     assert "WindowGroupLimit" in plan(df)

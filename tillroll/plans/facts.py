sales_fact_table: bring order and customer together before joining lines

Symptom: Building the table shuffled over six times as much as it read.
Evidence: Order lines, the largest table, were shuffled five times, three of them only to attach product, customer and buckets. The catalogue was joined into one table first, which hid its small size from Spark. Over 0.10 GB this wrote 628 MB of shuffle files.
Fix: The customer's state is attached to the one row an order instead of to every line, and products, categories and departments are joined on their own, so that Spark need not shuffle lines for the small ones.
Effect: at 1 GB of input CPU 913 -> 662 s, shuffle 5.09 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 690 -> 522 MB; at 6 GB of input CPU 3466 -> 2703 s, shuffle 39.24 -> 27.30 GB, spill 0.93 -> 0.00 GB, read 8.68 -> 8.68 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 775 -> 671 s, shuffle 4.63 -> 3.98 GB, spill 0.27 -> 0.15 GB, read 1.44 -> 1.45 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1025 -> 805 MB.

@@ -46,32 +46,35 @@ def sales_facts(t: ShopTables) -> DataFrame:
     customer's state. A line whose order or product is unknown stays, with
     nulls. Repeated rows of any large table change nothing.
 
-    Orders and events are reduced to one row an order before the join, so all
-    three large tables are shuffled once, by order id."""
-    lines = (t.items.dropDuplicates(["order_item_id"])
-             .withColumnRenamed("order_item_order_id", "order_id"))
-    orders = t.orders.groupBy("order_id").agg(
+    What is known of an order, its customer's state included, is brought into one
+    row an order before lines are joined to it, so lines are never shuffled by
+    customer. Each table of the catalogue is joined on its own: Spark then knows
+    its size and need not shuffle lines to attach a small one."""
+    products = t.products.groupBy("product_id").agg(
+        F.min("product_category_id").alias("category_id"))
+    categories = t.categories.select(
+        "category_id", F.col("category_department_id").alias("department_id"))
+    latest = current_order_status(t.status_log).select(
+        "order_id", _is_finished("status").alias("changed"))
+    orders = (t.orders.groupBy("order_id").agg(
         F.min("order_date").alias("ordered_at"),
         F.min("order_customer_id").alias("customer_id"),
         F.max(_is_finished("order_status")).alias("stored"))
-    latest = current_order_status(t.status_log).select(
-        "order_id", _is_finished("status").alias("changed"))
-    categories = t.categories.select(
-        "category_id", F.col("category_department_id").alias("department_id"))
-    products = (t.products.groupBy("product_id")
-                .agg(F.min("product_category_id").alias("category_id"))
-                .join(categories, "category_id", "left")
-                .join(t.departments, "department_id", "left"))
-    return (lines.join(orders, "order_id", "left")
-            .join(latest, "order_id", "left")
+        .join(latest, "order_id", "full")
+        .join(t.customers.select("customer_id", "customer_state"),
+              "customer_id", "left")
+        .select("order_id", "ordered_at", "customer_id", "customer_state",
+                F.coalesce("changed", "stored").alias("settled")))
+    return (t.items.dropDuplicates(["order_item_id"])
+            .withColumnRenamed("order_item_order_id", "order_id")
             .withColumnRenamed("order_item_product_id", "product_id")
             .join(products, "product_id", "left")
-            .join(t.customers.select("customer_id", "customer_state"),
-                  "customer_id", "left")
+            .join(orders, "order_id", "left")
+            .join(categories, "category_id", "left")
+            .join(t.departments, "department_id", "left")
             .select("order_item_id", "order_id", "ordered_at", "customer_id",
                     "customer_state",
-                    F.coalesce("changed", "stored", F.lit(False))
-                    .alias("settled"),
+                    F.coalesce("settled", F.lit(False)).alias("settled"),
                     "product_id", "category_id", "department_name",
                     F.col("order_item_quantity").alias("quantity"),
                     F.col("order_item_subtotal").alias("subtotal")))

@@ -126,3 +126,22 @@ def test_frequent_itemsets(spark, data_root, folder, support):
            basket_plans.frequent_itemsets(items, support).collect()}
     assert got == want
     assert any(len(k) >= 2 for k in got)
+
+
+def test_product_pairs_count_baskets_not_lines(spark):
+    """Made-up lines: repeated ones, some without an order or a product, and
+    product 9, which is on enough lines but in too few baskets."""
+    from tillroll.plans.baskets import product_pairs_bought_together
+    from tests.fixtures import frame
+    held = [(1, 5), (1, 7), (1, 7), (1, 9), (1, 9), (1, None), (2, 7), (2, 5),
+            (2, 3), (3, 3), (3, 5), (None, 3), (None, 5), (None, 7), (4, 5),
+            (4, 8), (5, None), (6, 7)]
+    items = frame(spark, "order_items", [
+        (i, order, product, 1, None, None)
+        for i, (order, product) in enumerate(held)])
+    pairs = product_pairs_bought_together(items, 2)
+    assert pairs.dtypes == [("product_a", "bigint"), ("product_b", "bigint"),
+                            ("orders", "bigint")]
+    assert sorted(map(tuple, pairs.collect())) == [(3, 5, 3), (3, 7, 2),
+                                                   (5, 7, 3)]
+    assert product_pairs_bought_together(items.limit(0), 2).count() == 0

@@ -8,8 +8,8 @@ import re
 
 import pytest
 
-from tillroll.plans import (catalog, customers, facts, orders, quality,
-                            revenue)
+from tillroll.plans import (baskets, catalog, customers, facts, orders,
+                            quality, revenue)
 from tillroll.sources.tables import ShopTables
 
 
@@ -64,6 +64,12 @@ def test_catalogue_joins_leave_the_choice_to_spark(spark, shop):
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
 
 
+def test_product_pairs_shuffle_lines_once(shop):
+    text = plan(baskets.product_pairs_bought_together(shop.items))
+    assert "BroadcastHashJoin" in text and text.count(
+        "Arguments: hashpartitioning(") == 2
+
+
 def test_sales_facts_never_shuffle_lines_by_customer(spark, shop):
     key = "spark.sql.autoBroadcastJoinThreshold"
     old = spark.conf.get(key)

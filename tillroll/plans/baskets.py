@@ -82,25 +82,20 @@ def product_pairs_bought_together(items: DataFrame, min_orders: int = 20
     """Pairs of different products found together in at least
     ``min_orders`` baskets; product_a is the smaller id.
 
-    A product in fewer baskets than that is in no such pair and is dropped
-    before baskets are joined with themselves. Equal baskets are paired once,
-    with their number."""
-    held = items.select(F.col("order_item_order_id").alias("order_id"),
-                        F.col("order_item_product_id").alias("product_id")) \
-        .where("product_id is not null").distinct()
-    frequent = (held.groupBy("product_id").count()
-                .where(F.col("count") >= min_orders).select("product_id"))
-    sets = (held.join(frequent, "product_id").groupBy("order_id")
-            .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-            .where(F.size("items") > 1)
-            .groupBy("items").agg(F.count("*").alias("orders")))
-    first = sets.select("orders", "items", F.posexplode("items")
-                        .alias("place", "product_a"))
+    A product on fewer lines than that is in no such pair, and its lines are
+    dropped before baskets are formed. The products that stay are stored first:
+    Spark then knows the size of that list and sends it to the lines while it is
+    small, so lines are shuffled once, by order."""
+    frequent = materialise(
+        items.groupBy("order_item_product_id").count()
+        .where(F.col("count") >= min_orders).select("order_item_product_id"))
+    sets = baskets(items.join(frequent, "order_item_product_id"))
+    first = (sets.where(F.size("items") > 1)
+             .select("items", F.posexplode("items").alias("place", "product_a")))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return (first.select("product_a", F.explode(later).alias("product_b"),
-                         "orders")
+    return (first.select("product_a", F.explode(later).alias("product_b"))
             .groupBy("product_a", "product_b")
-            .agg(F.sum("orders").alias("orders"))
+            .agg(F.count("*").alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 
